@@ -199,7 +199,8 @@ def total_amount_mismatch(silver: DataFrame, tolerance: float = 0.005) -> DataFr
         parts = parts + F.col(c)
     df = silver.withColumn("parts", parts)
     diff = F.col("total_amount") - F.col("parts")
-    return (df.filter(F.abs(diff) > tolerance)
+    # Spark orders NaN above every number; a NaN difference is not a mismatch.
+    return (df.filter(~F.isnan(diff) & (F.abs(diff) > tolerance))
             .select(*TRIP_KEY, "total_amount", "parts", diff.alias("difference")))
 
 
