@@ -54,9 +54,13 @@ def silver_trips(bronze: DataFrame) -> DataFrame:
 
 def silver_from_conformed(conformed: DataFrame) -> DataFrame:
     """Validate, dedup, default and derive already-conformed trips."""
-    kept = dedup_trip_keys(valid_trips(conformed))
+    return silver_from_conformed_survivors(dedup_trip_keys(valid_trips(conformed)))
+
+
+def silver_from_conformed_survivors(kept: DataFrame) -> DataFrame:
+    """Default charges and derive columns of one survivor per key."""
     filled = derive_trip_columns(fill_missing(kept, specs.TRIP_CHARGE_DEFAULTS))
-    cols = specs.SILVER_TRIP_COLUMNS + tuple(c for c in AUDIT_COLUMNS if c in conformed.columns)
+    cols = specs.SILVER_TRIP_COLUMNS + tuple(c for c in AUDIT_COLUMNS if c in kept.columns)
     return project(filled, cols)
 
 

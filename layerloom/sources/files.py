@@ -55,3 +55,14 @@ def read_raw(spark: SparkSession, path: str, fmt: str,
         raise ValueError(
             f"unsupported raw format {fmt!r}; expected one of {', '.join(ALLOWED_FORMATS)}")
     return _READERS[fmt](spark, path, schema)
+
+
+def read_as(spark: SparkSession, path: str, fmt: str, schema: StructType) -> DataFrame:
+    """Read a raw file by format name and return ``schema``'s columns cast
+    to its types (values that don't convert become NULL)."""
+    df = read_raw(spark, path, fmt)
+    have = set(df.columns)
+    from pyspark.sql import functions as F
+    return df.select(*[
+        (F.col(f"`{f.name}`").try_cast(f.dataType) if f.name in have
+         else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema.fields])
