@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from layerloom.functions.numbers import zero_if_missing
 
@@ -46,21 +46,33 @@ def fill_missing(df: DataFrame, defaults: Mapping[str, float]) -> DataFrame:
     return df.withColumns({c: zero_if_missing(c, v) for c, v in defaults.items()})
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """One row per key: the first by ``order_by`` ascending, NaN above
-    numbers, NULLs last.  NULL key parts group together.
+def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
+                  descending: Sequence[str] = ()) -> DataFrame:
+    """One row per key: the first by ``order_by`` ascending (columns named in
+    ``descending`` descending), NaN above numbers, NULLs last.  NULL key parts
+    group together.  Remaining columns break ties, so the survivor is
+    deterministic.
 
-    Written as ``min(struct(...))`` per key, so Spark combines rows map-side
-    before the shuffle: a key held by a third of all rows still sends at most
-    one row per map task.  Columns not in ``keys`` or ``order_by`` ride
-    along in the struct.
+    Written as ``row_number() == 1`` over the key: Spark plans it as a
+    partial top-1 per key in every map task before the shuffle and a final
+    top-1 after it, so a key held by a third of all rows still sends at
+    most one row per map task.
     """
     rest = [c for c in df.columns if c not in keys and c not in order_by]
+    order = [(F.col(f"`{c}`").desc_nulls_last() if c in descending else F.col(f"`{c}`").asc_nulls_last())
+             for c in list(order_by) + rest]
+    w = Window.partitionBy(*[F.col(f"`{k}`") for k in keys]).orderBy(*order)
+    return df.withColumn("_first", F.row_number().over(w)).filter(F.col("_first") == 1).drop("_first")
+
+
+def first_per_key_by_aggregate(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Same survivor as :func:`first_per_key`, as ``min(struct(...))`` per
+    key.  This form is a plain aggregation, so it also runs as a stateful
+    streaming aggregation (the state holds one survivor per key)."""
+    rest = [c for c in df.columns if c not in keys and c not in order_by]
     ordered = [F.struct(F.col(f"`{c}`").isNull().alias("n"), F.col(f"`{c}`").alias("v")).alias(f"o{i}")
-               for i, c in enumerate(order_by)]
-    carried = [F.col(f"`{c}`").alias(f"r{i}") for i, c in enumerate(rest)]
+               for i, c in enumerate(list(order_by) + rest)]
     best = (df.groupBy(*[F.col(f"`{k}`") for k in keys])
-            .agg(F.min(F.struct(*ordered, *carried)).alias("_best")))
-    pick = {c: F.col(f"_best.o{i}.v") for i, c in enumerate(order_by)}
-    pick.update({c: F.col(f"_best.r{i}") for i, c in enumerate(rest)})
+            .agg(F.min(F.struct(*ordered)).alias("_best")))
+    pick = {c: F.col(f"_best.o{i}.v") for i, c in enumerate(list(order_by) + rest)}
     return best.select(*[F.col(f"`{c}`") if c in keys else pick[c].alias(c) for c in df.columns])

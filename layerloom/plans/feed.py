@@ -13,7 +13,8 @@ from pyspark.sql.types import MapType, StringType, VariantType
 from layerloom.functions.times import epoch_micros
 from layerloom.operators.audit import AUDIT_COLUMNS, RunClock, stamp_audit
 from layerloom.operators.conform import conform, project
-from layerloom.operators.quality import fill_missing, keep_valid
+from layerloom.operators.quality import any_failed, fill_missing, keep_valid
+from layerloom.operators.quality import first_per_key as pick_per_key
 from layerloom.operators.star import broadcast_if_small
 from layerloom.plans import specs
 from layerloom.plans.trips import derive_trip_columns, fact_trip
@@ -46,29 +47,32 @@ def feed_trips(feed: DataFrame) -> DataFrame:
 
 
 def latest_per_key(trips: DataFrame, order_col: str = "feed_offset") -> DataFrame:
-    """Per natural key, the row with the largest ``order_col`` (combined
-    map-side: ``max(struct(order_col, ...))``)."""
-    keys = list(specs.TRIP_KEY)
-    rest = [c for c in trips.columns if c not in keys]
-    best = trips.groupBy(*keys).agg(
-        F.max(F.struct(F.col(order_col).alias("_o"), *[F.col(c) for c in rest])).alias("_b"))
-    return best.select(*[F.col(c) if c in keys else F.col(f"_b.{c}").alias(c) for c in trips.columns])
+    """Per natural key, the row with the largest ``order_col``."""
+    return pick_per_key(trips, specs.TRIP_KEY, [order_col], descending=[order_col])
 
 
 def first_per_key(trips: DataFrame, order_col: str = "feed_offset") -> DataFrame:
     """Per natural key, the row with the smallest ``order_col``."""
-    keys = list(specs.TRIP_KEY)
-    rest = [c for c in trips.columns if c not in keys]
-    best = trips.groupBy(*keys).agg(
-        F.min(F.struct(F.col(order_col).alias("_o"), *[F.col(c) for c in rest])).alias("_b"))
-    return best.select(*[F.col(c) if c in keys else F.col(f"_b.{c}").alias(c) for c in trips.columns])
+    return pick_per_key(trips, specs.TRIP_KEY, [order_col])
+
+
+def latest_valid_per_key(trips: DataFrame) -> DataFrame:
+    """Per natural key, the valid row with the largest offset.
+
+    Validity is a flag computed once per row and ordered ahead of the
+    offset, so a key keeps its latest valid line whenever it has one.
+    Filtering before the per-key pick instead would let Spark push the rules
+    below the JSON parse and re-parse each line once per rule."""
+    flagged = trips.withColumn("_valid", ~any_failed(specs.TRIP_RULES))
+    best = pick_per_key(flagged, specs.TRIP_KEY, ["_valid", "feed_offset"],
+                        descending=["_valid", "feed_offset"])
+    return best.filter(F.col("_valid")).drop("_valid")
 
 
 def silver_trip_feed(feed: DataFrame) -> DataFrame:
     """Feed lines in silver form: valid, latest line per key, charges
     defaulted, duration and date derived; with the line's offset and time."""
-    valid = keep_valid(feed_trips(feed), specs.TRIP_RULES)
-    latest = latest_per_key(valid)
+    latest = latest_valid_per_key(feed_trips(feed))
     out = derive_trip_columns(fill_missing(latest, specs.TRIP_CHARGE_DEFAULTS))
     return project(out, SILVER_FEED_COLUMNS)
 
@@ -135,9 +139,10 @@ def feed_schema_drift(feed: DataFrame) -> DataFrame:
 
 
 def stream_dedup_rows(feed: DataFrame) -> DataFrame:
-    """Valid feed trips conformed (no fill or derivation), with offset."""
+    """Feed trips conformed (no fill or derivation), with offset and a
+    ``_valid`` flag (a flag rather than a filter: see latest_valid_per_key)."""
     cols = specs.CONFORMED_TRIP_COLUMNS + ("feed_offset",)
-    return keep_valid(feed_trips(feed), specs.TRIP_RULES).select(*cols)
+    return feed_trips(feed).select(*cols, (~any_failed(specs.TRIP_RULES)).alias("_valid"))
 
 
 def incremental_fact(stored_fact: DataFrame, merged_silver: DataFrame, changed: DataFrame,

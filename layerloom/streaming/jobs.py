@@ -26,7 +26,7 @@ from layerloom.config import pin_utc
 from layerloom.functions.money import sum_cents
 from layerloom.functions.times import truncate_to_hour
 from layerloom.operators.audit import RunClock
-from layerloom.operators.quality import keep_valid
+from layerloom.operators.quality import first_per_key_by_aggregate, keep_valid
 from layerloom.plans import specs, trips
 from layerloom.plans.feed import bronze_trip_feed, feed_trips, silver_trip_feed, stream_dedup_rows
 from layerloom.plans.layers import DATE_PARTITION, Warehouse, merge_feed_into_silver
@@ -110,7 +110,7 @@ def first_arrivals(feed: DataFrame, path: str, checkpoint: str,
     passed on, so later arrivals (in this or any later batch, and after a
     restart) are dropped."""
     rows = stream_dedup_rows(feed)
-    schema = rows.schema
+    schema = StructType([f for f in rows.schema.fields if f.name != "_valid"])
 
     def first(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
@@ -119,12 +119,15 @@ def first_arrivals(feed: DataFrame, path: str, checkpoint: str,
             return
         best = None
         for pdf in batches:
+            pdf = pdf[pdf["_valid"]]
+            if pdf.empty:
+                continue
             cand = pdf.loc[[pdf["feed_offset"].idxmin()]]
             if best is None or cand["feed_offset"].iloc[0] < best["feed_offset"].iloc[0]:
                 best = cand
         if best is not None:
             state.update((True,))
-            yield best
+            yield best.drop(columns=["_valid"])
 
     out = rows.groupBy(*specs.TRIP_KEY).applyInPandasWithState(
         first, outputStructType=schema, stateStructType="seen boolean",
@@ -143,7 +146,7 @@ def bronze_to_silver(bronze: DataFrame, table: LayerTable, checkpoint: str,
     can still win).  Each batch's changed survivors are defaulted, derived
     and upserted into the silver table, rewriting only their trip dates."""
     valid = trips.valid_trips(trips.conform_trips(bronze))
-    survivors = trips.dedup_trip_keys(valid)
+    survivors = first_per_key_by_aggregate(valid, specs.TRIP_KEY, specs.TRIP_SURVIVOR_ORDER)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         if not _once_per_batch(table, batch_id):
