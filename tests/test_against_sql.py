@@ -1,5 +1,7 @@
 """Each query compared with its DuckDB statement over the same raw tables."""
 
+import os
+
 import pytest
 
 from conftest import assert_same_rows, data_dir, duck, rows_of
@@ -51,7 +53,11 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("sf", ["sf0.01"])
+def _folders():
+    return [f for f in ("sf0.01", "odd") if os.path.isdir(data_dir(f))]
+
+
+@pytest.mark.parametrize("sf", _folders())
 @pytest.mark.parametrize("name,run,statement", CASES, ids=[c[0] for c in CASES])
 def test_query_matches_sql(spark, sf, name, run, statement):
     df = run(spark, data_dir(sf))
