@@ -384,3 +384,100 @@ LEFT JOIN history p ON p.location_id = s.pu_location_id
 LEFT JOIN history d ON d.location_id = s.do_location_id
   AND (d.valid_from IS NULL OR d.valid_from <= s.tpep_pickup_datetime)
   AND (d.valid_to IS NULL OR s.tpep_pickup_datetime < d.valid_to)"""
+
+# ------------------------------------------------------------------ feed
+_TRIMMED = r"regexp_replace(payload, '^\s+|\s+$', '', 'g')"
+
+_FEED_LINES = f"""
+feed_lines AS (
+  SELECT feed_offset, received_at, payload, {_TRIMMED} AS t,
+         CASE WHEN {_TRIMMED} = '' THEN 'empty'
+              WHEN NOT json_valid({_TRIMMED}) THEN 'not_json'
+              WHEN json_type({_TRIMMED}) <> 'OBJECT' THEN 'not_object' END AS reason
+  FROM trip_feed)"""
+
+
+def _feed_num(field: str, as_int: bool) -> str:
+    text = f"TRY_CAST(trim(t ->> '$.{field}') AS DOUBLE)"
+    return f"TRY_CAST(trunc({text}) AS INTEGER)" if as_int else text
+
+
+_FEED_TRIPS = f"""{_FEED_LINES},
+feed_conformed AS (
+  SELECT CAST({_feed_num('VendorID', True)} AS VARCHAR) AS vendor_id,
+         TRY_CAST(replace(trim(t ->> '$.tpep_pickup_datetime'), 'T', ' ') AS TIMESTAMP) AS tpep_pickup_datetime,
+         TRY_CAST(replace(trim(t ->> '$.tpep_dropoff_datetime'), 'T', ' ') AS TIMESTAMP) AS tpep_dropoff_datetime,
+         {_feed_num('passenger_count', True)} AS passenger_count,
+         {_feed_num('trip_distance', False)} AS trip_distance,
+         {_feed_num('RatecodeID', True)} AS rate_code_id,
+         t ->> '$.store_and_fwd_flag' AS store_and_fwd_flag,
+         {_feed_num('PULocationID', True)} AS pu_location_id,
+         {_feed_num('DOLocationID', True)} AS do_location_id,
+         {_feed_num('payment_type', True)} AS payment_type,
+         {', '.join(f"{_feed_num(c, False)} AS {c.lower() if c == 'Airport_fee' else c}" for c in (
+             'fare_amount', 'extra', 'mta_tax', 'tip_amount', 'tolls_amount', 'improvement_surcharge',
+             'total_amount', 'congestion_surcharge', 'Airport_fee', 'cbd_congestion_fee'))},
+         feed_offset, received_at
+  FROM feed_lines WHERE reason IS NULL),
+feed_ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY {_KEY} ORDER BY feed_offset DESC) AS _rn
+  FROM feed_conformed WHERE {_VALID_WHERE}),
+feed_silver AS (
+  SELECT vendor_id, CAST(tpep_pickup_datetime AS DATE) AS trip_date, tpep_pickup_datetime,
+         tpep_dropoff_datetime,
+         (floor(epoch(tpep_dropoff_datetime)) - floor(epoch(tpep_pickup_datetime))) / 60.0 AS trip_duration,
+         passenger_count, trip_distance, rate_code_id, store_and_fwd_flag, pu_location_id,
+         do_location_id, payment_type, fare_amount, {_zero('extra')}, {_zero('mta_tax')},
+         {_zero('tip_amount')}, {_zero('tolls_amount')}, {_zero('improvement_surcharge')},
+         total_amount, {_zero('congestion_surcharge')}, {_zero('airport_fee')},
+         {_zero('cbd_congestion_fee')}, feed_offset, received_at
+  FROM feed_ranked WHERE _rn = 1)"""
+
+QUARANTINE_FEED_LINES = f"""
+WITH {_FEED_LINES}
+SELECT feed_offset, received_at, payload, reason FROM feed_lines WHERE reason IS NOT NULL"""
+
+SILVER_TRIP_FEED = f"WITH {_FEED_TRIPS} SELECT * FROM feed_silver"
+
+LATE_FEED_LINES = f"""
+WITH {_FEED_TRIPS}
+SELECT feed_offset, tpep_dropoff_datetime, received_at,
+       (epoch_us(received_at) - epoch_us(tpep_dropoff_datetime)) / 60000000.0 AS lag_minutes
+FROM feed_conformed
+WHERE tpep_dropoff_datetime IS NOT NULL
+  AND epoch_us(received_at) - epoch_us(tpep_dropoff_datetime) > 3600000000"""
+
+FEED_CORRECTIONS = f"""
+WITH {_SILVER},{_FEED_TRIPS}
+SELECT s.vendor_id, s.tpep_pickup_datetime, s.tpep_dropoff_datetime, s.pu_location_id, s.do_location_id,
+       s.fare_amount AS old_fare, f.fare_amount AS new_fare, s.total_amount AS old_total,
+       f.total_amount AS new_total
+FROM silver s JOIN feed_silver f USING ({_KEY})
+WHERE s.fare_amount IS DISTINCT FROM f.fare_amount OR s.total_amount IS DISTINCT FROM f.total_amount"""
+
+_SILVER_COLUMNS = (
+    "vendor_id, trip_date, tpep_pickup_datetime, tpep_dropoff_datetime, trip_duration, passenger_count, "
+    "trip_distance, rate_code_id, store_and_fwd_flag, pu_location_id, do_location_id, payment_type, "
+    "fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount, "
+    "congestion_surcharge, airport_fee, cbd_congestion_fee")
+
+_MERGED = f"""{_SILVER},{_FEED_TRIPS},
+merged AS (
+  SELECT {_SILVER_COLUMNS} FROM silver
+  WHERE ({_KEY}) NOT IN (SELECT ({_KEY}) FROM feed_silver)
+  UNION ALL SELECT {_SILVER_COLUMNS} FROM feed_silver)"""
+
+MERGE_FEED_INTO_SILVER_TRIPS = f"WITH {_MERGED} SELECT * FROM merged"
+
+FACT_TRIP_AFTER_FEED_MERGE = f"""
+WITH {_MERGED},{_ZONES}
+SELECT sha256(concat_ws('||', s.vendor_id, CAST(s.tpep_pickup_datetime AS VARCHAR),
+                        CAST(s.tpep_dropoff_datetime AS VARCHAR))) AS trip_sk,
+       s.vendor_id, s.trip_date, s.tpep_pickup_datetime, s.tpep_dropoff_datetime, s.trip_duration,
+       s.passenger_count, s.trip_distance, s.rate_code_id, s.store_and_fwd_flag,
+       pu.location_sk AS pu_location_sk, dro.location_sk AS do_location_sk, s.payment_type,
+       s.fare_amount, s.extra, s.mta_tax, s.tip_amount, s.tolls_amount, s.improvement_surcharge,
+       s.total_amount, s.congestion_surcharge, s.airport_fee, s.cbd_congestion_fee
+FROM merged s
+LEFT JOIN dim pu ON s.pu_location_id = pu.location_id
+LEFT JOIN dim dro ON s.do_location_id = dro.location_id"""

@@ -50,6 +50,12 @@ CASES = [
     ("upsert_zone_revisions", catalog.upsert_zone_revisions, sql.UPSERT_ZONE_REVISIONS),
     ("dim_location_history", catalog.dim_location_history, sql.DIM_LOCATION_HISTORY),
     ("trips_with_zone_as_of_pickup", catalog.trips_with_zone_as_of_pickup, sql.TRIPS_WITH_ZONE_AS_OF_PICKUP),
+    ("quarantine_feed_lines", catalog.quarantine_feed_lines, sql.QUARANTINE_FEED_LINES),
+    ("silver_trip_feed", catalog.silver_trip_feed, sql.SILVER_TRIP_FEED),
+    ("late_feed_lines", catalog.late_feed_lines, sql.LATE_FEED_LINES),
+    ("feed_corrections", catalog.feed_corrections, sql.FEED_CORRECTIONS),
+    ("merge_feed_into_silver_trips", catalog.merge_feed_into_silver_trips, sql.MERGE_FEED_INTO_SILVER_TRIPS),
+    ("fact_trip_incremental", catalog.fact_trip_incremental, sql.FACT_TRIP_AFTER_FEED_MERGE),
 ]
 
 
