@@ -321,7 +321,8 @@ def merge_feed_into_silver_trips(spark, data_dir):
 def fact_trip_incremental(spark, data_dir):
     """Full refresh, feed merge, then the fact updated for changed trips."""
     wh = _refreshed(spark, data_dir, "fact_trip_incremental")
-    changed = layers.merge_feed_into_silver(spark, wh, feedplan.silver_trip_feed(_feed(spark, data_dir)))
+    changed = layers.merge_feed_into_silver(spark, wh, feedplan.silver_trip_feed(_feed(spark, data_dir)),
+                                            track_changes=True)
     layers.update_fact_incremental(spark, wh, changed)
     return wh.fact_trip(spark).read()
 

@@ -182,13 +182,17 @@ def _replace_day(table: LayerTable, rows: DataFrame, d) -> None:
 # ------------------------------------------------------------- feed merges
 def merge_feed_into_silver(spark: SparkSession, wh: Warehouse, feed_silver: DataFrame,
                            clock: RunClock | None = None,
-                           label: str = specs.FEED_SOURCE_LABEL) -> DataFrame:
+                           label: str = specs.FEED_SOURCE_LABEL,
+                           track_changes: bool = False) -> DataFrame | None:
     """Upsert feed trips (silver form) into the stored silver trips by
     natural key, rewriting only the trip dates the feed touches.
 
-    Returns the rows that were inserted or whose values changed, staged in
-    the checkpoint folder (for the fact update that follows).  If any step
-    fails the table keeps its previous rows."""
+    The merged dates are written by one dynamic partition overwrite that
+    reads the old rows of those dates in the same job; old files are only
+    swapped out when the job commits, so a failure leaves the table as it
+    was.  With ``track_changes`` the rows that were inserted or whose values
+    changed are returned, staged in the checkpoint folder (the fact update
+    needs them); otherwise None."""
     from layerloom.operators.star import broadcast_if_small
     from layerloom.plans.feed import merge_into_silver
 
@@ -197,11 +201,11 @@ def merge_feed_into_silver(spark: SparkSession, wh: Warehouse, feed_silver: Data
     incoming = stamp_audit(feed_silver.select(*specs.SILVER_TRIP_COLUMNS), label, clock).checkpoint()
     dates = broadcast_if_small(incoming.select("trip_date").distinct())
     stored = table.read().join(dates, "trip_date", "left_semi")
-    cols = list(specs.SILVER_TRIP_COLUMNS)
-    changed = incoming.select(*cols).subtract(stored.select(*cols)).checkpoint()
-    merged = merge_into_silver(stored, incoming).checkpoint()
-    if not merged.isEmpty():
-        table.replace_partitions(merged)
+    changed = None
+    if track_changes:
+        cols = list(specs.SILVER_TRIP_COLUMNS)
+        changed = incoming.select(*cols).subtract(stored.select(*cols)).checkpoint()
+    table.replace_partitions(merge_into_silver(stored, incoming))
     return changed
 
 
@@ -212,10 +216,8 @@ def update_fact_incremental(spark: SparkSession, wh: Warehouse, changed: DataFra
 
     ensure_checkpoint_dir(spark)
     fact_t = wh.fact_trip(spark)
-    rows = incremental_fact(fact_t.read(), wh.silver_trips(spark).read(), changed,
-                            wh.dim_location(spark).read()).checkpoint()
-    if not rows.isEmpty():
-        fact_t.replace_partitions(rows)
+    fact_t.replace_partitions(incremental_fact(fact_t.read(), wh.silver_trips(spark).read(), changed,
+                                               wh.dim_location(spark).read()))
 
 
 # ------------------------------------------------------------ zone changes

@@ -172,7 +172,7 @@ def _upsert_by_key(table: LayerTable, rows: DataFrame, batch_id: int) -> None:
     keys = list(specs.TRIP_KEY)
     dates = broadcast_if_small(staged.select("trip_date").distinct())
     stored = table.read().join(dates, "trip_date", "left_semi")
-    merged = stored.join(staged.select(*keys), keys, "left_anti").unionByName(staged).checkpoint()
+    merged = stored.join(staged.select(*keys), keys, "left_anti").unionByName(staged)
     table.replace_partitions(merged, meta={BATCH_KEY: batch_id})
 
 
