@@ -372,6 +372,140 @@ def demand_forecast(spark, data_dir):
     return models.demand_forecast(lazy_silver_trips(spark, data_dir))
 
 
+# ------------------------------------------------------ single steps
+# Each step of the layer builds run alone over the whole raw tables, so a
+# step can be inspected or reused by itself.
+def scan_parquet(spark, data_dir):
+    """Raw trips read by their stored Parquet schema."""
+    from layerloom.sources.files import scan_parquet as read
+    pin_utc(spark)
+    return read(spark, RawInputs(data_dir).path("trip_records"))
+
+
+def scan_layer_table(spark, data_dir):
+    """Raw zones written as a layer table and read back (exact round trip)."""
+    from layerloom.sinks.tables import LayerTable
+    table = LayerTable(spark, new_run_folder(spark, "scan_layer_table"))
+    table.write(RawInputs(data_dir).zones(spark), mode="replace")
+    return table.read()
+
+
+def audit_stamp(spark, data_dir):
+    """Raw trips with the three audit columns appended."""
+    return stamp_audit(RawInputs(data_dir).trips(spark), specs.TRIP_SOURCE_LABEL)
+
+
+def audit_strip(spark, data_dir):
+    """Silver trips without their audit columns."""
+    from layerloom.operators.audit import strip_audit
+    return strip_audit(lazy_silver_trips(spark, data_dir))
+
+
+def conform_trips(spark, data_dir):
+    """Raw trips cast and renamed to silver names and types."""
+    return conformed_raw_trips(spark, data_dir)
+
+
+def conform_locations(spark, data_dir):
+    """Raw zones cast and renamed to silver names and types."""
+    return trips.conform_zones(RawInputs(data_dir).zones(spark))
+
+
+def project_contract(spark, data_dir):
+    """Silver trips in published column order (audit columns dropped)."""
+    from layerloom.operators.conform import project
+    return project(lazy_silver_trips(spark, data_dir), specs.SILVER_TRIP_COLUMNS)
+
+
+def filter_valid_trips(spark, data_dir):
+    """Conformed trips with a vendor, pickup before dropoff, positive
+    distance and non-negative fare and total (NULL operands drop the row)."""
+    return conformed_raw_trips(spark, data_dir).filter(specs.TRIP_VALUE_FILTER)
+
+
+def filter_trip_keys(spark, data_dir):
+    """Conformed trips whose five natural-key parts are all present."""
+    return conformed_raw_trips(spark, data_dir).filter(specs.TRIP_KEY_FILTER)
+
+
+def filter_valid_locations(spark, data_dir):
+    """Conformed zones with an id, a borough and a zone name."""
+    from layerloom.operators.quality import keep_valid
+    return keep_valid(trips.conform_zones(RawInputs(data_dir).zones(spark)), specs.ZONE_RULES)
+
+
+def filter_location_required(spark, data_dir):
+    """As filter_valid_locations, and a service zone is required too."""
+    from layerloom.operators.quality import keep_valid
+    return keep_valid(trips.conform_zones(RawInputs(data_dir).zones(spark)),
+                      specs.ZONE_RULES + (specs.ZONE_SERVICE_RULE,))
+
+
+def fill_trip_charges(spark, data_dir):
+    """Conformed trips with NULL or NaN charges set to 0.0."""
+    from layerloom.operators.quality import fill_missing
+    return fill_missing(conformed_raw_trips(spark, data_dir), specs.TRIP_CHARGE_DEFAULTS)
+
+
+def fill_service_zone(spark, data_dir):
+    """Conformed zones with a missing service zone labelled Unknown."""
+    zones = trips.conform_zones(RawInputs(data_dir).zones(spark))
+    return zones.withColumn("service_zone",
+                            F.coalesce("service_zone", F.lit(specs.ZONE_SERVICE_DEFAULT)))
+
+
+def dedup_locations(spark, data_dir):
+    """Conformed zones, one row per location id (first by borough, zone,
+    service zone; NULL ids form one group)."""
+    from layerloom.operators.quality import first_per_key
+    zones = trips.conform_zones(RawInputs(data_dir).zones(spark))
+    return first_per_key(zones, specs.ZONE_KEY, specs.ZONE_SURVIVOR_ORDER)
+
+
+def derive_trip_duration(spark, data_dir):
+    """Natural keys of valid trips with their duration in minutes."""
+    from layerloom.functions.times import duration_minutes
+    valid = trips.valid_trips(conformed_raw_trips(spark, data_dir))
+    return valid.select(*specs.TRIP_KEY, duration_minutes(
+        "tpep_pickup_datetime", "tpep_dropoff_datetime").alias("trip_duration"))
+
+
+def derive_trip_date(spark, data_dir):
+    """Natural keys of valid trips with the pickup's calendar date."""
+    valid = trips.valid_trips(conformed_raw_trips(spark, data_dir))
+    return valid.select(*specs.TRIP_KEY, F.to_date("tpep_pickup_datetime").alias("trip_date"))
+
+
+def surrogate_location_key(spark, data_dir):
+    """Each silver zone id with its hashed key."""
+    return lazy_dim_location(spark, data_dir).select("location_id", "location_sk")
+
+
+def surrogate_trip_key(spark, data_dir):
+    """Natural keys of silver trips with the hashed trip key."""
+    from layerloom.functions.keys import sha256_key
+    silver = lazy_silver_trips(spark, data_dir)
+    return silver.select(*specs.TRIP_KEY, sha256_key(*specs.TRIP_SK_PARTS).alias("trip_sk"))
+
+
+def lookup_pickup_key(spark, data_dir):
+    """Natural keys of silver trips with the pickup zone's dimension key."""
+    from layerloom.operators.star import broadcast_if_small, lookup_key
+    side = broadcast_if_small(lazy_dim_location(spark, data_dir).select("location_id", "location_sk"))
+    silver = lazy_silver_trips(spark, data_dir).select(*specs.TRIP_KEY)
+    return lookup_key(silver, side, "pu_location_id", "location_id", "location_sk", "pu_location_sk",
+                      drop_id=False)
+
+
+def lookup_dropoff_key(spark, data_dir):
+    """Natural keys of silver trips with the dropoff zone's dimension key."""
+    from layerloom.operators.star import broadcast_if_small, lookup_key
+    side = broadcast_if_small(lazy_dim_location(spark, data_dir).select("location_id", "location_sk"))
+    silver = lazy_silver_trips(spark, data_dir).select(*specs.TRIP_KEY)
+    return lookup_key(silver, side, "do_location_id", "location_id", "location_sk", "do_location_sk",
+                      drop_id=False)
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in (
     "DataFrame", "SparkSession", "F", "annotations", "RunClock", "RawInputs", "RawSource",
     "Warehouse", "stamp_audit", "new_run_folder", "pin_utc")]

@@ -481,3 +481,84 @@ SELECT sha256(concat_ws('||', s.vendor_id, CAST(s.tpep_pickup_datetime AS VARCHA
 FROM merged s
 LEFT JOIN dim pu ON s.pu_location_id = pu.location_id
 LEFT JOIN dim dro ON s.do_location_id = dro.location_id"""
+
+# ---------------------------------------------------------- single steps
+SCAN_PARQUET = "SELECT * FROM trip_records"
+
+SCAN_LAYER_TABLE = "SELECT * FROM zone_lookup"
+
+CONFORM_TRIPS = f"WITH {_CONFORMED} SELECT * FROM conformed"
+
+_ZONES_CONFORMED_ONLY = """
+zones_conformed AS (
+  SELECT TRY_CAST(LocationID AS INTEGER) AS location_id, Borough AS borough, Zone AS zone, service_zone
+  FROM zone_lookup)"""
+
+CONFORM_LOCATIONS = f"WITH {_ZONES_CONFORMED_ONLY} SELECT * FROM zones_conformed"
+
+FILTER_VALID_TRIPS = f"""
+WITH {_CONFORMED} SELECT * FROM conformed
+WHERE vendor_id IS NOT NULL AND tpep_pickup_datetime < tpep_dropoff_datetime
+  AND trip_distance > 0 AND fare_amount >= 0 AND total_amount >= 0"""
+
+FILTER_TRIP_KEYS = f"""
+WITH {_CONFORMED} SELECT * FROM conformed
+WHERE vendor_id IS NOT NULL AND tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL
+  AND pu_location_id IS NOT NULL AND do_location_id IS NOT NULL"""
+
+FILTER_VALID_LOCATIONS = f"""
+WITH {_ZONES_CONFORMED_ONLY} SELECT * FROM zones_conformed
+WHERE location_id IS NOT NULL AND borough IS NOT NULL AND zone IS NOT NULL"""
+
+FILTER_LOCATION_REQUIRED = f"""
+WITH {_ZONES_CONFORMED_ONLY} SELECT * FROM zones_conformed
+WHERE location_id IS NOT NULL AND borough IS NOT NULL AND zone IS NOT NULL AND service_zone IS NOT NULL"""
+
+FILL_TRIP_CHARGES = f"""
+WITH {_CONFORMED}
+SELECT vendor_id, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance,
+       rate_code_id, store_and_fwd_flag, pu_location_id, do_location_id, payment_type, fare_amount,
+       {_zero('extra')}, {_zero('mta_tax')}, {_zero('tip_amount')}, {_zero('tolls_amount')},
+       {_zero('improvement_surcharge')}, total_amount, {_zero('congestion_surcharge')},
+       {_zero('airport_fee')}, {_zero('cbd_congestion_fee')}
+FROM conformed"""
+
+FILL_SERVICE_ZONE = f"""
+WITH {_ZONES_CONFORMED_ONLY}
+SELECT location_id, borough, zone, coalesce(service_zone, 'Unknown') AS service_zone FROM zones_conformed"""
+
+DEDUP_LOCATIONS = f"""
+WITH {_ZONES_CONFORMED_ONLY}
+SELECT location_id, borough, zone, service_zone FROM (
+  SELECT *, row_number() OVER (PARTITION BY location_id ORDER BY borough, zone, service_zone) AS _rn
+  FROM zones_conformed)
+WHERE _rn = 1"""
+
+DERIVE_TRIP_DURATION = f"""
+WITH {_CONFORMED}
+SELECT {_KEY}, (floor(epoch(tpep_dropoff_datetime)) - floor(epoch(tpep_pickup_datetime))) / 60.0 AS trip_duration
+FROM conformed WHERE {_VALID_WHERE}"""
+
+DERIVE_TRIP_DATE = f"""
+WITH {_CONFORMED}
+SELECT {_KEY}, CAST(tpep_pickup_datetime AS DATE) AS trip_date FROM conformed WHERE {_VALID_WHERE}"""
+
+SURROGATE_LOCATION_KEY = f"WITH {_ZONES} SELECT location_id, location_sk FROM dim"
+
+SURROGATE_TRIP_KEY = f"""
+WITH {_SILVER}
+SELECT {_KEY}, sha256(concat_ws('||', vendor_id, CAST(tpep_pickup_datetime AS VARCHAR),
+                                CAST(tpep_dropoff_datetime AS VARCHAR))) AS trip_sk
+FROM silver"""
+
+LOOKUP_PICKUP_KEY = f"""
+WITH {_SILVER},{_ZONES}
+SELECT s.vendor_id, s.tpep_pickup_datetime, s.tpep_dropoff_datetime, s.pu_location_id, s.do_location_id,
+       d.location_sk AS pu_location_sk
+FROM silver s LEFT JOIN dim d ON s.pu_location_id = d.location_id"""
+
+LOOKUP_DROPOFF_KEY = f"""
+WITH {_SILVER},{_ZONES}
+SELECT s.vendor_id, s.tpep_pickup_datetime, s.tpep_dropoff_datetime, s.pu_location_id, s.do_location_id,
+       d.location_sk AS do_location_sk
+FROM silver s LEFT JOIN dim d ON s.do_location_id = d.location_id"""

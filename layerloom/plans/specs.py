@@ -69,6 +69,12 @@ TRIP_RULES = (
     Rule("total_negative", "total_amount IS NULL OR total_amount < 0"),
 )
 
+# The same checks grouped as two filters: row values, then key completeness.
+TRIP_VALUE_FILTER = (
+    "vendor_id IS NOT NULL AND tpep_pickup_datetime < tpep_dropoff_datetime"
+    " AND trip_distance > 0 AND fare_amount >= 0 AND total_amount >= 0")
+TRIP_KEY_FILTER = " AND ".join(f"{k} IS NOT NULL" for k in TRIP_KEY)
+
 # Published silver trip columns (audit columns follow).
 SILVER_TRIP_COLUMNS = (
     "vendor_id", "trip_date", "tpep_pickup_datetime", "tpep_dropoff_datetime",

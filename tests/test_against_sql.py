@@ -56,6 +56,25 @@ CASES = [
     ("feed_corrections", catalog.feed_corrections, sql.FEED_CORRECTIONS),
     ("merge_feed_into_silver_trips", catalog.merge_feed_into_silver_trips, sql.MERGE_FEED_INTO_SILVER_TRIPS),
     ("fact_trip_incremental", catalog.fact_trip_incremental, sql.FACT_TRIP_AFTER_FEED_MERGE),
+    ("scan_parquet", catalog.scan_parquet, sql.SCAN_PARQUET),
+    ("scan_layer_table", catalog.scan_layer_table, sql.SCAN_LAYER_TABLE),
+    ("audit_strip", catalog.audit_strip, sql.SILVER_TRIPS_WITHOUT_AUDIT),
+    ("project_contract", catalog.project_contract, sql.SILVER_TRIPS_WITHOUT_AUDIT),
+    ("conform_trips", catalog.conform_trips, sql.CONFORM_TRIPS),
+    ("conform_locations", catalog.conform_locations, sql.CONFORM_LOCATIONS),
+    ("filter_valid_trips", catalog.filter_valid_trips, sql.FILTER_VALID_TRIPS),
+    ("filter_trip_keys", catalog.filter_trip_keys, sql.FILTER_TRIP_KEYS),
+    ("filter_valid_locations", catalog.filter_valid_locations, sql.FILTER_VALID_LOCATIONS),
+    ("filter_location_required", catalog.filter_location_required, sql.FILTER_LOCATION_REQUIRED),
+    ("fill_trip_charges", catalog.fill_trip_charges, sql.FILL_TRIP_CHARGES),
+    ("fill_service_zone", catalog.fill_service_zone, sql.FILL_SERVICE_ZONE),
+    ("dedup_locations", catalog.dedup_locations, sql.DEDUP_LOCATIONS),
+    ("derive_trip_duration", catalog.derive_trip_duration, sql.DERIVE_TRIP_DURATION),
+    ("derive_trip_date", catalog.derive_trip_date, sql.DERIVE_TRIP_DATE),
+    ("surrogate_location_key", catalog.surrogate_location_key, sql.SURROGATE_LOCATION_KEY),
+    ("surrogate_trip_key", catalog.surrogate_trip_key, sql.SURROGATE_TRIP_KEY),
+    ("lookup_pickup_key", catalog.lookup_pickup_key, sql.LOOKUP_PICKUP_KEY),
+    ("lookup_dropoff_key", catalog.lookup_dropoff_key, sql.LOOKUP_DROPOFF_KEY),
 ]
 
 
