@@ -90,9 +90,12 @@ def build_dim_location(spark: SparkSession, wh: Warehouse) -> None:
 
 
 def build_fact_trip(spark: SparkSession, wh: Warehouse) -> None:
+    """The fact from the stored silver trips.  Silver is split by trip date
+    and the dimension lookups are broadcast (map-side), so fact rows leave
+    each scan task still grouped by date and are written without a shuffle."""
     pin_utc(spark)
     fact = trips.fact_trip(wh.silver_trips(spark).read(), wh.dim_location(spark).read())
-    wh.fact_trip(spark).write(fact, mode="enforce", partition_by=DATE_PARTITION)
+    wh.fact_trip(spark).write(fact, mode="enforce", partition_by=DATE_PARTITION, rebalance=False)
 
 
 # ----------------------------------------------------------------- refresh

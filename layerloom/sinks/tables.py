@@ -148,20 +148,24 @@ class LayerTable:
         return df.select(*cols), target
 
     def write(self, df: DataFrame, mode: str = "enforce",
-              partition_by: Sequence[str] = (), meta: dict | None = None) -> None:
+              partition_by: Sequence[str] = (), meta: dict | None = None,
+              rebalance: bool = True) -> None:
         """Replace all rows.  ``mode`` is ``enforce``, ``evolve`` or
         ``replace`` (take the input's schema as the new one).
 
         With ``partition_by``, rows are first rebalanced on the partition
         columns: adaptive execution then splits large partition values over
         several tasks and merges small ones, so each folder gets a few
-        well-sized files instead of one file per task."""
+        well-sized files instead of one file per task.  Pass
+        ``rebalance=False`` when the rows already arrive clustered by the
+        partition columns (e.g. read from a table split the same way), to
+        save that shuffle."""
         if mode not in ("enforce", "evolve", "replace"):
             raise ValueError(f"unknown schema mode {mode!r}")
         aligned, schema = self._aligned(df, mode)
         entries = self._log_entries()
         folder = f"data-{(entries[-1] + 1) if entries else 1:06d}-{uuid.uuid4().hex[:8]}"
-        if partition_by:
+        if partition_by and rebalance:
             aligned = aligned.hint("rebalance", *partition_by)
         writer = aligned.write.mode("errorifexists")
         if partition_by:
