@@ -3,7 +3,8 @@
 Each step is a join of the current node state with the edge list followed
 by an aggregation, so the work is spread over the cluster.  Lineage is cut
 with ``DataFrame.checkpoint`` (reliable, in ``spark.checkpoint.dir``) every
-few steps, which is also where convergence is checked.
+couple of steps (short plans analyse fastest), which is also where
+convergence is checked.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from layerloom.operators.star import broadcast_if_small
 
 
 def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
-             tol: float = 1e-12, max_iter: int = 1000, check_every: int = 10) -> DataFrame:
+             tol: float = 1e-12, max_iter: int = 1000, check_every: int = 2) -> DataFrame:
     """Weighted PageRank.
 
     ``edges(src, dst, weight)``; ``nodes(node)`` lists every node.  Each
