@@ -147,27 +147,28 @@ def stream_dedup_rows(feed: DataFrame) -> DataFrame:
 
 def incremental_fact(stored_fact: DataFrame, merged_silver: DataFrame, changed: DataFrame,
                      dim: DataFrame) -> DataFrame:
-    """The fact rows to replace, limited to the trip dates the merge touched.
+    """The fact rows to write back for the trip dates the merge touched.
 
-    ``changed`` holds the natural keys the merge inserted or replaced.  A
+    ``changed`` holds the silver rows the merge inserted or replaced.  A
     fact row is identified by (trip_sk, pickup key, dropoff key); every
     stored row sharing such an identity with a changed trip is rebuilt from
     the merged silver rows of that identity, and all other rows of those
-    dates are copied unchanged.
+    dates are copied unchanged.  Only silver rows with the vendor and times
+    of a changed trip are looked up and hashed again.
     """
     ident = ["trip_sk", "pu_location_sk", "do_location_sk"]
-    changed_fact = fact_trip(changed, dim)
+    parts = list(specs.TRIP_SK_PARTS)
+    dim_ids = dim.select("location_id", "location_sk")
+    changed_fact = fact_trip(changed, dim_ids)
     touched = changed_fact.select(*ident).distinct()
-    dates = changed_fact.select("trip_date").distinct()
-    dates = broadcast_if_small(dates)
+    dates = broadcast_if_small(changed.select("trip_date").distinct())
     stored = stored_fact.join(dates, "trip_date", "left_semi")
-    cond = [stored[c].eqNullSafe(touched[c]) for c in ident]
-    untouched = stored.join(touched, cond, "left_anti")
-    merged = merged_silver.join(dates, "trip_date", "left_semi")
-    rebuilt = fact_trip(merged, dim)
-    cond2 = [rebuilt[c].eqNullSafe(touched[c]) for c in ident]
-    rebuilt = rebuilt.join(touched, cond2, "left_semi")
-    return untouched.select(*stored_fact.columns).unionByName(rebuilt.select(*stored_fact.columns))
+    untouched = stored.join(touched, [stored[c].eqNullSafe(touched[c]) for c in ident], "left_anti")
+    candidates = merged_silver.join(changed.select(*parts).distinct(), parts, "left_semi")
+    rebuilt = fact_trip(candidates, dim_ids)
+    rebuilt = rebuilt.join(touched, [rebuilt[c].eqNullSafe(touched[c]) for c in ident], "left_semi")
+    cols = stored_fact.columns
+    return untouched.select(*cols).unionByName(rebuilt.select(*cols))
 
 
 __all__ = [
