@@ -13,7 +13,7 @@ from pyspark.sql.types import MapType, StringType, VariantType
 from layerloom.functions.times import epoch_micros
 from layerloom.operators.audit import AUDIT_COLUMNS, RunClock, stamp_audit
 from layerloom.operators.conform import conform, project
-from layerloom.operators.quality import any_failed, fill_missing, keep_valid
+from layerloom.operators.quality import any_failed, fill_missing
 from layerloom.operators.quality import first_per_key as pick_per_key
 from layerloom.operators.star import broadcast_if_small
 from layerloom.plans import specs

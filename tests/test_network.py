@@ -3,7 +3,6 @@
 from collections import deque
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from conftest import data_dir
 from layerloom import catalog
