@@ -24,7 +24,7 @@ def lookup_key(facts: DataFrame, dim: DataFrame, fact_id: str, dim_id: str,
     id.  Row count is preserved.
 
     The same ``dim`` may be looked up in several roles: each role only
-    aliases it, so Spark broadcasts it once and reuses the exchange.
+    aliases it, so Spark builds the dimension once and reuses that work.
     """
     role = f"_{out}"
     side = dim.alias(role)

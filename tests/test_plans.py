@@ -15,7 +15,7 @@ def test_silver_has_one_shuffle_with_map_side_top1(spark):
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
 
 
-def test_fact_uses_one_reused_broadcast_and_no_fact_shuffle_after_dedup(spark):
+def test_fact_broadcasts_dimension_for_both_roles_and_builds_it_once(spark):
     df = catalog.lazy_fact_trip(spark, data_dir("sf0.001"))
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
