@@ -103,3 +103,14 @@ def test_reprocess_rewrites_only_its_date(spark):
     assert _rows(got) == expected
     changed = {k for k in before if before[k] != after.get(k)}
     assert changed == {"trip_date=2025-11-15"}
+
+
+def test_zone_revisions_rerun_changes_nothing(spark):
+    wh = catalog.new_warehouse(spark, "zone_rerun")
+    layers.refresh_locations(spark, catalog.zone_source(data_dir(SF)), wh)
+    revisions = spark.read.parquet(f"{data_dir(SF)}/zone_revisions.parquet")
+    once = _rows(layers.apply_zone_revisions(spark, wh, revisions))
+    stored = _rows(wh.silver_locations(spark).read())
+    twice = _rows(layers.apply_zone_revisions(spark, wh, revisions))
+    assert once == twice
+    assert stored == _rows(wh.silver_locations(spark).read())
