@@ -114,3 +114,17 @@ def test_zone_revisions_rerun_changes_nothing(spark):
     twice = _rows(layers.apply_zone_revisions(spark, wh, revisions))
     assert once == twice
     assert stored == _rows(wh.silver_locations(spark).read())
+
+
+def test_bronze_is_an_exact_copy_plus_audit(spark):
+    for sf in (SF, "odd"):
+        if not os.path.isdir(data_dir(sf)):
+            continue
+        raw_trips = spark.read.parquet(f"{data_dir(sf)}/trip_records.parquet")
+        bronze = catalog.bronze_trips(spark, data_dir(sf))
+        assert bronze.columns == raw_trips.columns + ["_ingested_date", "_data_source", "_load_timestamp"]
+        assert _rows(bronze.select(*raw_trips.columns)) == _rows(raw_trips)
+        assert bronze.select("_load_timestamp", "_data_source").distinct().count() == 1
+        raw_feed = spark.read.parquet(f"{data_dir(sf)}/trip_feed.parquet")
+        feed = catalog.bronze_trip_feed(spark, data_dir(sf))
+        assert _rows(feed.select(*raw_feed.columns)) == _rows(raw_feed)
