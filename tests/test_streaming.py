@@ -58,3 +58,24 @@ def test_hourly_counts_replace_table_and_skip_replays(spark, tmp_path):
     assert [(r.lines, float(r.revenue)) for r in rows] == [(3, 13.0 + 13.0 + 4.0)]
     done = int(table.metadata(jobs.BATCH_KEY))
     assert not jobs._once_per_batch(table, done) and jobs._once_per_batch(table, done + 1)
+
+
+def test_bronze_to_silver_later_row_replaces_survivor(spark, tmp_path):
+    from layerloom.operators.audit import RunClock, stamp_audit
+    from test_trip_rules import raw
+    folder = str(tmp_path)
+    clock = RunClock(datetime(2025, 12, 1))
+    first = stamp_audit(raw(spark, {"fare_amount": 11.0}, {"PULocationID": 7, "extra": None}), "t", clock)
+    later = stamp_audit(raw(spark, {"fare_amount": 10.0}, {"PULocationID": 7, "extra": 0.25}), "t", clock)
+    for name, df in (("a", first), ("b", later)):
+        df.coalesce(1).write.mode("overwrite").parquet(f"{folder}/staging-{name}")
+        part = glob.glob(f"{folder}/staging-{name}/*.parquet")[0]
+        os.makedirs(f"{folder}/stream", exist_ok=True)
+        os.replace(part, f"{folder}/stream/{name}.parquet")
+        table = LayerTable(spark, f"{folder}/silver")
+        jobs.bronze_to_silver(jobs.read_stream(spark, f"{folder}/stream", first.schema), table,
+                              f"{folder}/_ckpt")
+    got = sorted((r.pu_location_id, r.fare_amount, r.extra) for r in table.read().collect())
+    # Zone 1: fare 10 sorts before 11.  Zone 7: extra 0.25 sorts before NULL,
+    # although NULL becomes 0.0 once defaulted.
+    assert got == [(1, 10.0, 0.5), (7, 10.0, 0.25)]
