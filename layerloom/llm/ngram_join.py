@@ -122,8 +122,8 @@ def join_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     ignored.  Returns ``doc_id``, ``n_ngrams`` and ``component_id``, the
     smallest ``doc_id`` of the component.  A text that is null or has no words
     has an empty set and stands alone.  No link is lost, whatever the size of
-    a group: equal sets count as one, the others are first compared with the
-    smallest id they share a block with, and pairs still in different
+    a group: equal sets count as one, the others are first compared with one
+    central document of each block they share, and pairs still in different
     components after that are compared each.
     """
     layout = shards.Layout.of(docs, "text", keys_per_byte=0.1)
@@ -158,11 +158,16 @@ def join_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     first = sets.join(copies, ["content", "n_ngrams"], "left").select(
         "doc_id", "n_ngrams", F.coalesce("first", "doc_id").alias("first"))
     single = sets.join(copies.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    keys = stored(single.select("doc_id", F.explode("keys").alias("key")), "ngram-blocks")
+    keys = stored(single.select("doc_id", F.size("keys").alias("shared"), F.explode("keys").alias("key")),
+                  "ngram-blocks")
     texts = single.where("text is not null").select("doc_id", "text")
 
-    centres = keys.groupBy("key").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last")
-    tried = stored(keys.join(centres, "key").where("doc_id > b").select(F.col("doc_id").alias("a"), "b").distinct(),
+    # The member that shares most blocks has the fewest edits of its own, so most others are similar to it.
+    centres = (keys.groupBy("key").agg(F.max(F.struct("shared", (-F.col("doc_id")).alias("id"))).alias("top"),
+                                       F.count("*").alias("members"))
+               .where("members > 1").select("key", (-F.col("top.id")).alias("centre")))
+    tried = stored(keys.join(centres, "key").where("doc_id <> centre")
+                   .select(F.greatest("doc_id", "centre").alias("a"), F.least("doc_id", "centre").alias("b")).distinct(),
                    "ngram-pairs")
     links = stored(_similar(tried, texts, n, percent), "ngram-links")
     parts = connected_components(links)
