@@ -15,7 +15,7 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 _BYTE_VALUES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
 #: Space, tab, line feed, vertical tab, form feed and carriage return part words.
-_IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -77,9 +77,13 @@ def hash_ranges(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((sums[ends] - sums[starts]) * _powers(_BASE_INVERSE, len(values) + 1)[starts])
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and for each text the number of its first word (one more than texts)."""
-    inside = ~_IS_SPACE[data]
+def words(data: np.ndarray, offsets: np.ndarray,
+          parts: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and for each text the number of its first word (one more than texts).
+
+    ``parts`` tells for each byte value whether it stands between words.
+    """
+    inside = ~parts[data]
     before = np.zeros(len(data), bool)
     before[1:] = inside[:-1]
     edges = offsets[(offsets > 0) & (offsets < len(data))]

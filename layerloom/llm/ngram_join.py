@@ -4,7 +4,7 @@ The sparse matrix of documents by n-grams is multiplied with itself in blocks
 of columns.  The sizes of two sets bound how many n-grams may differ, so with
 more blocks than that, at least one block of two similar documents is equal.
 Only documents that share a whole block are multiplied; their exact overlap
-decides.  A frequent n-gram alone never brings documents together.
+counts decide, and pairs below the bound are discarded on the spot.  A frequent n-gram alone never brings documents together.
 """
 
 from __future__ import annotations
@@ -112,6 +112,56 @@ def _similar(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFr
         multiply, "a long, b long")
 
 
+def _trees(linked: np.ndarray) -> Iterator[tuple[int, int]]:
+    """For each node of a link matrix but one in each component, a link towards that one."""
+    new = np.ones(len(linked), bool)
+    for root in range(len(linked)):
+        if not new[root]:
+            continue
+        new[root] = False
+        stack = [root]
+        while stack:
+            node = stack.pop()
+            for other in np.flatnonzero(linked[node] & new).tolist():
+                new[other] = False
+                stack.append(other)
+                yield other, node
+
+
+def _multiply_groups(members: DataFrame, texts: DataFrame, n: int, percent: int, tile: int = 512) -> DataFrame:
+    """Links that join what is similar among the members of each ``centre``.
+
+    Large groups are dealt into tiles, and every two tiles meet in one task.
+    There a dense product of documents by n-grams counts all overlaps, some
+    columns at a time.  Only the links of spanning trees come out, so the
+    result never grows with the square of a group.
+    """
+
+    def multiply(group: pa.Table) -> pa.Table:
+        values, owner, sizes = ngram_sets(group["text"], n)
+        _, column, count = np.unique(values, return_inverse=True, return_counts=True)
+        shared = count[column] > 1
+        _, column = np.unique(column[shared], return_inverse=True)
+        order = np.argsort(column, kind="stable")
+        column, owner = column[order], owner[shared][order]
+        overlap = np.zeros((len(sizes), len(sizes)), np.float32)
+        for start in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+            a, b = np.searchsorted(column, [start, start + 4096])
+            block = np.zeros((len(sizes), 4096), np.float32)
+            block[owner[a:b], column[a:b] - start] = 1
+            overlap += block @ block.T
+        ids = group["doc_id"].to_numpy()
+        linked = 100 * overlap >= percent * (sizes[:, None] + sizes - overlap)
+        pairs = np.array(list(_trees(linked)), np.int64).reshape(-1, 2)
+        return pa.table({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
+
+    tiles = members.groupBy("centre").agg(F.ceil(F.count("*") / tile).alias("tiles"))
+    met = (members.join(tiles, "centre").withColumn("own", F.pmod(F.xxhash64("doc_id"), "tiles"))
+           .withColumn("other", F.explode(F.expr("sequence(0L, tiles - 1)"))).where("tiles = 1 or own <> other"))
+    return (met.select("centre", "doc_id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+            .join(texts, "doc_id").groupBy("centre", "i", "j").applyInArrow(multiply, "a long, b long"))
+
+
 def join_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by similar n-gram sets, one row for each document.
 
@@ -123,8 +173,8 @@ def join_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     smallest ``doc_id`` of the component.  A text that is null or has no words
     has an empty set and stands alone.  No link is lost, whatever the size of
     a group: equal sets count as one, the others are first compared with one
-    central document of each block they share, and pairs still in different
-    components after that are compared each.
+    central document of each block they share, and where that leaves several
+    components, with all others.
     """
     layout = shards.Layout.of(docs, "text", keys_per_byte=0.1)
     dealt = shards.deal(docs, layout, "text", "doc_id")
@@ -172,15 +222,13 @@ def join_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     links = stored(_similar(tried, texts, n, percent), "ngram-links")
     parts = connected_components(links)
 
-    # Blocks whose documents are not all in one component by now: compare what is still apart.
+    # Blocks whose documents are not all in one component by now: multiply all their members.
     placed = keys.join(parts, keys["doc_id"] == parts["id"], "left").select(
         "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     apart = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    open_keys = placed.join(apart.select("key"), "key")
-    left = open_keys.select("key", F.col("doc_id").alias("b"), F.col("component").alias("other"))
-    rest = (open_keys.join(left, "key").where("doc_id > b and component <> other")
-            .select(F.col("doc_id").alias("a"), "b").distinct().join(tried, ["a", "b"], "left_anti"))
-    more = stored(_similar(rest, texts, n, percent), "ngram-links")
+    members = (keys.join(apart.select("key"), "key", "left_semi").join(centres, "key")
+               .select("centre", "doc_id").distinct())
+    more = stored(_multiply_groups(members, texts, n, percent), "ngram-links")
     if not more.isEmpty():
         parts = connected_components(links.union(more))
     return (first.join(parts, first["first"] == parts["id"], "left")

@@ -6,18 +6,33 @@ tables and reduce long texts to counts and digests.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerloom.llm.block_repeats import remove_repeated_passages
+from layerloom.llm.components import stored
+from layerloom.llm.hamming_search import nearest
+from layerloom.llm.license_scan import scan_licenses
 from layerloom.llm.ngram_join import join_similar
+from layerloom.llm.packing import pack_sequences
+from layerloom.llm.piece_codec import decode_pieces, encode_pieces
+from layerloom.llm.quality import bands, judge, measure
 from layerloom.llm.suffix_repeats import remove_repeated_strings
+from layerloom.llm.token_counts import count_tokens
+from layerloom.llm.url_rules import UNWANTED, judge_urls, site_rule
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    """The path of a vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of word 3-grams are at least 90 percent alike."""
     return join_similar(_table(spark, folder, "documents"), n=3, percent=90).withColumnRenamed("n_ngrams", "n_shingles")
@@ -33,3 +48,59 @@ def documents_without_repeated_strings(spark: SparkSession, folder: str) -> Data
     """Byte counts and digest of every document after strings of 200 repeated bytes are cut."""
     return remove_repeated_strings(_table(spark, folder, "documents"), length=200).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence text or notice in the documents, with its coverage and place."""
+    return scan_licenses(_table(spark, folder, "documents"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document's bytes in training sequences of 2,048 to 16,384 bytes."""
+    return pack_sequences(_table(spark, folder, "documents"), F.octet_length("text"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors for every fiftieth embedding."""
+    vectors = _table(spark, folder, "embeddings")
+    return nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as vocabulary pieces, and whether they spell its text again."""
+    model = _tokenizer("piece_bpe_32k.model")
+    docs = _table(spark, folder, "documents")
+    return decode_pieces(encode_pieces(docs, model), model).select(
+        "doc_id", F.size("pieces").alias("n_pieces"), "pieces", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Word, line and tokenizer measures of every document, and whether it is worth keeping."""
+    return judged_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def judged_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Quality verdicts by bands that the documents labelled good set for their languages."""
+    measures = stored(measure(docs, _tokenizer("piece_bpe_32k.model")), "quality-measures")
+    good = measures.join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
+    return judge(measures, bands(good)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "chars_per_token", "byte_share", "entropy_share")
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 1,024 tokens."""
+    return count_tokens(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json")).withColumn(
+        "over_limit", F.col("n_tokens") > 1024)
+
+
+SITE_RULES = (site_rule("com/", "allow"), site_rule("example.com/en/", "block"),
+              site_rule("www.example.com/en/", "allow"), site_rule("net/es/", "block"), site_rule("net/fr/", "block"))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed, by site rules first and unwanted words next."""
+    verdicts = judge_urls(_table(spark, folder, "pages"), [*SITE_RULES, *UNWANTED])
+    of_site = F.col("rule").isin([r.name for r in SITE_RULES])
+    return verdicts.select("page_id", "host", "path", F.when(of_site, F.col("rule")).alias("rule"), "verdict",
+                           F.when(~of_site, F.col("rule")).alias("unwanted_word"))

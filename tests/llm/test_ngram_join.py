@@ -4,9 +4,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from layerloom.llm.components import connected_components
-from layerloom.llm.ngram_join import block_keys, join_similar
+from layerloom.llm.ngram_join import _multiply_groups, block_keys, join_similar
 
 
 def ngrams(text, n):
@@ -60,6 +61,21 @@ def test_similar_sets_always_share_a_block(percent):
             assert keys[0] & keys[1], size
 
 
+def test_large_groups_meet_in_tiles(make_docs, spark):
+    rng = random.Random(9)
+    base = [f"w{i}" for i in range(60)]
+    texts = []
+    for _ in range(70):
+        words = list(base)
+        for _ in range(rng.randint(0, 6)):
+            words[rng.randrange(60)] = f"x{rng.randrange(10 ** 6)}"
+        texts.append(" ".join(words))
+    docs = make_docs(texts).select("doc_id", F.col("text").cast("binary").alias("text"))
+    links = _multiply_groups(docs.select(F.lit(1).alias("centre"), "doc_id"), docs, 3, 80, tile=9)
+    found = {r.id: r.component for r in connected_components(links).collect()}
+    assert {i: found.get(i, i) for i in range(1, 71)} == {i: c for i, (_, c) in expected(texts, 3, 80).items()}
+
+
 def test_components_of_a_path_and_a_ring(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(50, 51), (51, 52), (52, 50), (7, 7)]
     found = {r.id: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
