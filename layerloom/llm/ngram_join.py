@@ -128,7 +128,7 @@ def _trees(linked: np.ndarray) -> Iterator[tuple[int, int]]:
                 yield other, node
 
 
-def _multiply_groups(members: DataFrame, texts: DataFrame, n: int, percent: int, tile: int = 512) -> DataFrame:
+def _multiply_groups(members: DataFrame, texts: DataFrame, n: int, percent: int, tile: int = 256) -> DataFrame:
     """Links that join what is similar among the members of each ``centre``.
 
     Large groups are dealt into tiles, and every two tiles meet in one task.
@@ -138,7 +138,11 @@ def _multiply_groups(members: DataFrame, texts: DataFrame, n: int, percent: int,
     """
 
     def multiply(group: pa.Table) -> pa.Table:
-        values, owner, sizes = ngram_sets(group["text"], n)
+        parts = [ngram_sets(part["text"], n) for part in arrays.chunks(group, "text")]  # bounds what hashing takes
+        sizes = np.concatenate([p[2] for p in parts])
+        shift = np.cumsum([0, *(len(p[2]) for p in parts)])
+        values = np.concatenate([p[0] for p in parts])
+        owner = np.concatenate([p[1] + s for p, s in zip(parts, shift)])
         _, column, count = np.unique(values, return_inverse=True, return_counts=True)
         shared = count[column] > 1
         _, column = np.unique(column[shared], return_inverse=True)

@@ -8,11 +8,13 @@ piece's start plus its own decides which piece stays.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterator, Sequence
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,7 +53,9 @@ class PieceCodec:
                 self._automaton.add_word(piece, (len(piece), scores[-1], i))
         self._automaton.make_automaton()
         self._unknown = min(scores) - _UNKNOWN_PENALTY
-        self._words: dict[str, list[int]] = {}
+        self._text = pa.array(self._text, pa.binary())
+        self._words: dict[str, int] = {}
+        self._ids, self._ends = array("i"), array("q", [0])
 
     def _best(self, text: str) -> list[int]:
         """Ids of the best way through ``text``."""
@@ -75,26 +79,35 @@ class PieceCodec:
                 ids.append(piece)
         return ids[::-1]
 
-    def encode(self, text: str) -> list[int]:
-        """Piece ids of the whole text; an empty text has none."""
-        if not text:
-            return []
-        text = _MARK + text.replace(" ", _MARK)
-        if not self._by_word:
-            return self._best(text)
-        ids = []
-        for word in _WORDS.findall(text):  # no piece reaches from one word into the next
-            found = self._words.get(word)
-            if found is None:
-                if len(self._words) >= self._most:
-                    self._words.clear()
-                found = self._words[word] = self._best(word)
-            ids += found
-        return ids
-
-    def decode(self, ids: list[int]) -> str:
-        """The text of the pieces, without the space put before the first word."""
-        return b"".join(map(self._text.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
+    def _code(self, word: str) -> int:
+        """The number under which the word's ids are kept."""
+        ids = self._best(word)
+        self._ids.extend(ids)
+        self._ends.append(len(self._ids))
+        code = self._words[word] = len(self._ends) - 2
+        return code
+
+    def encode(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and where each text's begin (one more than texts)."""
+        if len(self._words) > self._most:
+            self._words, self._ids, self._ends = {}, array("i"), array("q", [0])
+        codes, counts, known = array("q"), [0], self._words
+        for text in texts:
+            if text:
+                marked = _MARK + text.replace(" ", _MARK)
+                words = _WORDS.findall(marked) if self._by_word else [marked]  # no piece reaches into the next word
+                codes.extend([known[w] if w in known else self._code(w) for w in words])
+            counts.append(len(codes))
+        codes, ends = np.array(codes, np.int64), np.array(self._ends)
+        many = ends[codes + 1] - ends[codes]
+        total = np.append(0, np.cumsum(many))
+        at = np.repeat(ends[codes] - total[:-1], many) + np.arange(total[-1])
+        return np.array(self._ids, np.int32)[at], total[counts]
+
+    def decode(self, pieces: pa.ListArray) -> list[str]:
+        """The texts that lists of ids spell, without the space put before the first word."""
+        spelled = pa.ListArray.from_arrays(pieces.offsets, self._text.take(pieces.values))
+        return [t.decode("utf-8", "replace").removeprefix(" ") for t in pc.binary_join(spelled, b"").to_pylist()]
 
 
 def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
@@ -108,9 +121,8 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
         codec = PieceCodec(model_file)
         for batch in batches:
             for part in arrays.chunks(pa.Table.from_batches([batch]), "text"):
-                found = [np.array(codec.encode((t.as_py() or b"").decode()), np.int32) for t in part["text"]]
-                ends = np.append(0, np.cumsum([len(f) for f in found]))
-                pieces = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found)))
+                ids, ends = codec.encode([(t or b"").decode() for t in part["text"].to_pylist()])
+                pieces = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
                 yield from pa.table({"doc_id": part["doc_id"], "pieces": pieces}).to_batches()
 
     return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
@@ -121,10 +133,10 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     """``encoded`` (``doc_id``, ``pieces``) with the ``text`` that the pieces spell; null pieces spell nothing."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(model_file, most_words=0)
+        codec = PieceCodec(model_file)
         for batch in batches:
-            texts = [codec.decode(p.as_py() or []) for p in batch["pieces"]]
             yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "pieces": batch["pieces"],
-                                              "text": pa.array(texts, pa.string())})
+                                              "text": pa.array(codec.decode(batch["pieces"]), pa.string())})
 
-    return encoded.select("doc_id", "pieces").mapInArrow(run, "doc_id long, pieces array<int>, text string")
+    pieces = F.coalesce("pieces", F.array().cast("array<int>")).alias("pieces")
+    return encoded.select("doc_id", pieces).mapInArrow(run, "doc_id long, pieces array<int>, text string")

@@ -89,7 +89,7 @@ def test_pieces_equal_the_library_best_path():
     codec = PieceCodec(PIECES)
     for text in ("hello world", "The quick brown fox jumps", "naïve 漢字 and 12345"):
         ids = library.encode(text)
-        assert sum(map(library.get_score, ids)) == pytest.approx(sum(map(library.get_score, codec.encode(text))))
+        assert sum(map(library.get_score, ids)) == pytest.approx(sum(map(library.get_score, codec.encode([text])[0].tolist())))
 
 
 def plain_measures(text):
