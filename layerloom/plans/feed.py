@@ -124,7 +124,7 @@ def feed_schema_drift(feed: DataFrame) -> DataFrame:
     """Per top-level field name (exact text): lines having it, and how
     often it is JSON null, text or a number; first offset seen."""
     t = trimmed("payload")
-    objects = feed.filter(parsed("payload").isNotNull() & t.startswith("{"))
+    objects = feed.filter(parsed(t).isNotNull() & t.startswith("{"))
     fields = objects.select(
         "feed_offset",
         F.explode(F.from_json(t, MapType(StringType(), VariantType()))).alias("field", "value"))
@@ -164,7 +164,8 @@ def incremental_fact(stored_fact: DataFrame, merged_silver: DataFrame, changed:
     dates = broadcast_if_small(changed.select("trip_date").distinct())
     stored = stored_fact.join(dates, "trip_date", "left_semi")
     untouched = stored.join(touched, [stored[c].eqNullSafe(touched[c]) for c in ident], "left_anti")
-    candidates = merged_silver.join(changed.select(*parts).distinct(), parts, "left_semi")
+    candidates = (merged_silver.join(dates, "trip_date", "left_semi")
+                  .join(changed.select(*parts).distinct(), parts, "left_semi"))
     rebuilt = fact_trip(candidates, dim_ids)
     rebuilt = rebuilt.join(touched, [rebuilt[c].eqNullSafe(touched[c]) for c in ident], "left_semi")
     cols = stored_fact.columns

@@ -156,43 +156,34 @@ def reprocess_trip_date(spark: SparkSession, wh: Warehouse, day: date | str) ->
     read nor rewritten.  Returns the fact rows of that date."""
     pin_utc(spark)
     d, start, end = _day_range(day)
+    name = str(day)
     bronze = trips.conform_trips(wh.bronze_trips(spark).read())
     # A range on the raw pickup column reaches the Parquet scan as a filter.
     bronze = bronze.filter((F.col("tpep_pickup_datetime") >= start) & (F.col("tpep_pickup_datetime") < end))
     silver_day = trips.silver_from_conformed(bronze)
     silver_t, fact_t = wh.silver_trips(spark), wh.fact_trip(spark)
-    _replace_day(silver_t, silver_day, d)
+    _replace_day(silver_t, silver_day, name)
     fact_day = trips.fact_trip(silver_t.read().filter(F.col("trip_date") == d),
                                wh.dim_location(spark).read())
-    _replace_day(fact_t, fact_day, d)
+    _replace_day(fact_t, fact_day, name)
     return fact_t.read().filter(F.col("trip_date") == d)
 
 
-def _replace_day(table: LayerTable, rows: DataFrame, d) -> None:
-    """Replace one date's folder.  A date that now has no rows cannot be
-    replaced by a dynamic overwrite, so the table gets a new version
-    without it instead.  Rows are staged by a reliable checkpoint first, so
-    the write never reads the folder it replaces."""
-    ensure_checkpoint_dir(rows.sparkSession)
-    staged = rows.checkpoint()
-    if staged.isEmpty():
-        keep = table.read().filter(F.col("trip_date") != d).checkpoint()
-        table.write(keep, mode="enforce", partition_by=table.partition_by)
-    else:
-        table.replace_partitions(staged)
+def _replace_day(table: LayerTable, rows: DataFrame, day: str) -> None:
+    """Replace one date's rows; a date that now has none is dropped alone."""
+    table.replace_partitions(rows, emptied=[f"trip_date={day}"])
 
 
 # ------------------------------------------------------------- feed merges
 def merge_feed_into_silver(spark: SparkSession, wh: Warehouse, feed_silver: DataFrame,
                            clock: RunClock | None = None,
                            label: str = specs.FEED_SOURCE_LABEL,
-                           track_changes: bool = False) -> DataFrame | None:
+                           track_changes: bool = False, meta: dict | None = None) -> DataFrame | None:
     """Upsert feed trips (silver form) into the stored silver trips by
     natural key, rewriting only the trip dates the feed touches.
 
-    The merged dates are written by one dynamic partition overwrite that
-    reads the old rows of those dates in the same job; old files are only
-    swapped out when the job commits, so a failure leaves the table as it
+    The merged dates go to new folders, which one log entry then puts in the
+    place of the old ones, so a failure at any point leaves the table as it
     was.  With ``track_changes`` the rows that were inserted or whose values
     changed are returned, staged in the checkpoint folder (the fact update
     needs them); otherwise None."""
@@ -208,7 +199,7 @@ def merge_feed_into_silver(spark: SparkSession, wh: Warehouse, feed_silver: Data
     if track_changes:
         cols = list(specs.SILVER_TRIP_COLUMNS)
         changed = incoming.select(*cols).subtract(stored.select(*cols)).checkpoint()
-    table.replace_partitions(merge_into_silver(stored, incoming))
+    table.replace_partitions(merge_into_silver(stored, incoming), meta)
     return changed
 
 

@@ -3,9 +3,11 @@
 Each full write goes to a fresh data folder; only when Spark has committed it
 is a new log entry published, by a single rename.  Readers always follow the
 newest entry, so a job that dies part-way leaves the previous version whole.
-Partition-level replacement (one trip date, say) uses Spark's dynamic
-partition overwrite inside the current data folder, so the other partitions
-are neither read nor rewritten.
+In a table split by partition columns, the entry lists the folder that holds
+each partition.  Replacing a partition (one trip date, say) writes a new folder
+beside the old one, and the new entry names it instead.  So the other
+partitions are neither read nor rewritten, and a replacement that stops at any
+point leaves the old rows in place.
 
 Two schema modes mirror the two kinds of layer:
 
@@ -28,6 +30,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import NullType, StructField, StructType
 
 LOG_DIR = "_log"
+# Below a partition's folder, one folder for each time it was written.
+WRITTEN = "written"
 
 
 class SchemaMismatch(ValueError):
@@ -121,9 +125,25 @@ class LayerTable:
         if entry is None:
             raise FileNotFoundError(f"layer table {self.path} has never been written")
         schema = StructType.fromJson(entry["schema"])
-        df = self.spark.read.schema(schema).parquet(f"{self.path}/{entry['data']}")
+        base = f"{self.path}/{entry['data']}"
+        if entry.get("partition_by"):
+            if not entry["parts"]:
+                return self.spark.createDataFrame([], schema)
+            reader = self.spark.read.schema(schema).option("basePath", base)
+            df = reader.parquet(*[f"{base}/{part}" for part in entry["parts"]])
+        else:
+            df = self.spark.read.schema(schema).parquet(base)
         return df.select(*[F.col(f"`{n}`") for n in schema.names])
 
+    def _write_parts(self, df: DataFrame, data: str, partition_by: Sequence[str]) -> list[str]:
+        """Write rows into new folders below their partitions; returns those folders."""
+        mark = uuid.uuid4().hex[:12]
+        (df.withColumn(WRITTEN, F.lit(mark)).write.mode("append")
+         .partitionBy(*partition_by, WRITTEN).parquet(f"{self.path}/{data}"))
+        found = self._fs.globStatus(self._hpath(f"{self.path}/{data}/" + "*/" * len(partition_by) + f"{WRITTEN}={mark}"))
+        names = [str(st.getPath().toString()).split("/")[-len(partition_by) - 1:] for st in (found or [])]
+        return sorted("/".join(n) for n in names)
+
     # --------------------------------------------------------------- write
     def _aligned(self, df: DataFrame, mode: str) -> tuple[DataFrame, StructType]:
         stored = self.schema
@@ -167,15 +187,17 @@ class LayerTable:
         folder = f"data-{(entries[-1] + 1) if entries else 1:06d}-{uuid.uuid4().hex[:8]}"
         if partition_by and rebalance:
             aligned = aligned.hint("rebalance", *partition_by)
-        writer = aligned.write.mode("errorifexists")
+        entry = {"data": folder, "schema": json.loads(schema.json()), "partition_by": list(partition_by),
+                 "meta": {**(self.current() or {}).get("meta", {}), **(meta or {})}}
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.path}/{folder}")
-        self._publish({"data": folder, "schema": json.loads(schema.json()),
-                       "partition_by": list(partition_by), "meta": meta or {}})
+            entry["parts"] = self._write_parts(aligned, folder, partition_by)
+        else:
+            aligned.write.mode("errorifexists").parquet(f"{self.path}/{folder}")
+        self._publish(entry)
 
-    def replace_partitions(self, df: DataFrame, meta: dict | None = None) -> None:
-        """Replace only the partitions that ``df`` has rows for.
+    def replace_partitions(self, df: DataFrame, meta: dict | None = None, emptied: Sequence[str] = ()) -> None:
+        """Replace only the partitions that ``df`` has rows for, and drop the
+        ``emptied`` ones (``column=value``) if it has none for them.
 
         The table must be partitioned; the rows must fit its schema
         (``enforce`` rules).  Other partitions are not touched.
@@ -185,14 +207,10 @@ class LayerTable:
             raise ValueError(f"{self.path} is not a partitioned layer table")
         aligned, _ = self._aligned(df, "enforce")
         aligned = aligned.hint("rebalance", *entry["partition_by"])
-        (aligned.write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*entry["partition_by"])
-         .parquet(f"{self.path}/{entry['data']}"))
-        if meta:
-            merged = dict(entry)
-            merged["meta"] = {**entry.get("meta", {}), **meta}
-            self._publish(merged)
+        new = self._write_parts(aligned, entry["data"], entry["partition_by"])
+        gone = {part.rpartition("/")[0] for part in new} | set(emptied)
+        self._publish({**entry, "parts": new + [p for p in entry["parts"] if p.rpartition("/")[0] not in gone],
+                       "meta": {**entry.get("meta", {}), **(meta or {})}})
 
     def set_metadata(self, meta: dict) -> None:
         """Publish the current data again with updated metadata."""

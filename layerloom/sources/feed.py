@@ -22,17 +22,23 @@ def trimmed(payload: Column | str) -> Column:
     return F.regexp_replace(p, r"^\s+|\s+$", "")
 
 
-def parsed(payload: Column | str) -> Column:
-    """The payload as a VARIANT; NULL when it is not valid JSON."""
-    return F.try_parse_json(trimmed(payload))
+def parsed(text: Column) -> Column:
+    """The only JSON value of ``text`` as an array of one VARIANT, else NULL.
+
+    A parser stops after the first value.  Inside brackets, further values must
+    be separated; as a field, what follows a comma must be another field.  Text
+    that parses both ways is one value.  A repeated field name makes an
+    object unreadable, since it is unclear which value counts."""
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    as_field = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    return F.when(as_field.isNotNull(), listed)
 
 
 def line_problem(payload: Column | str) -> Column:
     """``empty``, ``not_object`` or ``not_json``; NULL for a trip object."""
     t = trimmed(payload)
-    v = F.try_parse_json(t)
     return (F.when(t.isNull() | (t == ""), F.lit(REASON_EMPTY))
-            .when(v.isNull(), F.lit(REASON_NOT_JSON))
+            .when(parsed(t).isNull(), F.lit(REASON_NOT_JSON))
             .when(~t.startswith("{"), F.lit(REASON_NOT_OBJECT)))
 
 
@@ -42,7 +48,7 @@ def object_fields(df: DataFrame, payload: str, fields: list[str] | tuple[str, ..
     (JSON numbers become their decimal text; JSON null and missing fields
     become NULL).  ``keep`` columns are carried along."""
     t = trimmed(payload)
-    with_v = df.select(*keep, F.try_parse_json(t).alias("_v"), t.alias("_t"))
+    with_v = df.select(*keep, parsed(t).alias("_v"), t.alias("_t"))
     objects = with_v.filter(F.col("_v").isNotNull() & F.col("_t").startswith("{"))
     return objects.select(*keep, *[
         F.try_variant_get("_v", _path(f), "string").alias(f) for f in fields])
@@ -51,5 +57,5 @@ def object_fields(df: DataFrame, payload: str, fields: list[str] | tuple[str, ..
 def _path(name: str) -> str:
     # Bracket notation keeps names with dots or spaces exact.
     if name.isidentifier():
-        return "$." + name
-    return "$['" + name.replace("'", "\\'") + "']"
+        return "$[0]." + name
+    return "$[0]['" + name.replace("'", "\\'") + "']"

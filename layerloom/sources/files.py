@@ -18,8 +18,10 @@ CORRUPT_COLUMN = "_corrupt_record"
 def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """CSV with a header line.  Without a schema, types are inferred (one
     extra pass over the file); pass a schema in production to skip it.
-    Empty fields become NULL; quoted text such as ``N/A`` stays text."""
+    Empty fields become NULL; quoted text such as ``N/A`` stays text.  Quoted
+    fields may hold line breaks and doubled quotes."""
     reader = (spark.read.option("header", True).option("mode", "PERMISSIVE")
+              .option("escape", '"').option("multiLine", True)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)

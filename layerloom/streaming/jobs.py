@@ -9,11 +9,12 @@ committed batch:
   batch land exactly once across restarts;
 * table updates go through ``foreachBatch`` into a layer table; each update
   is idempotent (a replayed batch rewrites the same rows) and the layer
-  table records the last applied batch so a replay is skipped outright.
+  table records each stream's last applied batch, so a replay is skipped.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -54,9 +55,15 @@ def _run(writer, checkpoint: str, until_done: bool) -> StreamingQuery:
     return q
 
 
-def _once_per_batch(table: LayerTable, batch_id: int) -> bool:
-    """False when this batch was already applied to the table."""
-    done = table.metadata(BATCH_KEY) if table.exists() else None
+def _batch_key(spark: SparkSession, checkpoint: str) -> str:
+    """The name under which a table records this stream's last batch.  Each
+    stream has an id in its checkpoint folder, and counts batches from 0."""
+    return f"{BATCH_KEY}:{json.loads(spark.read.text(f'{checkpoint}/metadata').first()[0])['id']}"
+
+
+def _once_per_batch(table: LayerTable, key: str, batch_id: int) -> bool:
+    """False when this stream's batch was already applied to the table."""
+    done = table.metadata(key) if table.exists() else None
     return done is None or batch_id > int(done)
 
 
@@ -80,8 +87,9 @@ def hourly_feed_counts(feed: DataFrame, table: LayerTable, checkpoint: str,
         F.count(F.lit(1)).alias("lines"), sum_cents("total_amount").alias("revenue"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if _once_per_batch(table, batch_id):
-            table.write(batch, mode="enforce", meta={BATCH_KEY: batch_id})
+        key = _batch_key(batch.sparkSession, checkpoint)
+        if _once_per_batch(table, key, batch_id):
+            table.write(batch, mode="enforce", meta={key: batch_id})
 
     return _run(agg.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, until_done)
 
@@ -149,31 +157,32 @@ def bronze_to_silver(bronze: DataFrame, table: LayerTable, checkpoint: str,
     survivors = first_per_key_by_aggregate(valid, specs.TRIP_KEY, specs.TRIP_SURVIVOR_ORDER)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if not _once_per_batch(table, batch_id):
+        key = _batch_key(batch.sparkSession, checkpoint)
+        if not _once_per_batch(table, key, batch_id):
             return
         rows = trips.silver_from_conformed_survivors(batch)
-        _upsert_by_key(table, rows, batch_id)
+        _upsert_by_key(table, rows, {key: batch_id})
 
     return _run(survivors.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, until_done)
 
 
-def _upsert_by_key(table: LayerTable, rows: DataFrame, batch_id: int) -> None:
+def _upsert_by_key(table: LayerTable, rows: DataFrame, meta: dict) -> None:
     from layerloom.config import ensure_checkpoint_dir
     from layerloom.operators.star import broadcast_if_small
 
     ensure_checkpoint_dir(rows.sparkSession)
     staged = rows.checkpoint()
     if not table.exists():
-        table.write(staged, mode="enforce", partition_by=DATE_PARTITION, meta={BATCH_KEY: batch_id})
+        table.write(staged, mode="enforce", partition_by=DATE_PARTITION, meta=meta)
         return
     if staged.isEmpty():
-        table.set_metadata({BATCH_KEY: batch_id})
+        table.set_metadata(meta)
         return
     keys = list(specs.TRIP_KEY)
     dates = broadcast_if_small(staged.select("trip_date").distinct())
     stored = table.read().join(dates, "trip_date", "left_semi")
     merged = stored.join(staged.select(*keys), keys, "left_anti").unionByName(staged)
-    table.replace_partitions(merged, meta={BATCH_KEY: batch_id})
+    table.replace_partitions(merged, meta=meta)
 
 
 # --------------------------------------------------- feed -> silver upsert
@@ -184,10 +193,9 @@ def upsert_feed_into_silver(feed: DataFrame, wh: Warehouse, checkpoint: str,
     offset order; a replayed batch is skipped."""
     def merge(batch: DataFrame, batch_id: int) -> None:
         table = wh.silver_trips(batch.sparkSession)
-        if not _once_per_batch(table, batch_id):
-            return
-        merge_feed_into_silver(batch.sparkSession, wh, silver_trip_feed(batch), clock)
-        table.set_metadata({BATCH_KEY: batch_id})
+        key = _batch_key(batch.sparkSession, checkpoint)
+        if _once_per_batch(table, key, batch_id):
+            merge_feed_into_silver(batch.sparkSession, wh, silver_trip_feed(batch), clock, meta={key: batch_id})
 
     return _run(feed.writeStream.foreachBatch(merge), checkpoint, until_done)
 

@@ -1,77 +1,3 @@
-import math
-import os
-import sys
-from datetime import date, datetime
-from decimal import Decimal
-from pathlib import Path
+from warehouse_data import spark  # the session that all tests share
 
-import pytest
-
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-TEST_DATA_DIR = os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(sf: str) -> str:
-    return os.path.join(TEST_DATA_DIR, sf)
-
-
-@pytest.fixture(scope="session")
-def spark(tmp_path_factory):
-    from pyspark.sql import SparkSession
-    root = tmp_path_factory.mktemp("spark")
-    s = (SparkSession.builder.master("local[8]")
-         .config("spark.sql.shuffle.partitions", "8")
-         .config("spark.ui.enabled", "false")
-         .config("spark.ui.showConsoleProgress", "false")
-         .config("spark.sql.session.timeZone", "UTC")
-         .config("spark.driver.memory", "8g")
-         .getOrCreate())
-    s.sparkContext.setLogLevel("ERROR")
-    if not s.sparkContext.getConf().get("spark.checkpoint.dir", None):
-        s.sparkContext.setCheckpointDir(str(root / "checkpoints"))
-    yield s
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return ("nan",)
-        return round(v, 6)
-    if isinstance(v, Decimal):
-        return Decimal(v).quantize(Decimal("0.01"))
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, (datetime, date)) or v is None or isinstance(v, (int, str, bool)):
-        return v
-    return v
-
-
-def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
-
-
-def rows_of(df):
-    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
-
-
-def duck(sql: str, sf: str):
-    import duckdb
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in ("trip_records", "zone_lookup", "zone_revisions", "trip_feed"):
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir(sf)}/{t}.parquet')")
-    cur = con.execute(sql)
-    names = [d[0] for d in cur.description]
-    return names, sorted((tuple(_norm(v) for v in r) for r in cur.fetchall()), key=_key)
-
-
-def assert_same_rows(actual, expected, rel=1e-6):
-    assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
-    for a, e in zip(actual, expected):
-        assert len(a) == len(e)
-        for x, y in zip(a, e):
-            if isinstance(x, float) and isinstance(y, float):
-                assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-6), (a, e)
-            else:
-                assert x == y, (a, e)
+__all__ = ["spark"]

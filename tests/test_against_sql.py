@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck, rows_of
+from warehouse_data import assert_same_rows, data_dir, duck, rows_of
 from layerloom import catalog
 from layerloom.plans import duckdb_sql as sql
 

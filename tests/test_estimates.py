@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from warehouse_data import data_dir
 from layerloom import catalog
 from layerloom.functions.numbers import is_finite
 

@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from warehouse_data import data_dir
 from layerloom.plans import feed as feedplan
 
 FEED_SCHEMA = "feed_offset bigint, received_at timestamp_ntz, payload string"
@@ -81,3 +81,13 @@ def test_feed_on_test_tables_keeps_every_line(spark):
     assert bronze.count() == raw.count()
     bad = feedplan.quarantine_feed_lines(raw).count()
     assert bronze.filter(F.col("_corrupt_record").isNotNull()).count() == bad
+
+
+def test_only_one_object_on_a_line(spark):
+    from layerloom.sources.feed import line_problem, object_fields
+    lines = {'{"a":1}': None, ' {"a":1}\n': None, '{"a":1} xyz': "not_json", '{"a":1}{"a":2}': "not_json",
+             '{"a":1},{"a":2}': "not_json", '{"a":1},"b":2': "not_json", '{"a":1,"a":2}': "not_json", "[1]": "not_object",
+             "": "empty", '{"a":1}]': "not_json", '{"a":1}}': "not_json"}
+    df = spark.createDataFrame([(line,) for line in lines], "payload string")
+    assert {r.payload: r.p for r in df.select("payload", line_problem("payload").alias("p")).collect()} == lines
+    assert [r.a for r in object_fields(df, "payload", ["a"]).collect()] == ["1", "1"]

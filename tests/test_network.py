@@ -4,7 +4,7 @@ from collections import deque
 
 import numpy as np
 
-from conftest import data_dir
+from warehouse_data import data_dir
 from layerloom import catalog
 from layerloom.operators.graph import bfs_hops, label_propagation, pagerank
 

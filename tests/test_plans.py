@@ -1,6 +1,6 @@
 """Physical plan shape of the core builds."""
 
-from conftest import data_dir
+from warehouse_data import data_dir
 from layerloom import catalog
 
 

@@ -56,8 +56,10 @@ def test_hourly_counts_replace_table_and_skip_replays(spark, tmp_path):
     run()
     rows = table.read().collect()
     assert [(r.lines, float(r.revenue)) for r in rows] == [(3, 13.0 + 13.0 + 4.0)]
-    done = int(table.metadata(jobs.BATCH_KEY))
-    assert not jobs._once_per_batch(table, done) and jobs._once_per_batch(table, done + 1)
+    key = jobs._batch_key(spark, f"{folder}/_ckpt")
+    done = int(table.metadata(key))
+    assert not jobs._once_per_batch(table, key, done) and jobs._once_per_batch(table, key, done + 1)
+    assert jobs._once_per_batch(table, f"{jobs.BATCH_KEY}:another stream", 0)
 
 
 def test_bronze_to_silver_later_row_replaces_survivor(spark, tmp_path):
@@ -79,3 +81,27 @@ def test_bronze_to_silver_later_row_replaces_survivor(spark, tmp_path):
     # Zone 1: fare 10 sorts before 11.  Zone 7: extra 0.25 sorts before NULL,
     # although NULL becomes 0.0 once defaulted.
     assert got == [(1, 10.0, 0.5), (7, 10.0, 0.25)]
+
+
+def test_two_streams_into_one_silver_table(spark, tmp_path):
+    from layerloom.plans.layers import Warehouse
+    from layerloom.plans import trips
+    from test_trip_rules import raw
+    folder, wh = str(tmp_path), Warehouse(f"{tmp_path}/wh")
+    from layerloom.operators.audit import RunClock, stamp_audit
+    stored = trips.silver_trips(stamp_audit(raw(spark, {}), "t", RunClock(T)))
+    wh.silver_trips(spark).write(stored, partition_by=["trip_date"])
+    for name, zone in (("one", 31), ("two", 32)):
+        _write(spark, f"{folder}/{name}", "a", [(0, T, _trip(10.0, pu=zone))])
+
+    def run(name):
+        jobs.upsert_feed_into_silver(jobs.read_stream(spark, f"{folder}/{name}/stream", jobs.FEED_SCHEMA), wh,
+                                     f"{folder}/{name}/_ckpt")
+
+    run("one")
+    run("two")
+    zones = sorted(r.pu_location_id for r in wh.silver_trips(spark).read().collect())
+    assert zones[-2:] == [31, 32] and len(zones) == stored.count() + 2
+    _write(spark, f"{folder}/one", "b", [(1, T, _trip(12.0, pu=33))])
+    run("one")
+    assert len(wh.silver_trips(spark).read().collect()) == stored.count() + 3

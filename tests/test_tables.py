@@ -61,3 +61,28 @@ def test_partition_replacement_touches_only_given_dates(spark, table):
 def test_empty_write_keeps_schema(spark, table):
     table.write(spark.createDataFrame([], "a int, b string"))
     assert table.read().count() == 0 and table.read().columns == ["a", "b"]
+
+
+def test_failed_partition_replacement_leaves_old_rows(spark, table):
+    dated = lambda rows: spark.createDataFrame(rows, "x int, d string").withColumn("d", F.col("d").cast("date"))
+    table.write(dated([(1, "2025-11-01"), (2, "2025-11-02")]), partition_by=["d"])
+    # Made-up failure for the test: the job stops after its files are written, before the log names them.
+    publish, table._publish = table._publish, lambda entry: 1 / 0
+    with pytest.raises(ZeroDivisionError):
+        table.replace_partitions(dated([(9, "2025-11-02")]))
+    table._publish = publish
+    assert sorted(r.x for r in table.read().collect()) == [1, 2]
+    table.replace_partitions(dated([]), emptied=["d=2025-11-01"])
+    assert [r.x for r in table.read().collect()] == [2]
+    table.replace_partitions(dated([]), emptied=["d=2025-11-02"])
+    assert table.read().count() == 0 and table.read().columns == ["x", "d"]
+
+
+def test_csv_with_quotes_and_line_breaks(spark, tmp_path):
+    import csv
+
+    from layerloom.sources.files import scan_csv
+    names = ['Say "Airport"', "two\nlines", "a, b", " spaced ", "plain"]
+    with open(tmp_path / "zones.csv", "w", newline="") as f:
+        csv.writer(f).writerows([("id", "name"), *enumerate(names)])
+    assert [r.name for r in scan_csv(spark, str(tmp_path / "zones.csv")).orderBy("id").collect()] == names

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from warehouse_data import data_dir
 from layerloom import catalog
 from layerloom.operators.audit import stamp_audit
 from layerloom.plans import layers, specs, trips
