@@ -220,9 +220,13 @@ def join_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     centres = (keys.groupBy("key").agg(F.max(F.struct("shared", (-F.col("doc_id")).alias("id"))).alias("top"),
                                        F.count("*").alias("members"))
                .where("members > 1").select("key", (-F.col("top.id")).alias("centre")))
-    tried = stored(keys.join(centres, "key").where("doc_id <> centre")
-                   .select(F.greatest("doc_id", "centre").alias("a"), F.least("doc_id", "centre").alias("b")).distinct(),
-                   "ngram-pairs")
+    size = lambda name: single.select(F.col("doc_id").alias(name), F.col("n_ngrams").alias(f"n_{name}"))
+    tried = stored(keys.join(centres, "key").where("doc_id <> centre").select(F.col("doc_id").alias("a"),
+                                                                              F.col("centre").alias("b")).distinct()
+                   .join(size("a"), "a").join(size("b"), "b")
+                   # Even if the smaller set lay wholly in the larger one, they could not be alike enough.
+                   .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+                   .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "ngram-pairs")
     links = stored(_similar(tried, texts, n, percent), "ngram-links")
     parts = connected_components(links)
 
