@@ -112,7 +112,8 @@ def bands(good: DataFrame, reach: float = 0.25, least: int = 50) -> DataFrame:
     outside.  Languages with fewer than ``least`` documents get no band.
     """
     low = lambda c: F.expr(f"(1 + {reach}) * q_{c}[0] - {reach} * q_{c}[1]").alias(f"low_{c}")
-    quantiles = lambda c: F.percentile_approx(c, [0.01, 0.5, 0.99], 10000).alias(f"q_{c}")
+    # Rounded, the values are few, so exact percentiles take little memory and never depend on the order of rows.
+    quantiles = lambda c: F.percentile(F.round(c, 3), [0.01, 0.5, 0.99]).alias(f"q_{c}")
     return (good.where("lang is not null and n_words >= 10").groupBy("lang")
             .agg(quantiles("chars_per_token"), quantiles("entropy_share"), F.count("*").alias("n"))
             .where(F.col("n") >= least)
