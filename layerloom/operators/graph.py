@@ -9,57 +9,53 @@ convergence is checked.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from layerloom.config import ensure_checkpoint_dir
-from layerloom.operators.star import broadcast_if_small
 
 
 def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
-             tol: float = 1e-12, max_iter: int = 1000, check_every: int = 2) -> DataFrame:
+             tol: float = 1e-12, max_steps: int = 1000, check_every: int = 2) -> DataFrame:
     """Weighted PageRank.
 
     ``edges(src, dst, weight)``; ``nodes(node)`` lists every node.  Each
     step a node passes ``damping`` of its rank to its out-neighbours in
     proportion to weight; nodes without out-edges spread theirs evenly;
     every node also gets ``(1 - damping) / N``.  Iterates until the L1
-    change of a step falls below ``tol``.  Returns ``(node, rank)``.
+    change of a step falls below ``tol`` of all rank, and raises
+    ``RuntimeError`` if ``max_steps`` do not get there.  Returns
+    ``(node, rank)``.
+
+    Rank that nodes without out-edges spread evenly only scales the result,
+    so the steps leave it out and the ranks are scaled to 1 at the end: no
+    step needs a total over all nodes.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(edges.sparkSession)
     nodes = nodes.select("node").distinct().checkpoint()
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(None).cast("double"))
+    edges = edges.filter(F.col("weight") > 0)
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     share = (edges.join(out_w, "src")
-             .select("src", "dst", (F.col("weight") / F.col("_out")).alias("_p"))).checkpoint()
-    zero = nodes.select(F.col("node").alias("dst"), F.lit(0.0).alias("_c"))
-    base = (1.0 - damping) / n
+             .select("src", "dst", (F.lit(damping) * F.col("weight") / F.col("_out")).alias("_p"))).checkpoint()
+    base = nodes.select("node", F.lit((1.0 - damping) / n).alias("rank"))
     ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"))
 
     def step(r: DataFrame) -> DataFrame:
-        sent = (r.join(share, r["node"] == share["src"], "left")
-                .select(F.col("dst"), (F.col("rank") * F.coalesce(F.col("_p"), F.lit(1.0))).alias("_c")))
-        # Rank of nodes with no out-edge arrives with a NULL target: spread it.
-        per = sent.unionByName(zero).groupBy("dst").agg(F.sum("_c").alias("_c"))
-        spread = F.sum(F.when(F.col("dst").isNull(), F.col("_c")).otherwise(0.0)).over(Window.partitionBy())
-        return (per.withColumn("_d", spread).filter(F.col("dst").isNotNull())
-                .select(F.col("dst").alias("node"),
-                        (F.lit(base) + F.lit(damping) * (F.col("_c") + F.col("_d") / F.lit(n))).alias("rank")))
-
-    for i in range(0, max_iter, check_every):
-        prev = ranks
+        sent = (r.join(share, r["node"] == share["src"])
+                .select(F.col("dst").alias("node"), (F.col("rank") * F.col("_p")).alias("rank")))
+        return sent.unionByName(base).groupBy("node").agg(F.sum("rank").alias("rank"))
+
+    for _ in range(0, max_steps, check_every):
         for _ in range(check_every):
-            prev_step = ranks
-            ranks = step(ranks)
-        ranks = ranks.join(prev_step.withColumnRenamed("rank", "_prev"), "node").checkpoint()
-        delta = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("_prev")))).first()[0]
-        ranks = ranks.drop("_prev")
-        del prev
-        if delta is not None and delta < tol:
-            break
-    return ranks
+            before, ranks = ranks, step(ranks)
+        ranks = ranks.join(before.withColumnRenamed("rank", "_before"), "node").checkpoint()
+        total, change = ranks.agg(F.sum("rank"), F.sum(F.abs(F.col("rank") - F.col("_before")))).first()
+        ranks = ranks.drop("_before")
+        if change < tol * total:
+            return ranks.withColumn("rank", F.col("rank") / F.lit(total))
+    raise RuntimeError(f"PageRank still changes by {change / total:.3g} after {max_steps} steps")
 
 
 def bfs_hops(edges: DataFrame, source, max_hops: int | None = None) -> DataFrame:
@@ -88,35 +84,38 @@ def _type_of(df: DataFrame, col: str) -> str:
     return df.schema[col].dataType.simpleString()
 
 
-def label_propagation(edges: DataFrame, nodes: DataFrame, max_iter: int = 30) -> DataFrame:
+def label_propagation(edges: DataFrame, nodes: DataFrame, max_steps: int = 500) -> DataFrame:
     """Communities by weighted label propagation on the undirected graph.
 
-    Every node starts with its own id as label; each step it takes the label
-    with the largest total edge weight among its neighbours (ties go to the
-    smallest label; a node with no neighbours keeps its own).  Stops when no
-    label changes.  Returns (node, community).
+    Every node starts with its own id as label.  A node wants the label with
+    the largest total edge weight among its neighbours (ties go to the
+    smallest label) if that weight exceeds the weight behind its own.  At
+    each step a changing half of the nodes, chosen by hash, take what they
+    want: neighbours that would swap labels for ever then move at different
+    steps, and such a move always adds weight inside communities.  Ends when
+    no node wants another label; raises ``RuntimeError`` if ``max_steps`` do
+    not get there.  Returns (node, community).
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(edges.sparkSession)
     und = (edges.select("src", "dst", "weight")
            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
            .filter(F.col("src") != F.col("dst"))
            .groupBy("src", "dst").agg(F.sum("weight").alias("weight"))).checkpoint()
     labels = nodes.select("node", F.col("node").alias("community")).distinct().checkpoint()
-    for _ in range(max_iter):
-        lab = broadcast_if_small(labels)
-        votes = (und.join(lab, und["dst"] == lab["node"])
-                 .groupBy(F.col("src").alias("node"), "community")
+    for step in range(max_steps):
+        votes = (und.join(labels, und["dst"] == labels["node"])
+                 .groupBy(F.col("src").alias("node"), F.col("community").alias("_label"))
                  .agg(F.sum("weight").alias("_w")))
-        w = Window.partitionBy("node").orderBy(F.desc("_w"), F.asc("community"))
-        best = (votes.withColumn("_r", F.row_number().over(w)).filter("_r = 1")
-                .select("node", F.col("community").alias("_new")))
-        nxt = (labels.join(best, "node", "left")
-               .select("node", F.coalesce("_new", "community").alias("community"),
-                       (F.col("_new").isNotNull() & (F.col("_new") != F.col("community"))).alias("_chg"))
-               ).checkpoint()
-        changed = nxt.filter("_chg").count()
-        labels = nxt.drop("_chg")
-        if changed == 0:
-            break
-    return labels
+        own = F.max(F.when(F.col("_label") == F.col("community"), F.col("_w")).otherwise(0.0))
+        choice = (labels.join(votes, "node", "left").groupBy("node", "community")
+                  .agg(F.min(F.struct((-F.col("_w")).alias("w"), F.col("_label").alias("label"))).alias("_best"),
+                       own.alias("_own")))
+        # The margin keeps rounding in the sums from looking like a gain.
+        wants = F.coalesce(-F.col("_best.w") > F.col("_own") * (1 + 1e-9), F.lit(False))
+        turn = F.xxhash64("node", F.lit(step)) % 2 == 0
+        moved = choice.select("node", F.when(wants & turn, F.col("_best.label")).otherwise(
+            F.col("community")).alias("community"), wants.alias("_wants")).checkpoint()
+        labels = moved.drop("_wants")
+        if moved.filter("_wants").isEmpty():
+            return labels
+    raise RuntimeError(f"communities still change after {max_steps} steps")

@@ -14,23 +14,30 @@ from pyspark.ml.feature import RFormula
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, functions as F
 
+from layerloom.config import ensure_checkpoint_dir
 from layerloom.functions.numbers import is_finite
 from layerloom.functions.times import truncate_to_hour
 from layerloom.plans import specs
 
-# Feature bounds: values outside are clipped so dirty rows still score.
-MAX_DISTANCE = 200.0
-MAX_DURATION = 600.0
+# Longest trip, in miles and minutes, whose fare follows miles and minutes.
+METERED_MILES = 200.0
+METERED_MINUTES = 600.0
 
 
 def fare_features(silver: DataFrame) -> DataFrame:
-    """Model inputs with dirty values made safe: NaN/NULL distances become
-    0, distances and durations are clipped, codes become category text."""
-    dist = F.when(is_finite("trip_distance"), F.col("trip_distance")).otherwise(F.lit(0.0))
-    dur = F.when(is_finite("trip_duration"), F.col("trip_duration")).otherwise(F.lit(0.0))
+    """Model inputs for every trip, however dirty: NaN and NULL distances
+    count as 0 and codes become category text.  Beyond the metered range a
+    distance or duration enters as its logarithm, in a feature of its own, so
+    a huge value neither sways the price of a mile nor loses its row."""
+    def split(column: str, limit: float):
+        value = F.greatest(F.when(is_finite(column), F.col(column)).otherwise(F.lit(0.0)), F.lit(0.0))
+        return (F.when(value <= limit, value).otherwise(F.lit(0.0)),
+                F.when(value > limit, F.log1p(value)).otherwise(F.lit(0.0)))
+
+    distance, far = split("trip_distance", METERED_MILES)
+    duration, slow = split("trip_duration", METERED_MINUTES)
     return silver.withColumns({
-        "f_distance": F.least(F.greatest(dist, F.lit(0.0)), F.lit(MAX_DISTANCE)),
-        "f_duration": F.least(F.greatest(dur, F.lit(0.0)), F.lit(MAX_DURATION)),
+        "f_distance": distance, "f_far": far, "f_duration": duration, "f_slow": slow,
         "f_rate": F.coalesce(F.col("rate_code_id").cast("string"), F.lit("none")),
         "f_pu": F.coalesce(F.col("pu_location_id").cast("string"), F.lit("none")),
         "f_do": F.coalesce(F.col("do_location_id").cast("string"), F.lit("none")),
@@ -40,17 +47,12 @@ def fare_features(silver: DataFrame) -> DataFrame:
 
 # Fare ~ per-rate-code base, per-mile and per-minute prices, plus zone and hour effects.
 FARE_FORMULA = ("fare_amount ~ f_rate + f_rate:f_distance + f_rate:f_duration"
-                " + f_distance + f_duration + f_pu + f_do + f_hour")
+                " + f_distance + f_duration + f_far + f_slow + f_pu + f_do + f_hour")
 
 
 def train_fare_model(train: DataFrame):
-    """Fit the fare model on trips with a finite, non-negative fare and
-    plausible distance and duration."""
-    rows = fare_features(train).filter(
-        is_finite("fare_amount") & (F.col("fare_amount") >= 0)
-        & is_finite("trip_distance") & (F.col("trip_distance") > 0)
-        & (F.col("trip_distance") <= MAX_DISTANCE)
-        & (F.col("trip_duration") > 0) & (F.col("trip_duration") <= MAX_DURATION))
+    """Fit the fare model on every trip with a finite fare."""
+    rows = fare_features(train).filter(is_finite("fare_amount"))
     formula = RFormula(formula=FARE_FORMULA, handleInvalid="keep")
     lr = LinearRegression(regParam=1e-3, elasticNetParam=0.0, solver="normal")
     return Pipeline(stages=[formula, lr]).fit(rows)
@@ -64,14 +66,15 @@ def fare_estimate(silver: DataFrame, train_until: str = "2025-11-20",
                   score_from: str = "2025-11-21", score_until: str = "2025-11-30") -> DataFrame:
     """Train on trips up to ``train_until`` and predict the fare of every
     trip dated ``score_from`` .. ``score_until``."""
-    model = train_fare_model(silver.filter(F.col("trip_date") <= _day(train_until)))
-    later = silver.filter((F.col("trip_date") >= _day(score_from)) & (F.col("trip_date") <= _day(score_until)))
-    scored = model.transform(fare_features(later).drop("fare_amount").withColumn(
-        "fare_amount", F.lit(0.0)))
-    pred = F.when(is_finite("prediction"), F.col("prediction")).otherwise(F.lit(0.0))
-    keyed = scored.select(*specs.TRIP_KEY, pred.alias("predicted_fare"))
-    return later.select(*specs.TRIP_KEY, "fare_amount").join(keyed, list(specs.TRIP_KEY)).select(
-        *specs.TRIP_KEY, "fare_amount", "predicted_fare")
+    # Training passes over the trips several times: store the columns it needs once.
+    ensure_checkpoint_dir(silver.sparkSession)
+    trips = (silver.filter(F.col("trip_date") <= _day(score_until))
+             .select(*specs.TRIP_KEY, "trip_date", "trip_distance", "trip_duration", "rate_code_id", "fare_amount")
+             .checkpoint())
+    model = train_fare_model(trips.filter(F.col("trip_date") <= _day(train_until)))
+    scored = model.transform(fare_features(trips.filter(F.col("trip_date") >= _day(score_from))))
+    predicted = F.when(is_finite("prediction"), F.col("prediction")).otherwise(F.lit(0.0))
+    return scored.select(*specs.TRIP_KEY, "fare_amount", predicted.alias("predicted_fare"))
 
 
 def demand_forecast(silver: DataFrame, month_start: str = "2025-11-01",
@@ -98,15 +101,14 @@ def demand_forecast(silver: DataFrame, month_start: str = "2025-11-01",
         counts[day.weekday()] += 1
         day += timedelta(days=1)
     occurrences = F.element_at(F.array(*[F.lit(c) for c in counts]), F.col("wd") + 1)
-    profile = profile.withColumn("mean_trips", F.col("trips") / occurrences)
+    # A zone has at most 168 weekday-hours: its whole profile fits in one map.
+    slot = F.col("wd") * 24 + F.col("hr")
+    zones = profile.groupBy("pu_location_id").agg(F.map_from_entries(F.collect_list(
+        F.struct(slot, F.col("trips") / occurrences))).alias("means"))
     first = F.lit(end.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
     last = F.lit((end + timedelta(days=horizon_days) - timedelta(hours=1)).strftime("%Y-%m-%d %H:%M:%S")
                  ).cast("timestamp_ntz")
-    zones = in_month.select("pu_location_id").distinct()
-    future = zones.select("pu_location_id", F.explode(
+    future = zones.select("pu_location_id", "means", F.explode(
         F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))).alias("hour"))
-    future = future.withColumns({"wd": F.weekday("hour"), "hr": F.hour("hour")})
-    return (future.join(profile.select("pu_location_id", "wd", "hr", "mean_trips"),
-                        ["pu_location_id", "wd", "hr"], "left")
-            .select("pu_location_id", "hour",
-                    F.coalesce("mean_trips", F.lit(0.0)).alias("forecast_trips")))
+    mean = F.try_element_at("means", F.weekday("hour") * 24 + F.hour("hour"))
+    return future.select("pu_location_id", "hour", F.coalesce(mean, F.lit(0.0)).alias("forecast_trips"))

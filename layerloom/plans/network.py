@@ -6,22 +6,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from layerloom.config import ensure_checkpoint_dir
 from layerloom.operators.graph import bfs_hops, label_propagation, pagerank
 
 
 def zone_edges(silver: DataFrame) -> DataFrame:
-    """(src, dst, weight): trips per pickup -> dropoff pair, self-loops kept."""
+    """(src, dst, weight): trips per pickup -> dropoff pair, self-loops kept.
+    Stored at once, so the trips are read a single time however often the
+    graph is used."""
+    ensure_checkpoint_dir(silver.sparkSession)
     return (silver.groupBy(F.col("pu_location_id").alias("src"), F.col("do_location_id").alias("dst"))
-            .agg(F.count(F.lit(1)).cast("double").alias("weight")))
+            .agg(F.count(F.lit(1)).cast("double").alias("weight"))).checkpoint()
 
 
-def zone_nodes(silver: DataFrame) -> DataFrame:
-    return (silver.select(F.explode(F.array("pu_location_id", "do_location_id")).alias("node"))
-            .distinct())
+def zone_nodes(edges: DataFrame) -> DataFrame:
+    """Every zone that an edge starts or ends at."""
+    return edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
 
 
 def zone_flow_rank(silver: DataFrame, damping: float = 0.85) -> DataFrame:
-    ranks = pagerank(zone_edges(silver), zone_nodes(silver), damping=damping)
+    edges = zone_edges(silver)
+    ranks = pagerank(edges, zone_nodes(edges), damping=damping)
     return ranks.select(F.col("node").alias("location_id"), "rank")
 
 
@@ -34,8 +39,9 @@ def zone_flow_communities(silver: DataFrame) -> DataFrame:
     """Zones grouped by label propagation over trip flow; ``community``
     names each group by one of its zone ids.  ``trips_out`` is each
     zone's pickups, for sizing communities."""
-    labels = label_propagation(zone_edges(silver), zone_nodes(silver))
-    out = silver.groupBy(F.col("pu_location_id").alias("node")).agg(F.count(F.lit(1)).alias("trips_out"))
+    edges = zone_edges(silver)
+    labels = label_propagation(edges, zone_nodes(edges))
+    out = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").cast("long").alias("trips_out"))
     return (labels.join(out, "node", "left")
             .select(F.col("node").alias("location_id"), F.col("community").cast("int"),
                     F.coalesce("trips_out", F.lit(0)).alias("trips_out")))

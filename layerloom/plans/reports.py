@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from layerloom.config import ensure_checkpoint_dir
 from layerloom.functions.money import sum_cents
 from layerloom.functions.numbers import finite, is_finite
 from layerloom.functions.times import truncate_to_hour
@@ -175,11 +176,12 @@ def duration_outliers_by_zone_pair(silver: DataFrame, min_trips: int = 30,
                                    sigmas: float = 3.0) -> DataFrame:
     """Trips more than ``sigmas`` population standard deviations from their
     zone pair's mean duration, among pairs with at least ``min_trips``."""
+    ensure_checkpoint_dir(silver.sparkSession)
     stats = (silver.groupBy("pu_location_id", "do_location_id")
              .agg(F.count(F.lit(1)).alias("_n"), F.avg("trip_duration").alias("pair_mean"),
                   F.stddev_pop("trip_duration").alias("pair_stddev"))
              .filter((F.col("_n") >= min_trips) & (F.col("pair_stddev") > 0))
-             .drop("_n"))
+             .drop("_n")).checkpoint()
     joined = silver.join(broadcast_if_small(stats), ["pu_location_id", "do_location_id"])
     dev = F.col("trip_duration") - F.col("pair_mean")
     return (joined.filter(F.abs(dev) > F.lit(sigmas) * F.col("pair_stddev"))
@@ -238,7 +240,7 @@ def duplicate_trip_keys(conformed: DataFrame) -> DataFrame:
     equal to NULL, NaN to NaN, as in grouping).  Two partial aggregations:
     exact repeats collapse map-side before either shuffle."""
     cols = list(specs.CONFORMED_TRIP_COLUMNS)
-    complete = conformed.filter(F.greatest(*[F.col(k).isNull() for k in TRIP_KEY]) == F.lit(False))
+    complete = conformed.filter(" AND ".join(f"{k} IS NOT NULL" for k in TRIP_KEY))
     versions = complete.groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows"))
     return (versions.groupBy(*TRIP_KEY)
             .agg(F.sum("_rows").alias("rows"), F.count(F.lit(1)).alias("versions"))
@@ -294,7 +296,7 @@ def zone_lookup_conflicts(raw_zones: DataFrame) -> DataFrame:
 def approx_distinct_trips_by_day(conformed: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Rows and a HyperLogLog++ estimate of distinct natural keys per pickup
     date (relative standard deviation ``rsd``; fixed memory per date)."""
-    complete = conformed.filter(F.greatest(*[F.col(k).isNull() for k in TRIP_KEY]) == F.lit(False))
+    complete = conformed.filter(" AND ".join(f"{k} IS NOT NULL" for k in TRIP_KEY))
     return (complete.groupBy(F.to_date("tpep_pickup_datetime").alias("pickup_date"))
             .agg(F.count(F.lit(1)).alias("exact_rows"),
                  F.approx_count_distinct(F.xxhash64(*TRIP_KEY), rsd).cast("double")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from warehouse_data import data_dir
 from layerloom import catalog
 from layerloom.functions.numbers import is_finite
+from layerloom.plans.models import demand_forecast, fare_features, train_fare_model
 
 SF = "sf0.01"
 
@@ -61,3 +62,38 @@ def test_demand_forecast_covers_next_week(spark):
     hours = df.select("hour").distinct().count()
     assert hours == 7 * 24
     assert df.filter(F.col("forecast_trips") < 0).count() == 0
+
+
+def test_fare_model_trains_on_and_scores_trips_of_any_length(spark):
+    silver = catalog.lazy_silver_trips(spark, data_dir(SF))
+    odd = silver.limit(60).withColumns({
+        "trip_distance": F.lit(3.0e5), "trip_duration": F.lit(1.0e6), "fare_amount": F.lit(900.0)})
+    model = train_fare_model(silver.unionByName(odd))
+    longer = odd.withColumn("trip_distance", F.lit(9.0e5))
+    far = model.transform(fare_features(odd)).agg(F.avg("prediction")).first()[0]
+    farther = model.transform(fare_features(longer)).agg(F.avg("prediction")).first()[0]
+    assert abs(far - 900.0) < 90.0 and farther != far
+    usual = model.transform(fare_features(silver.filter(is_finite("fare_amount"))))
+    error, fare = usual.select(F.median(F.abs(F.col("prediction") - F.col("fare_amount"))),
+                               F.median("fare_amount")).first()
+    assert error <= 0.15 * fare
+
+
+def test_demand_forecast_follows_held_out_days(spark):
+    silver = catalog.lazy_silver_trips(spark, data_dir(SF)).select("pu_location_id", "tpep_pickup_datetime")
+    forecast = demand_forecast(silver, "2025-11-01", "2025-11-22").groupBy("hour").agg(
+        F.sum("forecast_trips").alias("expected"))
+    actual = silver.groupBy(F.date_trunc("hour", "tpep_pickup_datetime").cast("timestamp_ntz").alias("hour")).count()
+    rows = forecast.join(actual, "hour", "left").select("expected", F.coalesce("count", F.lit(0))).collect()
+    mean = sum(r[0] for r in rows) / len(rows)
+    assert len(rows) == 7 * 24
+    assert sum(abs(r[0] - r[1]) for r in rows) < 0.8 * sum(abs(mean - r[1]) for r in rows)
+
+
+def test_demand_forecast_is_the_mean_of_the_same_weekday_hours(spark):
+    # Made-up pickups: November 2025 has five Saturdays and four Mondays.
+    times = ["2025-11-01 08:10:00", "2025-11-08 08:20:00", "2025-11-03 09:00:00", "2025-12-01 09:00:00"]
+    trips = spark.createDataFrame([(7, t) for t in times], "pu_location_id int, t string").select(
+        "pu_location_id", F.col("t").cast("timestamp_ntz").alias("tpep_pickup_datetime"))
+    got = {str(r.hour): r.forecast_trips for r in demand_forecast(trips).where("forecast_trips > 0").collect()}
+    assert got == {"2025-12-06 08:00:00": 2 / 5, "2025-12-01 09:00:00": 1 / 4}

@@ -1,8 +1,9 @@
 """Graph runs against brute-force versions on small graphs and the test tables."""
 
-from collections import deque
+from collections import Counter, deque
 
 import numpy as np
+import pytest
 
 from warehouse_data import data_dir
 from layerloom import catalog
@@ -87,3 +88,31 @@ def test_label_propagation_separates_components(spark):
     assert got[1] == got[2] == got[3]
     assert got[10] == got[11] == got[12]
     assert got[1] != got[10]
+
+
+def test_label_propagation_settles_where_neighbours_would_swap_labels(spark):
+    edges = [(1, 2, 1.0), (5, 6, 1.0), (6, 7, 1.0), (7, 8, 1.0), (8, 5, 1.0)]
+    e = spark.createDataFrame(edges, "src int, dst int, weight double")
+    nd = spark.createDataFrame([(n,) for n in (1, 2, 5, 6, 7, 8, 9)], "node int")
+    got = {r.node: r.community for r in label_propagation(e, nd).collect()}
+    assert set(got) == {1, 2, 5, 6, 7, 8, 9} and got[1] == got[2] and got[9] == 9
+    for node in got:
+        votes = Counter()
+        for a, b, w in edges:
+            if node in (a, b):
+                votes[got[b if node == a else a]] += w
+        assert not votes or votes[got[node]] == max(votes.values())
+
+
+def test_unsettled_graph_steps_raise(spark):
+    e = spark.createDataFrame([(1, 2, 1.0), (2, 1, 1.0), (2, 3, 1.0)], "src int, dst int, weight double")
+    nd = spark.createDataFrame([(1,), (2,), (3,)], "node int")
+    with pytest.raises(RuntimeError):
+        pagerank(e, nd, max_steps=2)
+    with pytest.raises(RuntimeError):
+        label_propagation(e, nd, max_steps=1)
+
+
+def test_graph_runs_read_the_trips_once(spark):
+    plan = catalog.zone_flow_communities(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" not in plan

@@ -11,9 +11,9 @@ from layerloom.streaming import jobs
 T = datetime(2025, 11, 3, 9, 0)
 
 
-def _trip(fare, pu=10):
-    return json.dumps({"VendorID": 2, "tpep_pickup_datetime": "2025-11-03 08:12:01",
-                       "tpep_dropoff_datetime": "2025-11-03 08:30:00", "trip_distance": 2.0,
+def _trip(fare, pu=10, pickup="08:12:01"):
+    return json.dumps({"VendorID": 2, "tpep_pickup_datetime": f"2025-11-03 {pickup}",
+                       "tpep_dropoff_datetime": "2025-11-03 12:30:00", "trip_distance": 2.0,
                        "PULocationID": pu, "DOLocationID": 20, "fare_amount": fare, "total_amount": fare + 3})
 
 
@@ -105,3 +105,21 @@ def test_two_streams_into_one_silver_table(spark, tmp_path):
     _write(spark, f"{folder}/one", "b", [(1, T, _trip(12.0, pu=33))])
     run("one")
     assert len(wh.silver_trips(spark).read().collect()) == stored.count() + 3
+
+
+def test_windows_close_an_hour_behind_the_latest_pickup(spark, tmp_path):
+    folder = str(tmp_path)
+
+    def run():
+        jobs.windowed_feed_counts(jobs.read_stream(spark, f"{folder}/stream", jobs.FEED_SCHEMA),
+                                  f"{folder}/out", f"{folder}/_ckpt")
+
+    # Made-up feed lines: the one at 10:00 closes the windows that end by 9:00.
+    _write(spark, folder, "a", [(i, T, _trip(9.0, pickup=t)) for i, t in enumerate(("08:05:00", "08:14:59", "08:15:00"))])
+    _write(spark, folder, "b", [(3, T, _trip(9.0, pickup="10:00:00"))])
+    run()
+    _write(spark, folder, "c", [(4, T, _trip(9.0, pickup="08:10:00")), (5, T, _trip(9.0, pickup="10:01:00"))])
+    run()
+    got = sorted((str(r.window_start)[11:], str(r.window_end)[11:], r.trips)
+                 for r in spark.read.parquet(f"{folder}/out").collect())
+    assert got == [("08:00:00", "08:15:00", 2), ("08:15:00", "08:30:00", 1)]

@@ -4,6 +4,7 @@ safety when a write fails."""
 import pytest
 from pyspark.sql import functions as F
 
+from layerloom.sources.files import scan_json
 from layerloom.sinks.tables import LayerTable, SchemaMismatch
 
 
@@ -86,3 +87,11 @@ def test_csv_with_quotes_and_line_breaks(spark, tmp_path):
     with open(tmp_path / "zones.csv", "w", newline="") as f:
         csv.writer(f).writerows([("id", "name"), *enumerate(names)])
     assert [r.name for r in scan_csv(spark, str(tmp_path / "zones.csv")).orderBy("id").collect()] == names
+
+
+def test_json_lines_keep_the_text_of_lines_that_do_not_parse(spark, tmp_path):
+    # Made-up lines for the test.
+    (tmp_path / "feed.jsonl").write_text('{"a": 1, "b": "x"}\n{"a": 2\n{"b": "y"}\nplain text\n')
+    rows = scan_json(spark, str(tmp_path / "feed.jsonl")).collect()
+    assert sorted((r.a or 0, r.b or "", r._corrupt_record or "") for r in rows) == [
+        (0, "", "plain text"), (0, "", '{"a": 2'), (0, "y", ""), (1, "x", "")]
