@@ -91,6 +91,18 @@ def block_keys(values: np.ndarray, owner: np.ndarray, sizes: np.ndarray, percent
     return np.concatenate(keys), np.concatenate(owners)
 
 
+def parity_maps(values: np.ndarray, owner: np.ndarray, sets: int) -> pa.ListArray:
+    """For each set 1024 bits, each telling whether an odd number of its n-grams fall on it.
+
+    An n-gram that only one of two sets has flips one bit, so the maps of two
+    sets differ in no more bits than the sets in n-grams.
+    """
+    maps = np.zeros(sets * 16, np.uint64)
+    bit = values >> np.uint64(54)
+    np.bitwise_xor.at(maps, owner * 16 + (bit >> np.uint64(6)).astype(np.int64), np.uint64(1) << (bit & np.uint64(63)))
+    return pa.ListArray.from_arrays(pa.array(np.arange(sets + 1) * 16, pa.int32()), pa.array(maps.view(np.int64)))
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose n-gram sets reach the similarity, by exact overlap counts."""
 
@@ -108,8 +120,9 @@ def _similar(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFr
                     pa.array(100 * overlap >= percent * (na + nb - overlap))).to_batches()
 
     side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(
-        multiply, "a long, b long")
+    # Each text is fetched for its own pairs, so a document in many pairs is dealt over many tasks.
+    both = pairs.join(side("a"), "a").join(pairs.join(side("b"), "b"), ["a", "b"])
+    return both.select("a", "b", "text_a", "text_b").mapInArrow(multiply, "a long, b long")
 
 
 def _trees(linked: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -191,6 +204,7 @@ def join_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         values, owner, sizes = ngram_sets(docs["text"], n)
         sums = np.zeros(len(sizes), np.uint64)
         np.add.at(sums, owner, arrays.mix(values))
+        parity = parity_maps(values, owner, len(sizes))
         keys, owner = block_keys(values, owner, sizes, percent)
         found, where, count = np.unique(keys, return_inverse=True, return_counts=True)
         shared = ((count > 1) | shards.unpack(met, layout, shards.halves(found)[0]))[where]
@@ -200,12 +214,14 @@ def join_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         return pa.table({
             "doc_id": docs["doc_id"], "n_ngrams": pa.array(sizes, pa.int64()), "content": sums.view(np.int64),
             "keys": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[order].view(np.int64))),
+            "parity": parity,
             "text": pa.array([t if b > a else None for t, a, b in zip(docs["text"].to_pylist(), ends, ends[1:])],
                              pa.binary())})
 
     met = shards.shared_keys(shards.each_shard(dealt, ask, shards.REQUEST), np.uint32)
     sets = stored(shards.each_answered_shard(
-        dealt, [met], rows, "doc_id long, n_ngrams long, content long, keys array<long>, text binary"), "ngram-sets")
+        dealt, [met], rows, "doc_id long, n_ngrams long, content long, keys array<long>, parity array<long>, text binary"),
+        "ngram-sets")
 
     # Equal sets link without a look at their texts; the smallest id stands for them.
     copies = sets.where("n_ngrams > 0").groupBy("content", "n_ngrams").agg(F.min("doc_id").alias("first"))
@@ -214,18 +230,22 @@ def join_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     single = sets.join(copies.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     keys = stored(single.select("doc_id", F.size("keys").alias("shared"), F.explode("keys").alias("key")),
                   "ngram-blocks")
-    texts = single.where("text is not null").select("doc_id", "text")
+    texts = sets.where("text is not null").select("doc_id", "text")
 
     # The member that shares most blocks has the fewest edits of its own, so most others are similar to it.
     centres = (keys.groupBy("key").agg(F.max(F.struct("shared", (-F.col("doc_id")).alias("id"))).alias("top"),
                                        F.count("*").alias("members"))
                .where("members > 1").select("key", (-F.col("top.id")).alias("centre")))
-    size = lambda name: single.select(F.col("doc_id").alias(name), F.col("n_ngrams").alias(f"n_{name}"))
+    size = lambda name: single.select(F.col("doc_id").alias(name), F.col("n_ngrams").alias(f"n_{name}"),
+                                       F.col("parity").alias(f"parity_{name}"))
+    differ = F.expr("aggregate(zip_with(parity_a, parity_b, (x, y) -> bit_count(x ^ y)), 0, (sum, bits) -> sum + bits)")
     tried = stored(keys.join(centres, "key").where("doc_id <> centre").select(F.col("doc_id").alias("a"),
                                                                               F.col("centre").alias("b")).distinct()
                    .join(size("a"), "a").join(size("b"), "b")
                    # Even if the smaller set lay wholly in the larger one, they could not be alike enough.
                    .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+                   # Nor could they if their sets differ in more n-grams than the similarity leaves room for.
+                   .where((100 + percent) * differ <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
                    .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "ngram-pairs")
     links = stored(_similar(tried, texts, n, percent), "ngram-links")
     parts = connected_components(links)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from layerloom.llm.components import connected_components
-from layerloom.llm.ngram_join import _multiply_groups, block_keys, join_similar
+from layerloom.llm.ngram_join import _multiply_groups, block_keys, join_similar, parity_maps
 
 
 def ngrams(text, n):
@@ -84,3 +84,16 @@ def test_components_of_a_path_and_a_ring(spark):
 
 def test_no_documents(make_docs):
     assert join_similar(make_docs(["a"]).where("false")).count() == 0
+
+
+def test_parity_maps_never_differ_more_than_the_sets():
+    rng = np.random.default_rng(5)
+    pool = rng.integers(0, 2**64, 3000, dtype=np.uint64)
+    sets = [set(rng.choice(pool, size).tolist()) for size in (0, 1, 40, 900, 2500)]
+    values = np.array([v for s in sets for v in sorted(s)], np.uint64)
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    maps = parity_maps(values, owner, len(sets)).to_pylist()
+    for a, x in zip(sets, maps):
+        for b, y in zip(sets, maps):
+            flips = sum(((i ^ j) & (2**64 - 1)).bit_count() for i, j in zip(x, y))
+            assert flips <= len(a ^ b) and (flips - len(a ^ b)) % 2 == 0
