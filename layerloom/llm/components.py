@@ -8,11 +8,24 @@ from pyspark.sql import functions as F
 from layerloom.config import new_run_folder
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(frame: DataFrame, name: str) -> DataFrame:
-    """The rows written to the shared folder and read back, which cuts the plan behind them."""
-    path = new_run_folder(frame.sparkSession, name)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    """The rows written to the shared folder and read back, which cuts the plan behind them.
+
+    Spark removes the shuffle files of the write as soon as it ends, so a job
+    of many steps needs the disk of its largest step, not of all together.
+    """
+    spark = frame.sparkSession
+    path = new_run_folder(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
