@@ -141,13 +141,39 @@ def _trees(linked: np.ndarray) -> Iterator[tuple[int, int]]:
                 yield other, node
 
 
-def _multiply_groups(members: DataFrame, texts: DataFrame, n: int, percent: int, tile: int = 256) -> DataFrame:
-    """Links that join what is similar among the members of each ``centre``.
+def _tiles(members: DataFrame, tile: int = 256) -> DataFrame:
+    """The members of each ``centre`` dealt into tiles; ``i`` and ``j`` name the two tiles that meet in one task."""
+    tiles = members.groupBy("centre").agg(F.ceil(F.count("*") / tile).alias("tiles"))
+    met = (members.join(tiles, "centre").withColumn("own", F.pmod(F.xxhash64("doc_id"), "tiles"))
+           .withColumn("other", F.explode(F.expr("sequence(0L, tiles - 1)"))).where("tiles = 1 or own <> other"))
+    return met.select("centre", "doc_id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+
+
+def _undecided(tiles: DataFrame, percent: int) -> DataFrame:
+    """Of the documents that meet, those that may be similar to one of another ``component``.
+
+    Set sizes and parity maps tell, so no text is moved for the others.
+    """
 
-    Large groups are dealt into tiles, and every two tiles meet in one task.
-    There a dense product of documents by n-grams counts all overlaps, some
-    columns at a time.  Only the links of spanning trees come out, so the
-    result never grows with the square of a group.
+    def choose(group: pa.Table) -> pa.Table:
+        sizes, component = group["n_ngrams"].to_numpy(), group["component"].to_numpy()
+        maps = group["parity"].combine_chunks().flatten().to_numpy().view(np.uint8).reshape(len(sizes), -1)
+        signs = np.unpackbits(maps, axis=1).astype(np.float32) * 2 - 1
+        differ = (signs.shape[1] - signs @ signs.T) / 2
+        near = (100 + percent) * differ <= (100 - percent) * (sizes[:, None] + sizes)
+        near &= 100 * np.minimum(sizes[:, None], sizes) >= percent * np.maximum(sizes[:, None], sizes)
+        near &= component[:, None] != component
+        return group.select(["centre", "doc_id", "i", "j"]).filter(pa.array(near.any(axis=1)))
+
+    return tiles.groupBy("centre", "i", "j").applyInArrow(choose, "centre long, doc_id long, i long, j long")
+
+
+def _multiply_groups(tiles: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """Links that join what is similar among the documents that meet in each two tiles.
+
+    A dense product of documents by n-grams counts all overlaps, some columns
+    at a time.  Only the links of spanning trees come out, so the result never
+    grows with the square of a group.
     """
 
     def multiply(group: pa.Table) -> pa.Table:
@@ -172,11 +198,7 @@ def _multiply_groups(members: DataFrame, texts: DataFrame, n: int, percent: int,
         pairs = np.array(list(_trees(linked)), np.int64).reshape(-1, 2)
         return pa.table({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
 
-    tiles = members.groupBy("centre").agg(F.ceil(F.count("*") / tile).alias("tiles"))
-    met = (members.join(tiles, "centre").withColumn("own", F.pmod(F.xxhash64("doc_id"), "tiles"))
-           .withColumn("other", F.explode(F.expr("sequence(0L, tiles - 1)"))).where("tiles = 1 or own <> other"))
-    return (met.select("centre", "doc_id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-            .join(texts, "doc_id").groupBy("centre", "i", "j").applyInArrow(multiply, "a long, b long"))
+    return tiles.join(texts, "doc_id").groupBy("centre", "i", "j").applyInArrow(multiply, "a long, b long")
 
 
 def join_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -256,7 +278,10 @@ def join_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     apart = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     members = (keys.join(apart.select("key"), "key", "left_semi").join(centres, "key")
                .select("centre", "doc_id").distinct())
-    more = stored(_multiply_groups(members, texts, n, percent), "ngram-links")
+    known = (single.join(parts, single["doc_id"] == parts["id"], "left")
+             .select("doc_id", "n_ngrams", "parity", F.coalesce("component", "doc_id").alias("component")))
+    undecided = stored(_undecided(_tiles(members).join(known, "doc_id"), percent), "ngram-groups")
+    more = stored(_multiply_groups(undecided, texts, n, percent), "ngram-links")
     if not more.isEmpty():
         parts = connected_components(links.union(more))
     return (first.join(parts, first["first"] == parts["id"], "left")

@@ -3,11 +3,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from layerloom.llm.components import connected_components
-from layerloom.llm.ngram_join import _multiply_groups, block_keys, join_similar, parity_maps
+from layerloom.llm.ngram_join import _multiply_groups, _tiles, _undecided, block_keys, join_similar, ngram_sets, parity_maps
 
 
 def ngrams(text, n):
@@ -71,9 +72,15 @@ def test_large_groups_meet_in_tiles(make_docs, spark):
             words[rng.randrange(60)] = f"x{rng.randrange(10 ** 6)}"
         texts.append(" ".join(words))
     docs = make_docs(texts).select("doc_id", F.col("text").cast("binary").alias("text"))
-    links = _multiply_groups(docs.select(F.lit(1).alias("centre"), "doc_id"), docs, 3, 80, tile=9)
-    found = {r.id: r.component for r in connected_components(links).collect()}
-    assert {i: found.get(i, i) for i in range(1, 71)} == {i: c for i, (_, c) in expected(texts, 3, 80).items()}
+    tiles = _tiles(docs.select(F.lit(1).cast("long").alias("centre"), "doc_id"), tile=9)
+    values, owner, sizes = ngram_sets(pa.chunked_array([pa.array([t.encode() for t in texts])]), 3)
+    maps = parity_maps(values, owner, len(sizes)).to_pylist()
+    known = spark.createDataFrame([(i, int(s), m, i) for i, (s, m) in enumerate(zip(sizes, maps), 1)],
+                                  "doc_id long, n_ngrams long, parity array<long>, component long")
+    for met in (tiles, _undecided(tiles.join(known, "doc_id"), 80)):
+        links = _multiply_groups(met, docs, 3, 80)
+        found = {r.id: r.component for r in connected_components(links).collect()}
+        assert {i: found.get(i, i) for i in range(1, 71)} == {i: c for i, (_, c) in expected(texts, 3, 80).items()}
 
 
 def test_components_of_a_path_and_a_ring(spark):
