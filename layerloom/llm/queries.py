@@ -18,7 +18,7 @@ from layerloom.llm.license_scan import scan_licenses
 from layerloom.llm.ngram_join import join_similar
 from layerloom.llm.packing import pack_sequences
 from layerloom.llm.piece_codec import decode_pieces, encode_pieces
-from layerloom.llm.quality import bands, judge, measure
+from layerloom.llm.quality import bands, examples, judge, measure
 from layerloom.llm.suffix_repeats import remove_repeated_strings
 from layerloom.llm.token_counts import count_tokens
 from layerloom.llm.url_rules import UNWANTED, judge_urls, site_rule
@@ -80,10 +80,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def judged_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Quality verdicts by bands that the documents labelled good set for their languages."""
+    """Quality verdicts by bands that the documents labelled good set for their languages and scripts."""
     measures = stored(measure(docs, _tokenizer("piece_bpe_32k.model")), "quality-measures")
-    good = measures.join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
-    return judge(measures, bands(good)).select(
+    return judge(measures, bands(*examples(measures, labels))).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "chars_per_token", "byte_share", "entropy_share")
 

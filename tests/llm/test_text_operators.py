@@ -9,11 +9,12 @@ from itertools import pairwise
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from layerloom.llm.license_scan import TEMPLATES, scan_licenses
 from layerloom.llm.piece_codec import PieceCodec, decode_pieces, encode_pieces
-from layerloom.llm.quality import bands, judge, measure
+from layerloom.llm.quality import bands, examples, judge, measure
 from layerloom.llm.token_counts import count_tokens
 
 VOCABULARIES = os.environ["TOKENIZER_DIR"]
@@ -116,7 +117,6 @@ def test_quality_measures_and_verdicts(make_docs, spark):
         "".join(rng.choices("#$%^qxzj", k=9)) for _ in range(40))]
     texts = [*good, *odd, *garbled]
     docs = make_docs(texts)
-    from pyspark.sql import functions as F
     measures = measure(docs.withColumn("lang", F.when(F.col("doc_id") % 50 != 7, "en")), PIECES)
     rows = {r.doc_id: r for r in judge(measures, bands(measures.where(f"doc_id <= {len(good)}"))).collect()}
     assert len(rows) == len(texts)
@@ -153,3 +153,16 @@ def test_license_places(make_docs):
 def test_no_documents(make_docs):
     empty = make_docs(["a"]).where("false")
     assert count_tokens(empty, BYTE_BPE).count() == scan_licenses(empty).count() == encode_pieces(empty, PIECES).count() == 0
+
+
+def test_few_good_documents_still_set_a_band(make_docs):
+    rng = random.Random(5)
+    prose = "the of and people water house light morning river garden letter summer winter music paper".split()
+    text = lambda: " ".join(rng.choices(prose, k=60))
+    garbled = " ".join("".join(rng.choices("#$%^qxzj", k=9)) for _ in range(60))  # made up for the test
+    texts = [*(text() for _ in range(130)), garbled, garbled[::-1], garbled[5:], text(), text()]
+    lang = F.expr("case when doc_id <= 120 then 'en' when doc_id <= 131 then 'rare' when doc_id in (132, 134) then 'new' end")
+    measures = measure(make_docs(texts).withColumn("lang", lang), PIECES)
+    kept = {r.doc_id: r.kept for r in judge(measures, bands(measures.where("doc_id <= 130"))).collect()}
+    assert [kept[i] for i in range(131, 136)] == [False, False, False, True, True]
+    assert sum(kept[i] for i in range(121, 131)) >= 9
