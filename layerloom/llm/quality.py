@@ -168,14 +168,14 @@ def bands(good: DataFrame, others: DataFrame | None = None, reach: float = 0.25,
     def percentiles(of: DataFrame, *by: str) -> DataFrame:
         # Rounded, the values are few, so exact percentiles take little memory and never depend on the order of rows.
         return of.where("n_words >= 10").groupBy(*by).agg(
-            F.count("*").alias("n"),
+            F.count("*").alias("n"), F.percentile(F.round("byte_share", 3), 0.99).alias("usual_byte_share"),
             *(F.percentile(F.round(c, 3), [0.01, 0.5, 0.99]).alias(c) for c in measured))
 
     def limits(groups: DataFrame, name: str) -> DataFrame:
         end = lambda c, i: f"(n * {c}[{i}] + {even} * {c}[1] * spread_{c}_{i}) / (n + {even})"
         low = lambda c: F.expr(f"(1 + {reach}) * {end(c, 0)} - {reach} * {c}[1]").alias(f"low_{c}")
         return groups.crossJoin(F.broadcast(spread)).withColumn(name, F.struct(
-            *map(low, measured), F.expr(f"2 * {end('chars_per_token', 2)}").alias("high_chars_per_token")))
+            *map(low, measured), F.expr(f"2 * {end('chars_per_token', 2)}").alias("high_chars_per_token"), "usual_byte_share"))
 
     seen = (good if others is None else good.unionByName(others)).where("script <> ''")
     languages = percentiles(seen, "script", "lang")
@@ -193,11 +193,12 @@ def judge(measures: DataFrame, accepted: DataFrame, byte_share: float = 0.2) ->
 
     ``base_failed``: fewer than ten words, or over a fifth of the words in
     repeated windows.  ``kept``: not failed, and within the limits of the
-    language, or of the script if the language is missing or new.  At most
-    ``byte_share`` of the tokens may stand for single bytes.
+    language, or of the script if the language is missing or new.  The share
+    of tokens for single bytes may exceed what good documents have by
+    ``byte_share``, since the vocabulary spells whole scripts in bytes.
     """
     inside = F.expr(f"""chars_per_token between band.low_chars_per_token and band.high_chars_per_token
-                        and entropy_share >= band.low_entropy_share and byte_share <= {byte_share}""")
+                        and entropy_share >= band.low_entropy_share and byte_share <= band.usual_byte_share + {byte_share}""")
     return (measures.join(F.broadcast(accepted), "script", "left")
             .withColumn("band", F.coalesce(F.try_element_at("by_lang", "lang"), "limits"))
             .withColumn("base_failed", F.expr(_BASE_FAILED))

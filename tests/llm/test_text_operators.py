@@ -166,3 +166,16 @@ def test_few_good_documents_still_set_a_band(make_docs):
     kept = {r.doc_id: r.kept for r in judge(measures, bands(measures.where("doc_id <= 130"))).collect()}
     assert [kept[i] for i in range(131, 136)] == [False, False, False, True, True]
     assert sum(kept[i] for i in range(121, 131)) >= 9
+
+
+def test_scripts_spelled_in_bytes_are_kept(make_docs, spark):
+    rng = random.Random(6)
+    english = "the of and people water house light morning river garden letter summer winter music paper".split()
+    amharic = "ሰላም ውሃ ቤት ሰዎች ብርሃን ጠዋት ወንዝ አትክልት ደብዳቤ በጋ ክረምት ሙዚቃ ወረቀት ትምህርት መጽሐፍ ከተማ".split()
+    texts = [" ".join(rng.choices(words, k=60)) for words in (english, amharic) for _ in range(60)]
+    measures = measure(make_docs(texts).withColumn("lang", F.expr("if(doc_id <= 60, 'en', 'am')")), PIECES)
+    assert measures.where("script = 'ETHIOPIC' and byte_share > 0.5").count() == 60
+    for good in (60, 63, 120):  # without, with few and with many good documents in the script
+        labels = spark.range(1, good + 1).selectExpr("id AS doc_id", "1 AS quality")
+        kept = judge(measures, bands(*examples(measures, labels))).where("kept").count()
+        assert kept >= 117, good
