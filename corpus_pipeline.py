@@ -7,7 +7,7 @@ so a lost executor costs one stage's tasks at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layerloom.llm.components import stored
@@ -17,8 +17,20 @@ from layerloom.llm.queries import judged_documents
 from layerloom.llm.suffix_repeats import remove_repeated_strings
 
 
+def one_per_id(docs: DataFrame) -> DataFrame:
+    """One row for each ``doc_id``: of several, the longest text, then the first by all columns.
+
+    A row without an id gets a negative one from a hash of its text,
+    ``-1 - (xxhash64(text) & 9223372036854775807)``, so its text is not lost.
+    """
+    named = docs.withColumn("doc_id", F.coalesce("doc_id", F.expr("-1 - (xxhash64(text) & 9223372036854775807)")))
+    order = Window.partitionBy("doc_id").orderBy(F.octet_length("text").desc_nulls_last(), *docs.columns)
+    return named.withColumn("place", F.row_number().over(order)).where("place = 1").drop("place")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules, one row for each id."""
+    docs = one_per_id(docs)
     verdicts = judged_documents(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return docs.join(verdicts.where("kept").select("doc_id"), "doc_id", "left_semi")
 

@@ -31,3 +31,23 @@ def test_stages_take_effect(spark, tmp_path):
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in packed} <= kept - {80, 81}
     assert sum(r.length for r in packed) > 0
+
+
+def test_repeated_rows_and_missing_ids(spark, tmp_path):
+    rng = random.Random(7)
+    prose = lambda n: " ".join("".join(rng.choices("aeioulmnrst", k=rng.randint(2, 7))) for _ in range(n))
+    texts = [prose(rng.randint(60, 200)) for _ in range(60)]
+    rows = [(i, t, "en", "src", len(t)) for i, t in enumerate(texts)]
+    unnamed = [(None, t, "en", "src", len(t)) for t in (prose(100), prose(120))]
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    spark.createDataFrame([(i, 1, 0) for i in range(60)], "doc_id long, quality int, toxic int").write.parquet(
+        f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([*rows, *rows[:20], *unnamed, unnamed[0], (5, None, "en", "src", None)], schema).write.parquet(
+        f"{tmp_path}/documents.parquet")
+
+    placed = {}
+    for r in corpus_pipeline.run(spark, str(tmp_path)).collect():
+        placed[r.doc_id] = placed.get(r.doc_id, 0) + r.length
+    assert len([i for i in placed if i >= 0]) >= 58
+    assert all(n == len(texts[i]) for i, n in placed.items() if i >= 0)
+    assert sorted(n for i, n in placed.items() if i < 0) == sorted(len(r[1]) for r in unnamed)
