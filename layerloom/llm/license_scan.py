@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 
@@ -57,6 +58,12 @@ def winnow(hashes: np.ndarray, window: int) -> list[int]:
     return sorted(chosen)
 
 
+def longest_run(words: int, least: float) -> int:
+    """Template words in a row that stay whole however the edits lie that leave ``least`` of ``words``."""
+    matched = math.ceil(least * words)
+    return math.ceil(matched / (words - matched + 1))
+
+
 def align(template: np.ndarray, words: np.ndarray, low: int, high: int) -> list[tuple[int, int]]:
     """The longest common subsequence with offsets ``word - template word`` from ``low`` to ``high``, as pairs."""
     width = high - low + 2
@@ -88,9 +95,11 @@ def scan_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, lea
     """Every place where a text repeats a template, up to inserted, dropped or changed words.
 
     Words are runs of letters and digits, without regard to case.  An inverted
-    index holds the winnowed fingerprints of all templates, so any
-    ``gram + window - 1`` template words in a row are found.  Fingerprints with
-    offsets within ``band`` words of each other form one candidate.
+    index holds the winnowed fingerprints of all templates.  Their length and
+    distance, at most ``gram`` and ``window``, are so chosen for each template
+    that a place shares one if no more words are inserted, dropped or changed
+    than ``least`` lets go.  Fingerprints with offsets within ``band`` words of
+    each other form one candidate.
 
     Takes ``doc_id`` and ``text``; other columns are ignored.  Returns a row
     for each place where at least ``least`` of the template's words align:
@@ -98,17 +107,19 @@ def scan_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, lea
     character, the end excluded, of each run of matched words).  Texts without
     a notice, empty and null ones have no rows.
     """
-    names, wordings, index = list(templates), [], defaultdict(list)
+    names, wordings, indexes = list(templates), [], defaultdict(lambda: defaultdict(list))
     for number, text in enumerate(templates.values()):
         data = np.frombuffer(text.encode(), np.uint8)
         *_, words = _hashed_words(data, np.array([0, len(data)]))
-        if len(words) < gram:
-            raise ValueError(f"template {names[number]!r} has fewer than {gram} words")
+        if not len(words):
+            raise ValueError(f"template {names[number]!r} has no words")
         wordings.append(words)
-        hashes = _grams(words, np.arange(len(words) - gram + 1), gram)
-        for at in winnow(hashes, window):
-            index[int(hashes[at])].append((number, at))
-    prints = np.array(sorted(index), np.uint64)
+        run = longest_run(len(words), least)
+        size = min(gram, run)
+        hashes = _grams(words, np.arange(len(words) - size + 1), size)
+        for at in winnow(hashes, min(window, run - size + 1)):
+            indexes[size][int(hashes[at])].append((number, at))
+    indexes = {size: (np.array(sorted(index), np.uint64), dict(index)) for size, index in indexes.items()}
 
     def reach(number: int) -> int:
         """The band, narrower for short templates, so that two notices in a row stay apart."""
@@ -127,13 +138,14 @@ def scan_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, lea
         data, offsets = arrays.bytes_of(docs["text"])
         starts, ends, first, words = _hashed_words(data, offsets)
         owner = np.repeat(np.arange(len(docs)), np.diff(first))
-        at = np.flatnonzero(first[owner + 1] - np.arange(len(owner)) >= gram)
-        hashes = _grams(words, at, gram)
-        near = np.minimum(np.searchsorted(prints, hashes), len(prints) - 1)
         hits = defaultdict(list)
-        for position in np.flatnonzero(prints[near] == hashes).tolist():
-            for number, place in index[int(hashes[position])]:
-                hits[owner[at[position]]].append((number, int(at[position]) - place))
+        for size, (prints, index) in indexes.items():
+            at = np.flatnonzero(first[owner + 1] - np.arange(len(owner)) >= size)
+            hashes = _grams(words, at, size)
+            near = np.minimum(np.searchsorted(prints, hashes), len(prints) - 1)
+            for position in np.flatnonzero(prints[near] == hashes).tolist():
+                for number, place in index[int(hashes[position])]:
+                    hits[owner[at[position]]].append((number, int(at[position]) - place))
         out = {"doc_id": [], "license": [], "coverage": [], "spans": []}
         chars = np.append(0, np.cumsum(data & 0xC0 != 0x80)) if hits else None
         for text, found in hits.items():
@@ -142,6 +154,8 @@ def scan_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, lea
                 wide = reach(number)
                 begin = max(int(first[text]), low - wide)
                 inside = words[begin:min(int(first[text + 1]), high + len(template) + wide)]
+                if np.isin(template, inside).sum() < least * len(template):
+                    continue
                 pairs = align(template, inside, low - wide - begin, high + wide - begin)
                 if len(pairs) < least * len(template):
                     continue

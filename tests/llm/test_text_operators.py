@@ -150,6 +150,20 @@ def test_license_places(make_docs):
             assert r.coverage > 0.95 and len(r.spans) == 2 or len(r.spans) == 3
 
 
+def test_licenses_with_any_word_edited(make_docs):
+    texts, names = ["Released under MIT License."], ["MIT notice"]
+    for name, notice in TEMPLATES.items():
+        words = notice.split()
+        if name.endswith("notice"):
+            for i in range(len(words)):
+                for edit in ([], ["other"], [words[i], "other"]):
+                    if edit == [words[i], "other"] or not re.search(r"\d|MIT|Apache|BSD|ISC|GNU|MPL|NC|BY|Mozilla|Affero|Lesser|General", words[i]):
+                        texts.append(" ".join(["so", *words[:i], *edit, *words[i + 1:], "it", "is"]))
+                        names.append(name)
+    found = {(r.doc_id, r.license) for r in scan_licenses(make_docs(texts)).collect()}
+    assert not [(n, t) for i, (n, t) in enumerate(zip(names, texts), 1) if (i, n) not in found]
+
+
 def test_no_documents(make_docs):
     empty = make_docs(["a"]).where("false")
     assert count_tokens(empty, BYTE_BPE).count() == scan_licenses(empty).count() == encode_pieces(empty, PIECES).count() == 0
