@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from difflib import SequenceMatcher
 
 import numpy as np
 import pyarrow as pa
@@ -12,30 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerloom.llm import arrays
-
-#: Standard wordings of public licences and of the notices that refer to them.
-TEMPLATES: Mapping[str, str] = {
-    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-           "associated documentation files (the \"Software\"), to deal in the Software without restriction, "
-           "including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
-           "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, "
-           "subject to the following conditions: The above copyright notice and this permission notice shall be "
-           "included in all copies or substantial portions of the Software.",
-    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-           "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-           "that the following conditions are met: Redistributions of source code must retain the above copyright "
-           "notice, this list of conditions and the following disclaimer.",
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except "
-                  "in compliance with the License. You may obtain a copy of the License at",
-    "GPL-3.0": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-               "General Public License as published by the Free Software Foundation, either version 3 of the "
-               "License, or (at your option) any later version.",
-    "MIT notice": "Released under the MIT License.",
-    "Apache-2.0 notice": "Licensed under the Apache License, Version 2.0.",
-    "GPL-3.0 notice": "This work is licensed under the GNU General Public License, version 3.",
-    "CC-BY-NC-4.0 notice": "Licensed under CC BY-NC 4.0.",
-}
+from layerloom.llm.license_texts import TEMPLATES
 
 _BYTES = np.arange(256)
 _SEPARATES = ~(((_BYTES | 32) >= 97) & ((_BYTES | 32) <= 122) | (_BYTES >= 48) & (_BYTES <= 57) | (_BYTES >= 128))
@@ -64,6 +42,24 @@ def longest_run(words: int, least: float) -> int:
     return math.ceil(matched / (words - matched + 1))
 
 
+def telling_words(wordings: list[np.ndarray], least: float) -> list[list[set[int]]]:
+    """For each template, its words that each similar template lacks, such as the number of a version."""
+    out = []
+    for own in wordings:
+        out.append([])
+        for other in wordings:
+            if other is own or np.isin(own, other).sum() < least * len(own):
+                continue
+            blocks = SequenceMatcher(None, own.tolist(), other.tolist(), autojunk=False).get_matching_blocks()
+            used = [b for b in blocks if b.size]
+            lacks = set(range(len(own))) - {i for b in blocks for i in range(b.a, b.a + b.size)}
+            # Words scattered over a longer wording do not make it similar.
+            close = used and least * (used[-1].b + used[-1].size - used[0].b) <= len(own)
+            if lacks and close and len(own) - len(lacks) >= least * len(own):
+                out[-1].append(lacks)
+    return out
+
+
 def align(template: np.ndarray, words: np.ndarray, low: int, high: int) -> list[tuple[int, int]]:
     """The longest common subsequence with offsets ``word - template word`` from ``low`` to ``high``, as pairs."""
     width = high - low + 2
@@ -101,6 +97,10 @@ def scan_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, lea
     than ``least`` lets go.  Fingerprints with offsets within ``band`` words of
     each other form one candidate.
 
+    Of templates that overlap, the one with most words in the text is named.
+    Words that tell a template from a similar one must be there to the same
+    share as the whole, so a single one, like a version, always.
+
     Takes ``doc_id`` and ``text``; other columns are ignored.  Returns a row
     for each place where at least ``least`` of the template's words align:
     ``doc_id``, ``license``, ``coverage`` and ``spans`` (first and last
@@ -119,6 +119,7 @@ def scan_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, lea
         hashes = _grams(words, np.arange(len(words) - size + 1), size)
         for at in winnow(hashes, min(window, run - size + 1)):
             indexes[size][int(hashes[at])].append((number, at))
+    telling = telling_words(wordings, least)
     indexes = {size: (np.array(sorted(index), np.uint64), dict(index)) for size, index in indexes.items()}
 
     def reach(number: int) -> int:
@@ -149,6 +150,7 @@ def scan_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, lea
         out = {"doc_id": [], "license": [], "coverage": [], "spans": []}
         chars = np.append(0, np.cumsum(data & 0xC0 != 0x80)) if hits else None
         for text, found in hits.items():
+            matches = []
             for number, low, high in places(found):
                 template = wordings[number]
                 wide = reach(number)
@@ -157,18 +159,24 @@ def scan_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, lea
                 if np.isin(template, inside).sum() < least * len(template):
                     continue
                 pairs = align(template, inside, low - wide - begin, high + wide - begin)
-                if len(pairs) < least * len(template):
+                matched = {place for place, _ in pairs}
+                if len(pairs) >= least * len(template) and all(
+                        len(some & matched) >= least * len(some) for some in telling[number]):
+                    matches.append((len(pairs), len(pairs) / len(template), -number, [begin + word for _, word in pairs]))
+            taken = []
+            for _, coverage, number, aligned in sorted(matches, reverse=True):
+                if any(aligned[0] <= last and aligned[-1] >= start for start, last in taken):
                     continue
+                taken.append((aligned[0], aligned[-1]))
                 spans = []
-                for _, word in pairs:
-                    word += begin
+                for word in aligned:
                     if spans and spans[-1][1] == word:
                         spans[-1][1] = word + 1
                     else:
                         spans.append([word, word + 1])
                 out["doc_id"].append(docs["doc_id"][text].as_py())
-                out["license"].append(names[number])
-                out["coverage"].append(len(pairs) / len(template))
+                out["license"].append(names[-number])
+                out["coverage"].append(coverage)
                 out["spans"].append([{"start": int(chars[starts[a]] - chars[offsets[text]]),
                                       "end": int(chars[ends[b - 1]] - chars[offsets[text]])} for a, b in spans])
         return pa.table(out, pa.schema([("doc_id", pa.int64()), ("license", pa.string()), ("coverage", pa.float64()),

@@ -157,13 +157,20 @@ def test_licenses_with_any_word_edited(make_docs):
         if name.endswith("notice"):
             for i in range(len(words)):
                 for edit in ([], ["other"], [words[i], "other"]):
-                    if edit == [words[i], "other"] or not re.search(r"\d|MIT|Apache|BSD|ISC|GNU|MPL|NC|BY|Mozilla|Affero|Lesser|General", words[i]):
+                    if edit == [words[i], "other"] or not re.search(r"\d|MIT|Apache|BSD|ISC|GNU|MPL|NC|BY|Mozilla|Affero|Lesser|Library|General", words[i]):
                         texts.append(" ".join(["so", *words[:i], *edit, *words[i + 1:], "it", "is"]))
                         names.append(name)
     found = {(r.doc_id, r.license) for r in scan_licenses(make_docs(texts)).collect()}
     assert not [(n, t) for i, (n, t) in enumerate(zip(names, texts), 1) if (i, n) not in found]
 
 
+def test_license_versions_are_told_apart(make_docs):
+    names = list(TEMPLATES)
+    other = ["Released under the Sea License.", "This work is licensed under the GNU General Public License, version 9."]
+    found = sorted((r.doc_id, r.license, r.coverage) for r in scan_licenses(make_docs([*TEMPLATES.values(), *other])).collect())
+    assert found == [(i, name, 1.0) for i, name in enumerate(names, 1)]
+
+
 def test_no_documents(make_docs):
     empty = make_docs(["a"]).where("false")
     assert count_tokens(empty, BYTE_BPE).count() == scan_licenses(empty).count() == encode_pieces(empty, PIECES).count() == 0
