@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from layerloom.config import new_run_folder
 from layerloom.llm.block_repeats import remove_repeated_passages
 from layerloom.llm.components import stored
 from layerloom.llm.hamming_search import nearest
@@ -20,8 +21,11 @@ from layerloom.llm.packing import pack_sequences
 from layerloom.llm.piece_codec import decode_pieces, encode_pieces
 from layerloom.llm.quality import bands, examples, judge, measure
 from layerloom.llm.suffix_repeats import remove_repeated_strings
+from layerloom.llm.token_alignment import align_tokens, link_tokens, score_links
 from layerloom.llm.token_counts import count_tokens
 from layerloom.llm.url_rules import UNWANTED, judge_urls, site_rule
+from layerloom.llm.web_archive import base32_sha1, header_field, read_archive, write_archive
+from layerloom.llm.whitening import round_vectors, whiten
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -93,6 +97,36 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
         "over_limit", F.col("n_tokens") > 1024)
 
 
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document, and how usual its links are in the corpus."""
+    aligned = align_tokens(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"),
+                           _tokenizer("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    linked = link_tokens(aligned).withColumn("groups_sha256", digest).drop("groups")
+    return score_links(stored(linked, "token-links")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to a web archive and read back, with its payload's size and digest and what it refers to."""
+    archive = new_run_folder(spark, "web-archive")
+    write_archive(_table(spark, folder, "pages").select(F.col("page_id").alias("record_id"), "url",
+                                                        F.col("html").alias("payload")), archive)
+    refers_to = F.regexp_extract(header_field("WARC-Refers-To"), "[0-9-]+", 0).cast("long")
+    return read_archive(spark, archive).select(
+        F.col("record_id").alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"),
+        base32_sha1(F.col("payload")).alias("payload_digest"), header_field("WARC-Type").alias("record_type"),
+        refers_to.alias("refers_to"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 32 whitened coordinates of every embedding, a row for each, and how good the whitening is."""
+    whitened = whiten(round_vectors(_table(spark, folder, "embeddings"), scale=64, offset=1_000_000), components=32)
+    return whitened.select("*", F.posexplode("whitened").alias("place", "value")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", F.col("value").alias("whitened"),
+        F.col("explained")[F.col("place")].alias("explained"), "identity_error")
+
+
 SITE_RULES = (site_rule("com/", "allow"), site_rule("example.com/en/", "block"),
               site_rule("www.example.com/en/", "allow"), site_rule("net/es/", "block"), site_rule("net/fr/", "block"))
 
