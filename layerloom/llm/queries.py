@@ -21,7 +21,7 @@ from layerloom.llm.packing import pack_sequences
 from layerloom.llm.piece_codec import decode_pieces, encode_pieces
 from layerloom.llm.quality import bands, examples, judge, measure
 from layerloom.llm.suffix_repeats import remove_repeated_strings
-from layerloom.llm.token_alignment import align_tokens, link_tokens, score_links
+from layerloom.llm.token_alignment import link_tokens, score_links
 from layerloom.llm.token_counts import count_tokens
 from layerloom.llm.url_rules import UNWANTED, judge_urls, site_rule
 from layerloom.llm.web_archive import base32_sha1, header_field, read_archive, write_archive
@@ -99,11 +99,11 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two vocabularies correspond in every document, and how usual its links are in the corpus."""
-    aligned = align_tokens(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"),
-                           _tokenizer("piece_bpe_32k.model"))
+    linked = link_tokens(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"),
+                         _tokenizer("piece_bpe_32k.model"))
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
-    linked = link_tokens(aligned).withColumn("groups_sha256", digest).drop("groups")
-    return score_links(stored(linked, "token-links")).select(
+    linked = stored(linked.withColumn("groups_sha256", digest).drop("groups"), "token-links")
+    return score_links(linked).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 

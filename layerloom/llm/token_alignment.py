@@ -38,7 +38,7 @@ _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 #: Characters that could be letters in one encoder's version of Unicode only.
 _RARE = re.compile("[^\0-\u024f\u2010-\u2027]")
 #: Parts of a text that one position in the state vector goes through; longer texts get several.
-_STRETCH = 256
+_STRETCH = 128
 #: Links of a group above which equal tokens are taken together before they are paired.
 _LARGE = 4096
 #: New parts that are encoded as one text.
@@ -114,7 +114,7 @@ class TwoTokenizers:
     A reads a space before the text; B puts one there itself.
     """
 
-    def __init__(self, byte_model: str, piece_model: str, most_parts: int = 700_000):
+    def __init__(self, byte_model: str, piece_model: str, most_parts: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self._a = Tokenizer.from_file(byte_model)
         self._a.encode_special_tokens = True
@@ -214,6 +214,31 @@ def shared_ends(ends_a: np.ndarray, ends_b: np.ndarray, from_a: np.ndarray, from
     return np.sort(np.concatenate(cuts_a)), np.sort(np.concatenate(cuts_b))
 
 
+def _align(batches: Iterator[pa.RecordBatch], byte_model: str, piece_model: str) -> Iterator[pa.RecordBatch]:
+    both = two_tokenizers(byte_model, piece_model)
+    for batch in batches:
+        for chunk in arrays.chunks(pa.Table.from_batches([batch]), "text"):
+            codes, first = both.encode([t and t.decode() for t in chunk["text"].to_pylist()])
+            (a, part_a), (b, part_b) = both.a.of(codes), both.b.of(codes)
+            stretches = np.unique(np.concatenate([first, np.arange(0, len(codes), _STRETCH)]))
+            cut_a, cut_b = shared_ends(np.cumsum(both.a.lengths[a]), np.cumsum(both.b.lengths[b]),
+                                       part_a[stretches[:-1]], part_b[stretches[:-1]],
+                                       part_a[stretches[1:]], part_b[stretches[1:]])
+            columns = {"doc_id": chunk["doc_id"].combine_chunks()}
+            for name, values, start, cuts in (("a", a, part_a[first], cut_a), ("b", b, part_b[first], cut_b)):
+                columns[name] = _lists(values, start)
+                groups = np.searchsorted(cuts, start)
+                own = cuts + 1 - np.repeat(start[:-1], np.diff(groups))
+                columns[f"{name}_ends"] = _lists(own.astype(np.int32), groups)
+            yield pa.RecordBatch.from_pydict({n: columns[n] for n in ("doc_id", "a", "b", "a_ends", "b_ends")})
+
+
+def _texts(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``doc_id`` and the text's bytes, null unless they are UTF-8; and the type of ``doc_id``."""
+    text = F.expr("CASE WHEN is_valid_utf8(text) THEN cast(text AS binary) END").alias("text")
+    return docs.select("doc_id", text), docs.schema["doc_id"].dataType.simpleString()
+
+
 def align_tokens(docs: DataFrame, byte_model: str, piece_model: str) -> DataFrame:
     """Tokens of every whole text under both tokenizers, and the groups in which they correspond.
 
@@ -228,30 +253,9 @@ def align_tokens(docs: DataFrame, byte_model: str, piece_model: str) -> DataFram
     before.  All four are empty where the text is null, empty or not valid
     UTF-8, or where either tokenizer doesn't spell exactly its bytes.
     """
-    lists = ("a", "b", "a_ends", "b_ends")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = two_tokenizers(byte_model, piece_model)
-        for batch in batches:
-            for chunk in arrays.chunks(pa.Table.from_batches([batch]), "text", 4 << 20):
-                codes, first = both.encode([t and t.decode() for t in chunk["text"].to_pylist()])
-                (a, part_a), (b, part_b) = both.a.of(codes), both.b.of(codes)
-                stretches = np.unique(np.concatenate([first, np.arange(0, len(codes), _STRETCH)]))
-                cut_a, cut_b = shared_ends(np.cumsum(both.a.lengths[a]), np.cumsum(both.b.lengths[b]),
-                                           part_a[stretches[:-1]], part_b[stretches[:-1]],
-                                           part_a[stretches[1:]], part_b[stretches[1:]])
-                columns = {"doc_id": chunk["doc_id"].combine_chunks()}
-                for name, values, start, cuts in (("a", a, part_a[first], cut_a), ("b", b, part_b[first], cut_b)):
-                    columns[name] = _lists(values, start)
-                    groups = np.searchsorted(cuts, start)
-                    own = cuts + 1 - np.repeat(start[:-1], np.diff(groups))
-                    columns[f"{name}_ends"] = _lists(own.astype(np.int32), groups)
-                yield pa.RecordBatch.from_pydict({n: columns[n] for n in ("doc_id", *lists)})
-
-    text = F.expr("CASE WHEN is_valid_utf8(text) THEN cast(text AS binary) END").alias("text")
-    key = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", text).mapInArrow(
-        run, f"doc_id {key}, " + ", ".join(f"{n} array<int>" for n in lists))
+    texts, key = _texts(docs)
+    return texts.mapInArrow(lambda batches: _align(batches, byte_model, piece_model),
+                            f"doc_id {key}, a array<int>, b array<int>, a_ends array<int>, b_ends array<int>")
 
 
 def _lists(values: np.ndarray, starts: np.ndarray) -> pa.Array:
@@ -309,41 +313,43 @@ def _spell_groups(a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.n
     return pa.LargeStringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends), spelled.buffers()[2]).cast(pa.string())
 
 
-def link_tokens(aligned: DataFrame, block_rows: int = 20_000, block_tokens: int = 8_000_000) -> DataFrame:
-    """The links of every text in ``aligned`` (from :func:`align_tokens`): all pairs of an A and a B token in one group.
+def _link(batches: Iterator[pa.RecordBatch], block_rows: int, block_tokens: int) -> Iterator[pa.RecordBatch]:
+    block, rows, tokens = TaskContext.get().partitionId() << 32, 0, 0
+    for batch in batches:
+        (a, start_a), (b, start_b) = _column(batch, "a"), _column(batch, "b")
+        (end_a, start), (end_b, _) = _column(batch, "a_ends"), _column(batch, "b_ends")
+        text = np.repeat(np.arange(len(batch)), np.diff(start))
+        last_a, last_b = (end_a + start_a[text]).astype(np.int64), (end_b + start_b[text]).astype(np.int64)
+        first_a, first_b = np.append(0, last_a)[:-1], np.append(0, last_b)[:-1]
+        many_a, many_b = last_a - first_a, last_b - first_b
+        of, pairs, times = _linked(text, a, b, first_a, first_b, many_a, many_b)
+        total = np.append(0, np.cumsum(many_a * many_b))
+        each = np.searchsorted(of, np.arange(len(batch) + 1))
+        rows, tokens = rows + len(batch), tokens + len(a)
+        if rows > block_rows or tokens > block_tokens:
+            block, rows, tokens = block + 1, len(batch), len(a)
+        yield pa.RecordBatch.from_pydict({
+            "doc_id": batch["doc_id"], "n_a": np.diff(start_a).astype(np.int64),
+            "n_b": np.diff(start_b).astype(np.int64), "n_groups": np.diff(start).astype(np.int64),
+            "n_links": np.diff(total[start]), "groups": _spell_groups(a, b, last_a - 1, last_b - 1, start_a, start_b),
+            "pairs": _lists(pairs, each), "times": _lists(times, each), "block": np.full(len(batch), block)})
+
+
+def link_tokens(docs: DataFrame, byte_model: str, piece_model: str, block_rows: int = 20_000,
+                block_tokens: int = 8_000_000) -> DataFrame:
+    """The links of every text: all pairs of an A and a B token in one group of :func:`align_tokens`.
 
     Returns ``doc_id``, ``n_a``, ``n_b``, ``n_groups`` and ``n_links``;
     ``groups``, the token ids as ``a1,a2|b1;a3|b2,b3``; the different ``pairs``
     (``a * 2^20 + b``) and how many ``times`` each is linked; and ``block``, which
-    numbers runs of texts of bounded size for :func:`score_links`.
+    numbers runs of texts of bounded size for :func:`score_links`.  Texts
+    without tokens have zeros and empty lists.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, rows, tokens = TaskContext.get().partitionId() << 32, 0, 0
-        for whole in batches:
-            for batch in (whole.slice(i, 1000) for i in range(0, len(whole), 1000)):
-                (a, start_a), (b, start_b) = _column(batch, "a"), _column(batch, "b")
-                (end_a, start), (end_b, _) = _column(batch, "a_ends"), _column(batch, "b_ends")
-                text = np.repeat(np.arange(len(batch)), np.diff(start))
-                last_a, last_b = (end_a + start_a[text]).astype(np.int64), (end_b + start_b[text]).astype(np.int64)
-                first_a, first_b = np.append(0, last_a)[:-1], np.append(0, last_b)[:-1]
-                many_a, many_b = last_a - first_a, last_b - first_b
-                of, pairs, times = _linked(text, a, b, first_a, first_b, many_a, many_b)
-                total = np.append(0, np.cumsum(many_a * many_b))
-                each = np.searchsorted(of, np.arange(len(batch) + 1))
-                rows, tokens = rows + len(batch), tokens + len(a)
-                if rows > block_rows or tokens > block_tokens:
-                    block, rows, tokens = block + 1, len(batch), len(a)
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": batch["doc_id"], "n_a": np.diff(start_a).astype(np.int64),
-                    "n_b": np.diff(start_b).astype(np.int64), "n_groups": np.diff(start).astype(np.int64),
-                    "n_links": np.diff(total[start]),
-                    "groups": _spell_groups(a, b, last_a - 1, last_b - 1, start_a, start_b),
-                    "pairs": _lists(pairs, each), "times": _lists(times, each), "block": np.full(len(batch), block)})
-
-    key = aligned.schema["doc_id"].dataType.simpleString()
-    return aligned.mapInArrow(run, f"doc_id {key}, n_a long, n_b long, n_groups long, n_links long, groups string, "
-                                   "pairs array<long>, times array<long>, block long")
+    texts, key = _texts(docs)
+    return texts.mapInArrow(
+        lambda batches: _link(_align(batches, byte_model, piece_model), block_rows, block_tokens),
+        f"doc_id {key}, n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, "
+        "times array<long>, block long")
 
 
 def count_pairs(linked: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Aligned tokenizers against the libraries and plain Python."""
 
+import itertools
 import os
 import random
 from collections import Counter, defaultdict
@@ -55,7 +56,7 @@ def groups_of(text, spelled):
 
 
 def check(spark, docs, texts, spelled):
-    rows = score_links(link_tokens(align_tokens(docs, *FILES), block_rows=50).cache()).collect()
+    rows = score_links(link_tokens(docs, *FILES, block_rows=50).cache()).collect()
     groups = [groups_of(t, spelled) for t in texts]
     links = [Counter((x, y) for a, b in g for x in a for y in b) for g in groups]
     held = Counter(pair for own in links for pair in own)
@@ -84,4 +85,8 @@ def test_large_groups_and_empty_tables(spark, make_docs, spelled):
     # The byte-level tokens of this text end inside its letters, so the groups are long.
     texts = ["ドド" * 1500, "ーパ" * 700, "plain"]
     check(spark, make_docs(texts), texts, spelled)
-    assert score_links(link_tokens(align_tokens(make_docs(["a"]).limit(0), *FILES))).count() == 0
+    rows = {r.doc_id: r for r in align_tokens(make_docs(texts), *FILES).collect()}
+    for i, text in enumerate(texts, 1):
+        ends = zip(*(itertools.accumulate(len(side) for side in sides) for sides in zip(*groups_of(text, spelled))))
+        assert list(zip(rows[i].a_ends, rows[i].b_ends)) == list(ends)
+    assert score_links(link_tokens(make_docs(["a"]).limit(0), *FILES)).count() == 0
