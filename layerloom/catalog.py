@@ -321,12 +321,19 @@ def merge_feed_into_silver_trips(spark, data_dir):
 def fact_trip_incremental(spark, data_dir):
     """Full refresh, feed merge, then the fact updated for changed trips."""
     wh = _refreshed(spark, data_dir, "fact_trip_incremental")
-    changed = layers.merge_feed_into_silver(spark, wh, feedplan.silver_trip_feed(_feed(spark, data_dir)),
-                                            track_changes=True)
-    layers.update_fact_incremental(spark, wh, changed)
+    layers.merge_feed_into_silver(spark, wh, feedplan.silver_trip_feed(_feed(spark, data_dir)))
+    layers.update_fact_trip(spark, wh)
     return wh.fact_trip(spark).read()
 
 
+def refresh_all_incremental(spark, data_dir):
+    """Full refresh, then the daily run: feed and zone changes merged into
+    silver, the dimension rebuilt, and the fact updated where trips or zones changed."""
+    wh = _refreshed(spark, data_dir, "refresh_all_incremental")
+    return layers.refresh_all_incremental(spark, wh, feedplan.silver_trip_feed(_feed(spark, data_dir)),
+                                          RawInputs(data_dir).zone_revisions(spark))
+
+
 # --------------------------------------------------------------- zones
 def upsert_zone_revisions(spark, data_dir, as_of: str = "2025-12-01 00:00:00"):
     wh = new_warehouse(spark, "upsert_zone_revisions")

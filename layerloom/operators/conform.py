@@ -13,6 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import NumericType, StringType
 
+# Text that counts as a number or as a time; casts alone accept more, such as `12d`, a year or a time zone.
+_NUMBER_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?$"
 _NUMERIC = {"int", "bigint", "long", "smallint", "double", "float"}
 
 
@@ -27,15 +30,24 @@ class ColumnSpec:
     via: str | None = None
 
 
+def _matching(text: Column, pattern: str) -> Column:
+    """The trimmed text where it has the pattern's form, else NULL."""
+    return F.when(F.trim(text).rlike(pattern), F.trim(text))
+
+
 def convert(c: Column, source_type, target: str, via: str | None = None) -> Column:
-    """``c`` (of ``source_type``) as ``target``; NULL where it won't convert."""
+    """``c`` (of ``source_type``) as ``target``; NULL where it won't convert.
+
+    Text is a number if it is written with digits, a point and an exponent at
+    most, and a time if it has a date, a space or ``T``, and a time to the second
+    or finer, without a time zone."""
     if isinstance(source_type, StringType) and (via or target) in _NUMERIC:
         # Numeric text: trim, read as a number, then narrow.
-        c = F.trim(c).try_cast("double")
+        c = _matching(c, _NUMBER_TEXT).try_cast("double")
         if (via or target) not in ("double", "float"):
             c = c.try_cast(via or target)
     elif isinstance(source_type, StringType) and target == "timestamp_ntz":
-        c = F.trim(c).try_cast("timestamp_ntz")
+        c = _matching(c, _TIME_TEXT).try_cast("timestamp_ntz")
     elif isinstance(source_type, NumericType) and via:
         c = c.try_cast(via)
     elif via:

@@ -15,9 +15,8 @@ from layerloom.operators.audit import AUDIT_COLUMNS, RunClock, stamp_audit
 from layerloom.operators.conform import conform, project
 from layerloom.operators.quality import any_failed, fill_missing
 from layerloom.operators.quality import first_per_key as pick_per_key
-from layerloom.operators.star import broadcast_if_small
 from layerloom.plans import specs
-from layerloom.plans.trips import derive_trip_columns, fact_trip
+from layerloom.plans.trips import derive_trip_columns
 from layerloom.sources.feed import line_problem, object_fields, parsed, trimmed
 
 FEED_COLUMNS = ("feed_offset", "received_at", "payload")
@@ -145,35 +144,8 @@ def stream_dedup_rows(feed: DataFrame) -> DataFrame:
     return feed_trips(feed).select(*cols, (~any_failed(specs.TRIP_RULES)).alias("_valid"))
 
 
-def incremental_fact(stored_fact: DataFrame, merged_silver: DataFrame, changed: DataFrame,
-                     dim: DataFrame) -> DataFrame:
-    """The fact rows to write back for the trip dates the merge touched.
-
-    ``changed`` holds the silver rows the merge inserted or replaced.  A
-    fact row is identified by (trip_sk, pickup key, dropoff key); every
-    stored row sharing such an identity with a changed trip is rebuilt from
-    the merged silver rows of that identity, and all other rows of those
-    dates are copied unchanged.  Only silver rows with the vendor and times
-    of a changed trip are looked up and hashed again.
-    """
-    ident = ["trip_sk", "pu_location_sk", "do_location_sk"]
-    parts = list(specs.TRIP_SK_PARTS)
-    dim_ids = dim.select("location_id", "location_sk")
-    changed_fact = fact_trip(changed, dim_ids)
-    touched = changed_fact.select(*ident).distinct()
-    dates = broadcast_if_small(changed.select("trip_date").distinct())
-    stored = stored_fact.join(dates, "trip_date", "left_semi")
-    untouched = stored.join(touched, [stored[c].eqNullSafe(touched[c]) for c in ident], "left_anti")
-    candidates = (merged_silver.join(dates, "trip_date", "left_semi")
-                  .join(changed.select(*parts).distinct(), parts, "left_semi"))
-    rebuilt = fact_trip(candidates, dim_ids)
-    rebuilt = rebuilt.join(touched, [rebuilt[c].eqNullSafe(touched[c]) for c in ident], "left_semi")
-    cols = stored_fact.columns
-    return untouched.select(*cols).unionByName(rebuilt.select(*cols))
-
-
 __all__ = [
     "AUDIT_COLUMNS", "bronze_trip_feed", "quarantine_feed_lines", "feed_trips",
     "silver_trip_feed", "merge_into_silver", "feed_corrections", "late_feed_lines",
-    "feed_schema_drift", "stream_dedup_rows", "incremental_fact",
+    "feed_schema_drift", "stream_dedup_rows",
 ]

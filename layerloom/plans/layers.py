@@ -24,6 +24,8 @@ from layerloom.sources.files import read_raw
 
 # Trip tables are split into one folder per trip date.
 DATE_PARTITION = ("trip_date",)
+# Under this name a fact version notes the silver and dimension versions that it was made from.
+BUILT_FROM = "built_from"
 
 
 @dataclass(frozen=True)
@@ -89,13 +91,53 @@ def build_dim_location(spark: SparkSession, wh: Warehouse) -> None:
     wh.dim_location(spark).write(dim, mode="enforce")
 
 
+def _fact_inputs(spark: SparkSession, wh: Warehouse) -> dict[str, int]:
+    """The newest versions of the tables that the fact is made from."""
+    return {"silver_trips": wh.silver_trips(spark).version, "dim_location": wh.dim_location(spark).version}
+
+
 def build_fact_trip(spark: SparkSession, wh: Warehouse) -> None:
     """The fact from the stored silver trips.  Silver is split by trip date
     and the dimension lookups are broadcast (map-side), so fact rows leave
     each scan task still grouped by date and are written without a shuffle."""
     pin_utc(spark)
-    fact = trips.fact_trip(wh.silver_trips(spark).read(), wh.dim_location(spark).read())
-    wh.fact_trip(spark).write(fact, mode="enforce", partition_by=DATE_PARTITION, rebalance=False)
+    inputs = _fact_inputs(spark, wh)
+    fact = trips.fact_trip(wh.silver_trips(spark).read(inputs["silver_trips"]),
+                           wh.dim_location(spark).read(inputs["dim_location"]))
+    wh.fact_trip(spark).write(fact, mode="enforce", partition_by=DATE_PARTITION, rebalance=False,
+                              meta={BUILT_FROM: inputs})
+
+
+def update_fact_trip(spark: SparkSession, wh: Warehouse) -> None:
+    """Bring the stored fact up to date with the silver trips and the dimension.
+
+    The fact knows which versions of both it was made from, so what changed
+    since then is found by comparing these with the newest ones, however many
+    writes lie between and whether or not an earlier update was stopped.  Only
+    trips that differ, or whose zone got or lost its key, are made anew, and
+    only their trip dates are written.  Without such a version, or if the whole
+    silver table was replaced, the fact is rebuilt."""
+    pin_utc(spark)
+    ensure_checkpoint_dir(spark)
+    silver_t, dim_t, fact_t = wh.silver_trips(spark), wh.dim_location(spark), wh.fact_trip(spark)
+    since, now, built = fact_t.version, _fact_inputs(spark, wh), fact_t.metadata(BUILT_FROM)
+    known = built and silver_t.has_version(built["silver_trips"]) and dim_t.has_version(built["dim_location"])
+    written = silver_t.changed_partitions(built["silver_trips"], now["silver_trips"]) if known else None
+    if written is None:
+        return build_fact_trip(spark, wh)
+    silver, dim = silver_t.read(now["silver_trips"]), dim_t.read(now["dim_location"])
+    changed = trips.changed_trips(silver_t.read(built["silver_trips"], written),
+                                  silver_t.read(now["silver_trips"], written))
+    if built["dim_location"] != now["dim_location"]:
+        changed = changed.union(trips.trips_of_changed_locations(silver, dim_t.read(built["dim_location"]), dim))
+    changed = changed.checkpoint()
+    # One date for each folder to rewrite, as many as the table's log lists at most.
+    dates = [f"trip_date={r.d}" for r in changed.select(F.to_date("tpep_pickup_datetime").alias("d")).distinct().collect()]
+    if dates:
+        rows = trips.updated_fact(fact_t.read(since, dates), silver_t.read(now["silver_trips"], dates), dim, changed)
+        fact_t.replace_partitions(rows, {BUILT_FROM: now}, emptied=dates, since=since)
+    elif built != now:
+        fact_t.set_metadata({BUILT_FROM: now})
 
 
 # ----------------------------------------------------------------- refresh
@@ -177,41 +219,23 @@ def _replace_day(table: LayerTable, rows: DataFrame, day: str) -> None:
 # ------------------------------------------------------------- feed merges
 def merge_feed_into_silver(spark: SparkSession, wh: Warehouse, feed_silver: DataFrame,
                            clock: RunClock | None = None,
-                           label: str = specs.FEED_SOURCE_LABEL,
-                           track_changes: bool = False, meta: dict | None = None) -> DataFrame | None:
+                           label: str = specs.FEED_SOURCE_LABEL, meta: dict | None = None) -> None:
     """Upsert feed trips (silver form) into the stored silver trips by
     natural key, rewriting only the trip dates the feed touches.
 
     The merged dates go to new folders, which one log entry then puts in the
     place of the old ones, so a failure at any point leaves the table as it
-    was.  With ``track_changes`` the rows that were inserted or whose values
-    changed are returned, staged in the checkpoint folder (the fact update
-    needs them); otherwise None."""
+    was.  :func:`update_fact_trip` finds what the merge changed."""
     from layerloom.operators.star import broadcast_if_small
     from layerloom.plans.feed import merge_into_silver
 
     ensure_checkpoint_dir(spark)
     table = wh.silver_trips(spark)
+    since = table.version
     incoming = stamp_audit(feed_silver.select(*specs.SILVER_TRIP_COLUMNS), label, clock).checkpoint()
     dates = broadcast_if_small(incoming.select("trip_date").distinct())
-    stored = table.read().join(dates, "trip_date", "left_semi")
-    changed = None
-    if track_changes:
-        cols = list(specs.SILVER_TRIP_COLUMNS)
-        changed = incoming.select(*cols).subtract(stored.select(*cols)).checkpoint()
-    table.replace_partitions(merge_into_silver(stored, incoming), meta)
-    return changed
-
-
-def update_fact_incremental(spark: SparkSession, wh: Warehouse, changed: DataFrame) -> None:
-    """Bring the stored fact up to date with ``changed`` silver rows,
-    rewriting only their trip dates; other rows are copied as stored."""
-    from layerloom.plans.feed import incremental_fact
-
-    ensure_checkpoint_dir(spark)
-    fact_t = wh.fact_trip(spark)
-    fact_t.replace_partitions(incremental_fact(fact_t.read(), wh.silver_trips(spark).read(), changed,
-                                               wh.dim_location(spark).read()))
+    stored = table.read(since).join(dates, "trip_date", "left_semi")
+    table.replace_partitions(merge_into_silver(stored, incoming), meta, since=since)
 
 
 # ------------------------------------------------------------ zone changes
@@ -226,10 +250,29 @@ def apply_zone_revisions(spark: SparkSession, wh: Warehouse, revisions: DataFram
 
     ensure_checkpoint_dir(spark)
     table = wh.silver_locations(spark)
-    stored = table.read()
+    since = table.version
+    stored = table.read(since)
     zone_cols = list(specs.SILVER_ZONE_COLUMNS)
     applied = zones_as_of(stored, revisions, as_of)
     same = applied.join(stored, zone_cols, "inner").select(*stored.columns)
     changed = stamp_audit(applied.join(stored.select(*zone_cols), zone_cols, "left_anti"), label, clock)
-    table.write(same.unionByName(changed).checkpoint(), mode="enforce")
+    table.write(same.unionByName(changed).checkpoint(), mode="enforce", since=since)
     return table.read().select(*zone_cols)
+
+
+# ---------------------------------------------------------- daily refresh
+def refresh_all_incremental(spark: SparkSession, wh: Warehouse, feed_silver: DataFrame, revisions: DataFrame,
+                            clock: RunClock | None = None, on_step: Step | None = None) -> DataFrame:
+    """Bring all tables up to date with the trip feed (silver form) and the
+    zone change log; returns the fact read back.
+
+    Each step can be run again: the merges replace rows by key, and the fact
+    takes up whatever changed since its own version, so a run that stopped
+    anywhere is made good by the next one.  The same inputs again change no
+    row, audit values aside.  Any failed step raises and later steps do not run."""
+    clock = clock or RunClock()
+    _run([("silver_trips", lambda: merge_feed_into_silver(spark, wh, feed_silver, clock)),
+          ("silver_locations", lambda: apply_zone_revisions(spark, wh, revisions, clock=clock)),
+          ("dim_location", lambda: build_dim_location(spark, wh)),
+          ("fact_trip", lambda: update_fact_trip(spark, wh))], on_step)
+    return wh.fact_trip(spark).read()

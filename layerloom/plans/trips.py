@@ -105,3 +105,36 @@ def fact_trip(silver: DataFrame, dim: DataFrame, broadcast_dim: bool = True) ->
     trips = lookup_key(trips, side, "do_location_id", "location_id", "location_sk", "do_location_sk")
     trips = trips.withColumn("trip_sk", sha256_key(*specs.TRIP_SK_PARTS))
     return project(trips, specs.FACT_TRIP_COLUMNS)
+
+
+def changed_trips(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Natural keys of silver trips that were added, removed or given other values (audit aside)."""
+    keys = list(specs.TRIP_KEY)
+    values = [c for c in specs.SILVER_TRIP_COLUMNS if c not in keys]
+    old, new = (df.select(*keys, F.struct(*values).alias(name)) for df, name in ((before, "_old"), (after, "_new")))
+    return old.join(new, keys, "full_outer").filter(~F.col("_old").eqNullSafe(F.col("_new"))).select(*keys)
+
+
+def trips_of_changed_locations(silver: DataFrame, dim_before: DataFrame, dim_after: DataFrame) -> DataFrame:
+    """Natural keys of silver trips that start or end where the dimension gained, lost or changed a key."""
+    old, new = (d.select("location_id", F.col("location_sk").alias(name))
+                for d, name in ((dim_before, "_old"), (dim_after, "_new")))
+    changed = broadcast_if_small(old.join(new, "location_id", "full_outer")
+                                 .filter(~F.col("_old").eqNullSafe(F.col("_new"))).select("location_id"))
+    keys = silver.select(*specs.TRIP_KEY)
+    starts, ends = (keys.join(changed, F.col(c) == changed["location_id"], "left_semi")
+                    for c in ("pu_location_id", "do_location_id"))
+    return starts.union(ends)
+
+
+def updated_fact(stored: DataFrame, silver: DataFrame, dim: DataFrame, changed: DataFrame) -> DataFrame:
+    """``stored`` fact rows with those of ``changed`` trips (natural keys) made anew from ``silver``.
+
+    The fact doesn't hold natural keys, and trips that differ only in their
+    zones share a ``trip_sk``.  So all rows of a changed trip's ``trip_sk`` are
+    rebuilt, and all others stay as they are stored."""
+    parts = list(specs.TRIP_SK_PARTS)
+    touched = changed.select(*parts).distinct()
+    kept = stored.join(touched.select(sha256_key(*parts).alias("trip_sk")), "trip_sk", "left_anti")
+    rebuilt = fact_trip(silver.join(touched, parts, "left_semi"), dim)
+    return kept.select(*specs.FACT_TRIP_COLUMNS).unionByName(rebuilt)

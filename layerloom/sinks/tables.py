@@ -16,16 +16,23 @@ Two schema modes mirror the two kinds of layer:
 * ``enforce`` (silver, gold): an extra column or a changed type is refused
   before anything is written; missing columns are written as NULL.
 
+Versions are numbered, and a writer publishes its version right after the one
+that its rows come from.  If another writer took that number meanwhile, the
+change is applied on top of the newer version, or refused if both touched the
+same rows: no update is lost.
+
 Old data folders are kept (like the files of older table versions); nothing
-written by an earlier run is deleted.
+written by an earlier run is deleted.  So an older version can still be read,
+and two versions tell which partitions changed between them.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import NullType, StructField, StructType
 
@@ -38,6 +45,10 @@ class SchemaMismatch(ValueError):
     """The rows to write do not fit the stored table's schema."""
 
 
+class ConcurrentWrite(RuntimeError):
+    """Another writer changed the same rows since they were read."""
+
+
 def _nullable(schema: StructType) -> StructType:
     return StructType([StructField(f.name, f.dataType, True) for f in schema.fields])
 
@@ -79,9 +90,13 @@ class LayerTable:
         entries = self._log_entries()
         return self._read_entry(entries[-1]) if entries else None
 
-    def _publish(self, entry: dict) -> None:
-        entries = self._log_entries()
-        n = (entries[-1] + 1) if entries else 1
+    @property
+    def version(self) -> int:
+        """The number of the newest version; 0 for a table never written."""
+        return max(self._log_entries(), default=0)
+
+    def _publish(self, entry: dict, version: int) -> bool:
+        """Make ``entry`` the given version; False if that version exists already."""
         log = f"{self.path}/{LOG_DIR}"
         self._fs.mkdirs(self._hpath(log))
         tmp = self._hpath(f"{log}/.tmp-{uuid.uuid4().hex}")
@@ -90,10 +105,22 @@ class LayerTable:
             out.write(bytearray(json.dumps(entry).encode("utf-8")))
         finally:
             out.close()
-        final = self._hpath(f"{log}/{n:020d}.json")
-        if not self._fs.rename(tmp, final):
+        final = self._hpath(f"{log}/{version:020d}.json")
+        try:
+            return self._fs.rename(tmp, final) if self._fs.getUri().getScheme() != "file" else self._link(tmp, final)
+        finally:
             self._fs.delete(tmp, False)
-            raise RuntimeError(f"another writer published version {n} of {self.path}")
+
+    def _link(self, tmp, final) -> bool:
+        """On local disks: a rename would replace an existing entry, a link never does."""
+        target, source = (self._jvm.java.io.File(p.toUri().getPath()).toPath() for p in (final, tmp))
+        try:
+            self._jvm.java.nio.file.Files.createLink(target, source)
+        except Py4JJavaError as e:
+            if "FileAlreadyExistsException" in e.java_exception.getClass().getName():
+                return False
+            raise
+        return True
 
     # ---------------------------------------------------------------- read
     def exists(self) -> bool:
@@ -119,11 +146,26 @@ class LayerTable:
             raise FileNotFoundError(f"layer table {self.path} has never been written")
         return f"{self.path}/{entry['data']}"
 
-    def read(self) -> DataFrame:
-        """The current rows, with the stored column order and types."""
-        entry = self.current()
+    def has_version(self, version: int) -> bool:
+        return version in self._log_entries()
+
+    def changed_partitions(self, since: int, until: int) -> list[str] | None:
+        """Partitions (``column=value``) whose rows were written anew between two versions.
+        None if all rows were, or if the table isn't partitioned."""
+        before, after = self._read_entry(since), self._read_entry(until)
+        if before["data"] != after["data"] or not after.get("partition_by"):
+            return None
+        return sorted({part.rpartition("/")[0] for part in {*before["parts"]} ^ {*after["parts"]}})
+
+    def read(self, version: int | None = None, partitions: Sequence[str] | None = None) -> DataFrame:
+        """The rows of a version (default: the newest), with the stored column order and types.
+        ``partitions`` (``column=value``) limits them to these."""
+        entry = self.current() if version is None else self._read_entry(version)
         if entry is None:
             raise FileNotFoundError(f"layer table {self.path} has never been written")
+        if partitions is not None:
+            wanted = set(partitions)
+            entry = {**entry, "parts": [p for p in entry["parts"] if p.rpartition("/")[0] in wanted]}
         schema = StructType.fromJson(entry["schema"])
         base = f"{self.path}/{entry['data']}"
         if entry.get("partition_by"):
@@ -169,7 +211,7 @@ class LayerTable:
 
     def write(self, df: DataFrame, mode: str = "enforce",
               partition_by: Sequence[str] = (), meta: dict | None = None,
-              rebalance: bool = True) -> None:
+              rebalance: bool = True, since: int | None = None) -> None:
         """Replace all rows.  ``mode`` is ``enforce``, ``evolve`` or
         ``replace`` (take the input's schema as the new one).
 
@@ -179,44 +221,63 @@ class LayerTable:
         well-sized files instead of one file per task.  Pass
         ``rebalance=False`` when the rows already arrive clustered by the
         partition columns (e.g. read from a table split the same way), to
-        save that shuffle."""
+        save that shuffle.  ``since`` is the version that the rows were made
+        from, if they come from this table; :class:`ConcurrentWrite` is raised
+        if it is no longer the newest."""
         if mode not in ("enforce", "evolve", "replace"):
             raise ValueError(f"unknown schema mode {mode!r}")
+        version = self.version if since is None else since
         aligned, schema = self._aligned(df, mode)
-        entries = self._log_entries()
-        folder = f"data-{(entries[-1] + 1) if entries else 1:06d}-{uuid.uuid4().hex[:8]}"
+        folder = f"data-{version + 1:06d}-{uuid.uuid4().hex[:8]}"
         if partition_by and rebalance:
             aligned = aligned.hint("rebalance", *partition_by)
         entry = {"data": folder, "schema": json.loads(schema.json()), "partition_by": list(partition_by),
-                 "meta": {**(self.current() or {}).get("meta", {}), **(meta or {})}}
+                 "meta": {**(self._read_entry(version).get("meta", {}) if version else {}), **(meta or {})}}
         if partition_by:
             entry["parts"] = self._write_parts(aligned, folder, partition_by)
         else:
             aligned.write.mode("errorifexists").parquet(f"{self.path}/{folder}")
-        self._publish(entry)
+        if not self._publish(entry, version + 1):
+            raise ConcurrentWrite(f"another writer changed {self.path} since version {version}")
 
-    def replace_partitions(self, df: DataFrame, meta: dict | None = None, emptied: Sequence[str] = ()) -> None:
+    def replace_partitions(self, df: DataFrame, meta: dict | None = None, emptied: Sequence[str] = (),
+                           since: int | None = None) -> None:
         """Replace only the partitions that ``df`` has rows for, and drop the
         ``emptied`` ones (``column=value``) if it has none for them.
 
         The table must be partitioned; the rows must fit its schema
-        (``enforce`` rules).  Other partitions are not touched.
+        (``enforce`` rules).  Other partitions are not touched.  ``since`` is
+        the version that the rows were made from (default: the newest).  Raises
+        :class:`ConcurrentWrite` if one of these partitions has changed since.
         """
-        entry = self.current()
-        if entry is None or not entry.get("partition_by"):
+        since = since or self.version
+        entry = self._read_entry(since) if since else {}
+        if not entry.get("partition_by"):
             raise ValueError(f"{self.path} is not a partitioned layer table")
         aligned, _ = self._aligned(df, "enforce")
         aligned = aligned.hint("rebalance", *entry["partition_by"])
         new = self._write_parts(aligned, entry["data"], entry["partition_by"])
         gone = {part.rpartition("/")[0] for part in new} | set(emptied)
-        self._publish({**entry, "parts": new + [p for p in entry["parts"] if p.rpartition("/")[0] not in gone],
-                       "meta": {**entry.get("meta", {}), **(meta or {})}})
+
+        def replaced(entry: dict, version: int) -> dict:
+            changed = self.changed_partitions(since, version)
+            if changed is None or gone & set(changed):
+                raise ConcurrentWrite(f"another writer changed the same rows of {self.path} since version {since}")
+            return {**entry, "parts": new + [p for p in entry["parts"] if p.rpartition("/")[0] not in gone]}
+
+        self._amend(replaced, meta)
+
+    def _amend(self, change: Callable[[dict, int], dict], meta: dict | None) -> None:
+        """Publish ``change`` of the newest entry, anew if another writer was faster."""
+        while True:
+            version = self.version
+            entry = self._read_entry(version)
+            entry = {**change(entry, version), "meta": {**entry.get("meta", {}), **(meta or {})}}
+            if self._publish(entry, version + 1):
+                return
 
     def set_metadata(self, meta: dict) -> None:
         """Publish the current data again with updated metadata."""
-        entry = self.current()
-        if entry is None:
+        if not self.exists():
             raise FileNotFoundError(self.path)
-        merged = dict(entry)
-        merged["meta"] = {**entry.get("meta", {}), **meta}
-        self._publish(merged)
+        self._amend(lambda entry, version: entry, meta)

@@ -179,10 +179,11 @@ def _upsert_by_key(table: LayerTable, rows: DataFrame, meta: dict) -> None:
         table.set_metadata(meta)
         return
     keys = list(specs.TRIP_KEY)
+    since = table.version
     dates = broadcast_if_small(staged.select("trip_date").distinct())
-    stored = table.read().join(dates, "trip_date", "left_semi")
+    stored = table.read(since).join(dates, "trip_date", "left_semi")
     merged = stored.join(staged.select(*keys), keys, "left_anti").unionByName(staged)
-    table.replace_partitions(merged, meta=meta)
+    table.replace_partitions(merged, meta=meta, since=since)
 
 
 # --------------------------------------------------- feed -> silver upsert

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from layerloom.sources.files import scan_json
-from layerloom.sinks.tables import LayerTable, SchemaMismatch
+from layerloom.sinks.tables import ConcurrentWrite, LayerTable, SchemaMismatch
 
 
 @pytest.fixture
@@ -68,7 +68,7 @@ def test_failed_partition_replacement_leaves_old_rows(spark, table):
     dated = lambda rows: spark.createDataFrame(rows, "x int, d string").withColumn("d", F.col("d").cast("date"))
     table.write(dated([(1, "2025-11-01"), (2, "2025-11-02")]), partition_by=["d"])
     # Made-up failure for the test: the job stops after its files are written, before the log names them.
-    publish, table._publish = table._publish, lambda entry: 1 / 0
+    publish, table._publish = table._publish, lambda entry, version: 1 / 0
     with pytest.raises(ZeroDivisionError):
         table.replace_partitions(dated([(9, "2025-11-02")]))
     table._publish = publish
@@ -95,3 +95,39 @@ def test_json_lines_keep_the_text_of_lines_that_do_not_parse(spark, tmp_path):
     rows = scan_json(spark, str(tmp_path / "feed.jsonl")).collect()
     assert sorted((r.a or 0, r.b or "", r._corrupt_record or "") for r in rows) == [
         (0, "", "plain text"), (0, "", '{"a": 2'), (0, "y", ""), (1, "x", "")]
+
+
+def dated(spark, *rows):
+    return spark.createDataFrame(list(rows), "x int, d string").withColumn("d", F.col("d").cast("date"))
+
+
+def test_overlapping_replacements_lose_no_update(spark, table):
+    table.write(dated(spark, (1, "2025-11-01"), (2, "2025-11-02")), partition_by=["d"])
+    other, since = LayerTable(spark, table.path), table.version
+    # Both writers start from the same version; the second one to finish finds a newer table.
+    table.replace_partitions(dated(spark, (8, "2025-11-01")), {"first": 1}, since=since)
+    other.replace_partitions(dated(spark, (9, "2025-11-02")), {"second": 2}, since=since)
+    assert sorted(r.x for r in table.read().collect()) == [8, 9]
+    assert (table.metadata("first"), table.metadata("second")) == (1, 2)
+    with pytest.raises(ConcurrentWrite):
+        other.replace_partitions(dated(spark, (7, "2025-11-01")), since=since)
+    with pytest.raises(ConcurrentWrite):
+        other.write(dated(spark, (7, "2025-11-01")), partition_by=["d"], since=since)
+    assert sorted(r.x for r in table.read().collect()) == [8, 9]
+
+
+def test_a_version_is_published_once(spark, table):
+    table.write(dated(spark, (1, "2025-11-01")), partition_by=["d"])
+    before = table.current()
+    assert not table._publish({**before, "parts": []}, table.version)
+    assert table.current() == before and table.version == 1
+
+
+def test_older_versions_and_what_changed_since(spark, table):
+    table.write(dated(spark, (1, "2025-11-01"), (2, "2025-11-02"), (3, "2025-11-03")), partition_by=["d"])
+    table.replace_partitions(dated(spark, (9, "2025-11-02")), emptied=["d=2025-11-03"])
+    assert table.changed_partitions(1, 2) == ["d=2025-11-02", "d=2025-11-03"]
+    assert sorted(r.x for r in table.read(1).collect()) == [1, 2, 3]
+    assert [r.x for r in table.read(partitions=["d=2025-11-02", "d=2025-11-09"]).collect()] == [9]
+    table.write(dated(spark, (5, "2025-11-01")), partition_by=["d"])
+    assert table.changed_partitions(2, 3) is None and table.changed_partitions(3, 3) == []
