@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from layerloom.config import new_run_folder, pin_utc
 from layerloom.operators.audit import RunClock, stamp_audit
 from layerloom.plans import feed as feedplan
-from layerloom.plans import layers, models, network, reports, specs, trips, zones
+from layerloom.plans import layers, models, network, overlaps, reports, specs, trips, zones
 from layerloom.plans.inputs import RawInputs
 from layerloom.plans.layers import RawSource, Warehouse
 
@@ -265,6 +265,14 @@ def duration_outliers_by_zone_pair(spark, data_dir):
     return reports.duration_outliers_by_zone_pair(lazy_silver_trips(spark, data_dir))
 
 
+def trips_under_way_by_hour(spark, data_dir, month: str = "2025-11"):
+    return overlaps.trips_under_way_by_hour(lazy_silver_trips(spark, data_dir), month)
+
+
+def shared_ride_pairs(spark, data_dir, wait_minutes: float = 5.0):
+    return overlaps.shared_ride_pairs(lazy_silver_trips(spark, data_dir), wait_minutes)
+
+
 def approx_fare_quantiles_by_zone(spark, data_dir):
     return reports.approx_fare_quantiles_by_zone(lazy_silver_trips(spark, data_dir))
 
@@ -334,6 +342,11 @@ def refresh_all_incremental(spark, data_dir):
                                           RawInputs(data_dir).zone_revisions(spark))
 
 
+def reconcile_layers(spark, data_dir):
+    """Full refresh, then every raw trip row accounted for in silver and fact, by pickup date."""
+    return layers.reconcile(spark, _refreshed(spark, data_dir, "reconcile_layers"))
+
+
 # --------------------------------------------------------------- zones
 def upsert_zone_revisions(spark, data_dir, as_of: str = "2025-12-01 00:00:00"):
     wh = new_warehouse(spark, "upsert_zone_revisions")

@@ -469,8 +469,7 @@ merged AS (
 
 MERGE_FEED_INTO_SILVER_TRIPS = f"WITH {_MERGED} SELECT * FROM merged"
 
-FACT_TRIP_AFTER_FEED_MERGE = f"""
-WITH {_MERGED},{_ZONES}
+_FACT_OF_MERGED = """
 SELECT sha256(concat_ws('||', s.vendor_id, CAST(s.tpep_pickup_datetime AS VARCHAR),
                         CAST(s.tpep_dropoff_datetime AS VARCHAR))) AS trip_sk,
        s.vendor_id, s.trip_date, s.tpep_pickup_datetime, s.tpep_dropoff_datetime, s.trip_duration,
@@ -482,6 +481,39 @@ FROM merged s
 LEFT JOIN dim pu ON s.pu_location_id = pu.location_id
 LEFT JOIN dim dro ON s.do_location_id = dro.location_id"""
 
+FACT_TRIP_AFTER_FEED_MERGE = f"WITH {_MERGED},{_ZONES} {_FACT_OF_MERGED}"
+
+FACT_TRIP_AFTER_DAILY_REFRESH = f"""
+WITH {_MERGED},
+dim AS (SELECT sha256(CAST(location_id AS VARCHAR)) AS location_sk, location_id FROM ({UPSERT_ZONE_REVISIONS}))
+{_FACT_OF_MERGED}"""
+
+RECONCILE_LAYERS = f"""
+WITH {_FACT},
+checked AS (SELECT CAST(tpep_pickup_datetime AS DATE) AS trip_date, *, ({_VALID_WHERE}) IS NOT TRUE AS rejected FROM conformed),
+raw_days AS (
+  SELECT trip_date, count(*) AS raw_rows, count(*) FILTER (rejected) AS rejected_rows,
+         count(*) FILTER (NOT rejected) - count(DISTINCT ({_KEY})) FILTER (NOT rejected) AS repeat_rows
+  FROM checked GROUP BY trip_date),
+silver_days AS (SELECT trip_date, count(*) AS n, {_cents('total_amount')} AS revenue FROM silver GROUP BY trip_date),
+fact_days AS (SELECT trip_date, count(*) AS n, {_cents('total_amount')} AS revenue FROM fact GROUP BY trip_date)
+SELECT r.trip_date, raw_rows, rejected_rows, repeat_rows, coalesce(s.n, 0) AS silver_rows, coalesce(f.n, 0) AS fact_rows,
+       CAST(coalesce(s.revenue, 0) AS DECIMAL(18,2)) AS silver_revenue,
+       CAST(coalesce(f.revenue, 0) AS DECIMAL(18,2)) AS fact_revenue
+FROM raw_days r LEFT JOIN silver_days s USING (trip_date) LEFT JOIN fact_days f USING (trip_date)"""
+
+TRIPS_UNDER_WAY_BY_HOUR = f"""
+WITH {_SILVER},
+hours AS (SELECT unnest(generate_series(TIMESTAMP '2025-11-01', TIMESTAMP '2025-11-30 23:00:00', INTERVAL 1 HOUR)) AS hour),
+within AS (
+  SELECT hour, greatest(tpep_pickup_datetime, hour) AS a, least(tpep_dropoff_datetime, hour + INTERVAL 1 HOUR) AS b
+  FROM hours JOIN silver ON tpep_pickup_datetime < hour + INTERVAL 1 HOUR AND tpep_dropoff_datetime > hour),
+steps AS (SELECT hour, a AS t, 1 AS d FROM within UNION ALL SELECT hour, b, -1 FROM within),
+running AS (SELECT hour, sum(sum(d)) OVER (PARTITION BY hour ORDER BY t) AS n FROM steps GROUP BY hour, t)
+SELECT h.hour, CAST(coalesce((SELECT max(n) FROM running r WHERE r.hour = h.hour), 0) AS BIGINT) AS peak_trips,
+       coalesce((SELECT sum(epoch_us(b) - epoch_us(a)) / 3600000000.0 FROM within w WHERE w.hour = h.hour), 0) AS mean_trips
+FROM hours h"""
+
 # ---------------------------------------------------------- single steps
 SCAN_PARQUET = "SELECT * FROM trip_records"
 

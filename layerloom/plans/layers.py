@@ -276,3 +276,20 @@ def refresh_all_incremental(spark: SparkSession, wh: Warehouse, feed_silver: Dat
           ("dim_location", lambda: build_dim_location(spark, wh)),
           ("fact_trip", lambda: update_fact_trip(spark, wh))], on_step)
     return wh.fact_trip(spark).read()
+
+
+# --------------------------------------------------------------- accounting
+def reconcile(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Account for every stored bronze trip in silver and in the fact, by
+    pickup date.  Raises :class:`~layerloom.plans.reconcile.LayersDisagree`, with
+    the dates, if rows or revenue were lost or added on the way."""
+    from layerloom.plans.reconcile import LayersDisagree, broken_dates, reconcile_layers
+
+    pin_utc(spark)
+    ensure_checkpoint_dir(spark)
+    accounts = reconcile_layers(wh.bronze_trips(spark).read(), wh.silver_trips(spark).read(),
+                                wh.fact_trip(spark).read()).checkpoint()
+    broken = [str(r.trip_date) for r in broken_dates(accounts).select("trip_date").orderBy("trip_date").collect()]
+    if broken:
+        raise LayersDisagree(f"bronze, silver and fact trips don't add up on {', '.join(broken)}")
+    return accounts

@@ -56,6 +56,9 @@ CASES = [
     ("feed_corrections", catalog.feed_corrections, sql.FEED_CORRECTIONS),
     ("merge_feed_into_silver_trips", catalog.merge_feed_into_silver_trips, sql.MERGE_FEED_INTO_SILVER_TRIPS),
     ("fact_trip_incremental", catalog.fact_trip_incremental, sql.FACT_TRIP_AFTER_FEED_MERGE),
+    ("refresh_all_incremental", catalog.refresh_all_incremental, sql.FACT_TRIP_AFTER_DAILY_REFRESH),
+    ("reconcile_layers", catalog.reconcile_layers, sql.RECONCILE_LAYERS),
+    ("trips_under_way_by_hour", catalog.trips_under_way_by_hour, sql.TRIPS_UNDER_WAY_BY_HOUR),
     ("scan_parquet", catalog.scan_parquet, sql.SCAN_PARQUET),
     ("scan_layer_table", catalog.scan_layer_table, sql.SCAN_LAYER_TABLE),
     ("audit_strip", catalog.audit_strip, sql.SILVER_TRIPS_WITHOUT_AUDIT),

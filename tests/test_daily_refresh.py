@@ -7,6 +7,7 @@ from layerloom import catalog
 from layerloom.operators.audit import strip_audit
 from layerloom.plans import feed, layers, trips
 from layerloom.plans.inputs import RawInputs
+from layerloom.plans.reconcile import LayersDisagree
 from warehouse_data import data_dir, rows_of
 
 SF = "sf0.001"
@@ -80,3 +81,12 @@ def test_removed_trips_leave_the_fact(spark, wh):
     untouched = wh.fact_trip(spark).version
     layers.update_fact_trip(spark, wh)
     assert wh.fact_trip(spark).version == untouched
+
+
+def test_lost_trips_fail_the_accounts(spark, wh):
+    assert layers.reconcile(spark, wh).count() > 25
+    fact = wh.fact_trip(spark)
+    day = fact.read().groupBy("trip_date").count().orderBy(F.desc("count")).first()
+    fact.replace_partitions(fact.read().where(F.col("trip_date") == day.trip_date).limit(day["count"] - 1))
+    with pytest.raises(LayersDisagree, match=str(day.trip_date)):
+        layers.reconcile(spark, wh)
