@@ -278,6 +278,30 @@ def refresh_all_incremental(spark: SparkSession, wh: Warehouse, feed_silver: Dat
     return wh.fact_trip(spark).read()
 
 
+# ------------------------------------------------------------ other formats
+def import_delta_silver_trips(spark: SparkSession, wh: Warehouse, path: str) -> DataFrame:
+    """Take over silver trips stored as a Delta table: the rows of its newest
+    version replace all silver trips, audit values included.  The Delta folder
+    is not changed.  A table that can't be read right, or lacks a column, raises
+    before anything is written."""
+    from layerloom.sources.delta import read_delta
+
+    pin_utc(spark)
+    rows = read_delta(spark, path)
+    rows = rows.select(*[F.col(c).cast(specs.SILVER_TRIP_TYPES[c]).alias(c) for c in specs.SILVER_TRIP_TABLE_COLUMNS])
+    wh.silver_trips(spark).write(rows, mode="enforce", partition_by=DATE_PARTITION)
+    return wh.silver_trips(spark).read()
+
+
+def export_gold_as_delta(spark: SparkSession, wh: Warehouse, folder: str) -> dict[str, int]:
+    """Publish the dimension and the fact as Delta tables below ``folder``,
+    each as a new version that replaces all rows; returns the versions."""
+    from layerloom.sinks.delta import write_delta
+
+    return {name: write_delta(table.read(), f"{folder.rstrip('/')}/{name}")
+            for name, table in (("dim_location", wh.dim_location(spark)), ("fact_trip", wh.fact_trip(spark)))}
+
+
 # --------------------------------------------------------------- accounting
 def reconcile(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Account for every stored bronze trip in silver and in the fact, by

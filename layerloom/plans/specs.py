@@ -85,6 +85,9 @@ SILVER_TRIP_COLUMNS = (
     "cbd_congestion_fee",
 )
 SILVER_TRIP_TABLE_COLUMNS = SILVER_TRIP_COLUMNS + AUDIT_COLUMNS
+SILVER_TRIP_TYPES = {s.target: s.type for s in TRIP_CONFORM} | {
+    "trip_date": "date", "trip_duration": "double",
+    "_ingested_date": "date", "_data_source": "string", "_load_timestamp": "timestamp_ntz"}
 
 # The trip fact: silver without audit, location ids replaced by keys.
 FACT_TRIP_COLUMNS = (

@@ -32,10 +32,11 @@ import json
 import uuid
 from collections.abc import Callable, Sequence
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import NullType, StructField, StructType
 
+from layerloom.sinks.once import create_once
+
 LOG_DIR = "_log"
 # Below a partition's folder, one folder for each time it was written.
 WRITTEN = "written"
@@ -97,30 +98,7 @@ class LayerTable:
 
     def _publish(self, entry: dict, version: int) -> bool:
         """Make ``entry`` the given version; False if that version exists already."""
-        log = f"{self.path}/{LOG_DIR}"
-        self._fs.mkdirs(self._hpath(log))
-        tmp = self._hpath(f"{log}/.tmp-{uuid.uuid4().hex}")
-        out = self._fs.create(tmp, False)
-        try:
-            out.write(bytearray(json.dumps(entry).encode("utf-8")))
-        finally:
-            out.close()
-        final = self._hpath(f"{log}/{version:020d}.json")
-        try:
-            return self._fs.rename(tmp, final) if self._fs.getUri().getScheme() != "file" else self._link(tmp, final)
-        finally:
-            self._fs.delete(tmp, False)
-
-    def _link(self, tmp, final) -> bool:
-        """On local disks: a rename would replace an existing entry, a link never does."""
-        target, source = (self._jvm.java.io.File(p.toUri().getPath()).toPath() for p in (final, tmp))
-        try:
-            self._jvm.java.nio.file.Files.createLink(target, source)
-        except Py4JJavaError as e:
-            if "FileAlreadyExistsException" in e.java_exception.getClass().getName():
-                return False
-            raise
-        return True
+        return create_once(self.spark, f"{self.path}/{LOG_DIR}/{version:020d}.json", json.dumps(entry))
 
     # ---------------------------------------------------------------- read
     def exists(self) -> bool:
