@@ -29,6 +29,7 @@ and two versions tell which partitions changed between them.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -54,6 +55,11 @@ def _nullable(schema: StructType) -> StructType:
     return StructType([StructField(f.name, f.dataType, True) for f in schema.fields])
 
 
+def partition_name(column: str, value: str) -> str:
+    """How a partition is named in the log and on disk; signs with a meaning in paths are written as ``%XX``."""
+    return f"{column}=" + re.sub(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", value)
+
+
 class LayerTable:
     """A versioned Parquet table at ``path`` (any Hadoop file system)."""
 
@@ -219,29 +225,30 @@ class LayerTable:
             raise ConcurrentWrite(f"another writer changed {self.path} since version {version}")
 
     def replace_partitions(self, df: DataFrame, meta: dict | None = None, emptied: Sequence[str] = (),
-                           since: int | None = None) -> None:
+                           since: int | None = None, mode: str = "enforce") -> None:
         """Replace only the partitions that ``df`` has rows for, and drop the
         ``emptied`` ones (``column=value``) if it has none for them.
 
-        The table must be partitioned; the rows must fit its schema
-        (``enforce`` rules).  Other partitions are not touched.  ``since`` is
+        The table must be partitioned; ``mode`` says whether the rows must fit
+        its schema (``enforce``) or may bring new columns (``evolve``), which are
+        NULL in all other partitions.  These are not touched.  ``since`` is
         the version that the rows were made from (default: the newest).  Raises
         :class:`ConcurrentWrite` if one of these partitions has changed since.
         """
         since = since or self.version
-        entry = self._read_entry(since) if since else {}
-        if not entry.get("partition_by"):
+        before = self._read_entry(since) if since else {}
+        if not before.get("partition_by"):
             raise ValueError(f"{self.path} is not a partitioned layer table")
-        aligned, _ = self._aligned(df, "enforce")
-        aligned = aligned.hint("rebalance", *entry["partition_by"])
-        new = self._write_parts(aligned, entry["data"], entry["partition_by"])
+        aligned, schema = self._aligned(df, mode)
+        aligned = aligned.hint("rebalance", *before["partition_by"])
+        new = self._write_parts(aligned, before["data"], before["partition_by"])
         gone = {part.rpartition("/")[0] for part in new} | set(emptied)
 
         def replaced(entry: dict, version: int) -> dict:
             changed = self.changed_partitions(since, version)
-            if changed is None or gone & set(changed):
+            if changed is None or gone & set(changed) or entry["schema"] != before["schema"]:
                 raise ConcurrentWrite(f"another writer changed the same rows of {self.path} since version {since}")
-            return {**entry, "parts": new + [p for p in entry["parts"] if p.rpartition("/")[0] not in gone]}
+            return {**entry, "schema": json.loads(schema.json()), "parts": new + [p for p in entry["parts"] if p.rpartition("/")[0] not in gone]}
 
         self._amend(replaced, meta)
 
