@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from layerloom.llm import arrays
 
 _MARK = "▁"  # stands for a space
+_OWN_MARK = "\udc81"  # a code point that no text can hold
 _WORDS = re.compile(f"{_MARK}*[^{_MARK}]+|{_MARK}+")
 #: How much worse than the worst piece a character outside the vocabulary scores.
 _UNKNOWN_PENALTY = 10.0
@@ -74,7 +75,7 @@ class PieceCodec:
             length, piece = via[end]
             end -= length
             if piece is None:
-                ids.extend(self._bytes[b] for b in reversed(text[end].encode()))
+                ids.extend(self._bytes[b] for b in reversed(text[end].replace(_OWN_MARK, _MARK).encode()))
             else:
                 ids.append(piece)
         return ids[::-1]
@@ -94,7 +95,8 @@ class PieceCodec:
         codes, counts, known = array("q"), [0], self._words
         for text in texts:
             if text:
-                marked = _MARK + text.replace(" ", _MARK)
+                # The sign for a space, where a text has it itself, must not match pieces: it is spelled in bytes.
+                marked = _MARK + text.replace(_MARK, _OWN_MARK).replace(" ", _MARK)
                 words = _WORDS.findall(marked) if self._by_word else [marked]  # no piece reaches into the next word
                 codes.extend([known[w] if w in known else self._code(w) for w in words])
             counts.append(len(codes))

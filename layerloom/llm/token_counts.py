@@ -130,6 +130,58 @@ class PieceCounts(dict):
         return sum(map(self.__getitem__, _PIECES.findall(text)))
 
 
+def _counts(tokenizer: str) -> tuple[PieceCounts, re.Pattern]:
+    """Counts of plain text pieces under the tokenizer, and a pattern for its special strings."""
+    model = Tokenizer.from_file(tokenizer)
+    config = json.loads(model.to_str())
+    if config["pre_tokenizer"]["type"] != "ByteLevel" or config["pre_tokenizer"]["add_prefix_space"]:
+        raise ValueError(f"{tokenizer} is not a byte-level model without a prefix space")
+    return PieceCounts(model), re.compile("|".join(re.escape(t["content"]) for t in config["added_tokens"]) or "(?!)")
+
+
+def split_by_tokens(docs: DataFrame, tokenizer: str, most: int) -> DataFrame:
+    """Every text cut into parts of at most ``most`` tokens, as few as white space allows.
+
+    Texts are cut before white space, where token counts add up, or inside a
+    word that has more tokens by itself; joined in order, the parts are the text.
+    Special strings in a text count as plain text.  ``tokenizer`` is as in
+    :func:`count_tokens`.
+
+    Takes ``doc_id`` and ``text``; other columns are ignored.  Returns ``doc_id``,
+    ``start`` (the tokens of the parts before), ``length`` (tokens) and ``text``.  A
+    null or empty text has one empty part.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, _ = _counts(tokenizer)
+
+        def parts(text: str) -> Iterator[tuple[int, int, str]]:
+            start, length, held = 0, 0, []
+            for word in _PIECES.findall(text):
+                n = counts[word]
+                if held and length + n > most:
+                    yield start, length, "".join(held)
+                    start, length, held = start + length, 0, []
+                if n <= most:
+                    held.append(word)
+                    length += n
+                    continue
+                # Counts don't add up inside a word.  A character has four bytes, and so four tokens, at most.
+                for i in range(0, len(word), most // 4):
+                    yield start, (n := counts.of(word[i:i + most // 4])), word[i:i + most // 4]
+                    start += n
+            if held or not start:
+                yield start, length, "".join(held)
+
+        kind = pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("text", pa.string())])
+        for batch in batches:
+            cut = [(i, *part) for i, text in zip(batch["doc_id"].to_pylist(), batch["text"])
+                   for part in parts(text.as_py() or "")]
+            yield pa.RecordBatch.from_struct_array(pa.array(cut, kind))
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, start long, length long, text string")
+
+
 def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     """``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens`` of every whole text.
 
@@ -141,12 +193,7 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Tokenizer.from_file(tokenizer)
-        config = json.loads(model.to_str())
-        if config["pre_tokenizer"]["type"] != "ByteLevel" or config["pre_tokenizer"]["add_prefix_space"]:
-            raise ValueError(f"{tokenizer} is not a byte-level model without a prefix space")
-        special = re.compile("|".join(re.escape(t["content"]) for t in config["added_tokens"]) or "(?!)")
-        counts = PieceCounts(model)
+        counts, special = _counts(tokenizer)
         for batch in batches:
             totals = []
             for text in batch["text"]:

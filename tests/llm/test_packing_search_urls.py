@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from layerloom.llm.hamming_search import CodeIndex, nearest
-from layerloom.llm.packing import best_fit, pack_sequences
+from layerloom.llm.packing import attention_cost, best_fit, best_mix, pack_sequences
 from layerloom.llm.url_rules import UNWANTED, judge_urls, site_rule, word_rule
 
 
@@ -114,3 +114,40 @@ def test_url_verdicts(spark):
     assert len(rows) == len(urls)
     with pytest.raises(ValueError, match="no whole token"):
         judge_urls(pages, [word_rule("casino"), site_rule("x/", "block").__class__("r", "block", "a+", (), 1)])
+
+
+def cheapest(lengths, sizes, cost):
+    """The least cost of all ways to share out the lengths; small cases only."""
+    best = {0: 0.0}
+    full = (1 << len(lengths)) - 1
+    total = [sum(n for i, n in enumerate(lengths) if m >> i & 1) for m in range(full + 1)]
+    price = [min((cost(s) for s in sizes if s >= t), default=float("inf")) for t in total]
+    for held in range(1, full + 1):
+        first, sub, least = held & -held, held, float("inf")
+        while sub:
+            if sub & first:
+                least = min(least, price[sub] + best[held ^ sub])
+            sub = (sub - 1) & held
+        best[held] = least
+    return best[full]
+
+
+def test_mix_of_sizes_is_near_the_cheapest():
+    rng, sizes = random.Random(9), (2048, 4096, 8192, 16384)
+    spent = least = 0.0
+    for case in range(60):
+        shape = case % 3
+        lengths = [min(16384, int(rng.lognormvariate(7 + shape, 1)) + 1) for _ in range(rng.randint(1, 9))]
+        own = sum(map(attention_cost, best_mix(np.array(lengths), sizes)[2]))
+        optimum = cheapest(lengths, sizes, attention_cost)
+        assert optimum - 1e-6 <= own <= 1.3 * optimum
+        spent, least = spent + own, least + optimum
+    assert spent < 1.03 * least
+
+
+def test_mix_never_costs_more_than_one_size():
+    lengths = np.random.default_rng(3).integers(1, 4000, 3000)
+    own = sum(map(attention_cost, best_mix(lengths, (4096, 8192, 16384))[2]))
+    for size in (4096, 8192, 16384):
+        assert own <= len(best_fit(lengths, [size])[2]) * attention_cost(size)
+    assert best_mix(np.zeros(0, np.int64), (64, 128))[2] == []

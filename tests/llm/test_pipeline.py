@@ -1,7 +1,10 @@
 """The corpus pipeline on a few made-up documents."""
 
+import os
 import random
 
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 
 
@@ -30,7 +33,27 @@ def test_stages_take_effect(spark, tmp_path):
 
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in packed} <= kept - {80, 81}
-    assert sum(r.length for r in packed) > 0
+    assert all(r.text == texts[r.doc_id] for r in packed if r.doc_id < 80 and r.doc_id > 1)
+    # Each sequence is filled without gaps, in tokens.
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ends = {}
+    for r in sorted(packed, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == ends.get(r.sequence_id, 0)
+        assert r.length == len(library.encode(r.text, add_special_tokens=False).ids)
+        ends[r.sequence_id] = r.offset + r.length
+        assert ends[r.sequence_id] <= r.sequence_size
+
+
+def test_one_row_for_each_id_keeps_all_columns(spark):
+    docs = spark.createDataFrame([(1, "a", 7, "x"), (1, "long", 8, "y"), (2, None, 9, "z")],
+                                 "doc_id long, text string, place int, place_ string")
+    rows = sorted(map(tuple, corpus_pipeline.one_per_id(docs).collect()))
+    assert rows == [(1, "long", 8, "y"), (2, None, 9, "z")]
+
+
+def test_empty_tables(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
+    assert corpus_pipeline.pack(spark, corpus_pipeline.cut_repeats(spark, docs, ""), "").count() == 0
 
 
 def test_repeated_rows_and_missing_ids(spark, tmp_path):
@@ -47,7 +70,7 @@ def test_repeated_rows_and_missing_ids(spark, tmp_path):
 
     placed = {}
     for r in corpus_pipeline.run(spark, str(tmp_path)).collect():
-        placed[r.doc_id] = placed.get(r.doc_id, 0) + r.length
+        placed[r.doc_id] = placed.get(r.doc_id, 0) + len(r.text)
     assert len([i for i in placed if i >= 0]) >= 58
     assert all(n == len(texts[i]) for i, n in placed.items() if i >= 0)
     assert sorted(n for i, n in placed.items() if i < 0) == sorted(len(r[1]) for r in unnamed)

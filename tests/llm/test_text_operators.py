@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from layerloom.llm.license_scan import TEMPLATES, scan_licenses
 from layerloom.llm.piece_codec import PieceCodec, decode_pieces, encode_pieces
 from layerloom.llm.quality import bands, examples, judge, measure
-from layerloom.llm.token_counts import count_tokens
+from layerloom.llm.token_counts import count_tokens, split_by_tokens
 
 VOCABULARIES = os.environ["TOKENIZER_DIR"]
 PIECES = os.path.join(VOCABULARIES, "piece_bpe_32k.model")
@@ -200,3 +200,25 @@ def test_scripts_spelled_in_bytes_are_kept(make_docs, spark):
         labels = spark.range(1, good + 1).selectExpr("id AS doc_id", "1 AS quality")
         kept = judge(measures, bands(*examples(measures, labels))).where("kept").count()
         assert kept >= 117, good
+
+
+def test_pieces_spell_the_space_sign(make_docs):
+    texts = ["a ▁ b", "▁", "▁▁x ▁"]
+    rows = decode_pieces(encode_pieces(make_docs(texts), PIECES), PIECES).collect()
+    assert {r.doc_id: r.text for r in rows} == dict(enumerate(texts, 1))
+
+
+@pytest.mark.parametrize("most", [8, 50])
+def test_parts_have_few_enough_tokens_and_join_to_the_text(make_docs, most):
+    texts = [t for t in odd_texts() if "<|endoftext|>" not in (t or "")] + ["one two three four five " * 30]
+    library = Tokenizer.from_file(BYTE_BPE)
+    parts = {}
+    for r in split_by_tokens(make_docs(texts), BYTE_BPE, most).collect():
+        parts.setdefault(r.doc_id, []).append((r.start, r.length, r.text))
+    for i, text in enumerate(texts, 1):
+        own, at = sorted(parts[i]), 0
+        assert "".join(t for *_, t in own) == (text or "")
+        for start, length, part in own:
+            assert start == at and length <= most
+            assert length == len(library.encode(part, add_special_tokens=False).ids)
+            at += length
