@@ -2,7 +2,8 @@
 
 Thousands of patterns can't all be tried on every URL.  Each rule is filed
 under the literal token that the fewest URLs hold.  A URL's tokens fetch the
-few rules that could fit, and only those run their regular expression.
+few rules that could fit, and only those run their regular expression.  Rules
+without such a token are tried on every URL, so few should lack one.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 @dataclass(frozen=True)
 class UrlRule:
-    """A pattern over ``host`` + ``path``; ``tokens`` stand whole in every URL that it fits."""
+    """A pattern over ``host`` + ``path``; ``tokens``, if any, stand whole in every URL that it fits."""
 
     name: str
     verdict: str
@@ -41,6 +42,45 @@ def word_rule(word: str, verdict: str = "block") -> UrlRule:
     return UrlRule(word, verdict, rf"(?i)(?:^|[^a-z0-9]){re.escape(word)}(?:[^a-z0-9]|$)", (word,), len(word))
 
 
+#: Sections of filter lists that hide parts of a page instead of judging its address.
+_HIDING = re.compile("#@?[?$%]?#")
+
+
+def filter_rule(line: str) -> UrlRule | None:
+    """The rule that a line of a public filter list states for pages.
+
+    ``||`` begins at a host or one of its subdomains, ``|`` at the start or end of
+    the address, ``*`` stands for anything and ``^`` for a sign that ends a name, or
+    for the end.  Lines with ``@@`` allow what others block.  Letter case doesn't
+    count.  As for all rules, the address is host and path, without the scheme
+    and what follows a question mark.
+
+    None for comments, for lines that hide parts of pages, and for those whose
+    options limit them to kinds of requests or to some sites.
+    """
+    name = line.strip()
+    if not name or name[0] in "![" or _HIDING.search(name):
+        return None
+    allow, text = name.startswith("@@"), name.removeprefix("@@")
+    if text.startswith("/") and text.rpartition("$")[0].endswith("/") or re.fullmatch("/.*/", text):
+        text, options = (text, "") if text.endswith("/") else text.rsplit("$", 1)
+        pattern, tokens = "(?i)" + text[1:-1], ()
+    else:
+        text, _, options = text.partition("$")
+        host, start, end = text.startswith("||"), text.startswith("|"), text.endswith("|")
+        body = re.sub(r"^\w+://", "", text.lstrip("|")) if start and not host else text.lstrip("|")
+        body = re.sub(r"\*{2,}", "*", body.rstrip("|"))
+        signs = {"*": ".*", "^": "(?:[^A-Za-z0-9_.%-]|$)"}
+        pattern = "(?is)" + ("^(?:[^/?#]*\\.)?" if host else "^" if start else "") + "".join(
+            signs.get(c) or re.escape(c) for c in body) + ("$" if end else "")
+        # A token is whole only if nothing else can go on before or after it.
+        held = ("" if start else "*") + body.lower() + ("" if end else "*")
+        tokens = tuple(re.findall(r"(?<![a-z0-9*])[a-z0-9]+(?![a-z0-9*])", held))
+    if set(filter(None, options.split(","))) - {"document", "doc", "all", "important"}:
+        return None
+    return UrlRule(name, "allow" if allow else "block", pattern, tokens, len(name) + (100_000 if allow else 10_000))
+
+
 #: Words in addresses of adult and gambling sites.
 UNWANTED = tuple(word_rule(w) for w in ("adult", "betting", "casino", "escort", "poker", "porn", "sex", "xxx"))
 
@@ -58,11 +98,8 @@ def judge_urls(pages: DataFrame, rules: Iterable[UrlRule]) -> DataFrame:
     ``allow``.
     """
     rules = list(rules)
-    for rule in rules:
-        if not rule.tokens:
-            raise ValueError(f"rule {rule.name!r} holds no whole token to file it under")
     table = pages.sparkSession.createDataFrame(
-        [(r.name, r.verdict, r.pattern, r.weight, t) for r in rules for t in r.tokens],
+        [(r.name, r.verdict, r.pattern, r.weight, t) for r in rules for t in r.tokens or ("",)],
         "rule string, verdict string, pattern string, weight int, token string")
 
     rest = F.expr("CASE WHEN locate('://', url) > 0 THEN substr(url, locate('://', url) + 3) ELSE '' END")
@@ -71,6 +108,8 @@ def judge_urls(pages: DataFrame, rules: Iterable[UrlRule]) -> DataFrame:
              .select("page_id", F.translate("host", _UPPER, _LOWER).alias("host"),
                      F.regexp_extract(F.expr("substr(rest, length(host) + 1)"), "^[^?#]*", 0).alias("path")))
     words = F.array_distinct(F.split(F.translate(F.concat("host", "path"), _UPPER, _LOWER), "[^a-z0-9]+"))
+    if not all(r.tokens for r in rules):
+        words = F.array_union(words, F.array(F.lit("")))
     tokens = parts.select("*", F.explode(words).alias("token"))
 
     uses = tokens.join(table.select("token").distinct(), "token").groupBy("token").count()

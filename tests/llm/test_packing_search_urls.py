@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from layerloom.llm.hamming_search import CodeIndex, nearest
 from layerloom.llm.packing import attention_cost, best_fit, best_mix, pack_sequences
-from layerloom.llm.url_rules import UNWANTED, judge_urls, site_rule, word_rule
+from layerloom.llm.url_rules import UNWANTED, UrlRule, filter_rule, judge_urls, site_rule, word_rule
 
 
 def test_every_unit_is_packed_once(make_docs):
@@ -112,8 +112,41 @@ def test_url_verdicts(spark):
     assert {r.page_id: (r.host, r.path, r["rule"], r.verdict) for r in rows} == {
         i: plain_verdict(u) for i, u in enumerate(urls)}
     assert len(rows) == len(urls)
-    with pytest.raises(ValueError, match="no whole token"):
-        judge_urls(pages, [word_rule("casino"), site_rule("x/", "block").__class__("r", "block", "a+", (), 1)])
+    # A rule without a whole token is tried on every URL.
+    rows = judge_urls(pages, [word_rule("casino"), UrlRule("r", "block", "oker|OKER", (), 1)]).collect()
+    assert {urls[r.page_id] for r in rows if r["rule"] == "r"} == {"http://x.org/a/POKER/xxx"}
+
+
+@pytest.mark.parametrize("line,fitting,others", [
+    ("||ads.example.com^", ["ads.example.com", "x.ads.example.com/a"], ["badads.example.com", "ads.example.com.org/", "a.org/ads.example.com"]),
+    ("/banner/*/img^", ["a.org/banner/1/2/img", "a.org/banner/x/img/"], ["a.org/banner/img", "a.org/banner/x/imgs"]),
+    ("|https://a.org/x|", ["a.org/x"], ["a.org/xy", "b.a.org/x"]),
+    ("advert", ["a.org/MyAdverts"], ["a.org/adv"]),
+    ("/ban+er[0-9]/", ["a.org/bannner7"], ["a.org/banner"]),
+    ("@@||good.org^$document", ["good.org/"], ["bad.org/"])])
+def test_lines_of_filter_lists(line, fitting, others):
+    rule = filter_rule(line)
+    for url in fitting + others:
+        assert bool(re.search(rule.pattern, url)) == (url in fitting), url
+        assert url in others or set(rule.tokens) <= set(re.split("[^a-z0-9]+", url.lower()))
+
+
+def test_thousands_of_filters_equal_trying_each(spark):
+    rng = random.Random(11)
+    word = lambda: "".join(rng.choices("abcde", k=rng.randint(1, 4)))
+    shapes = ["||{0}.{1}^", "||{0}.{1}/{2}", "/{0}/", "-{0}-{1}", "@@||{0}.{1}^", "/{0}*{1}/", "|{0}.{1}/|", "{0}{1}{2}{0}", "{0}/{1}^"]
+    lines = sorted({rng.choice(shapes).format(word(), word(), word()) for _ in range(3000)})
+    skipped = ["! comment", "[Adblock Plus 2.0]", "example.com##.ad", "||x.org^$third-party", "", "a.org#@#.ad"]
+    rules = [r for r in map(filter_rule, lines + skipped) if r]
+    assert len(rules) == len(lines) > 2000
+    urls = [f"http://{word()}.{word()}/{'/'.join(rng.choice(['{}', '{}-{}-', '{}{}']).format(word(), word()) for _ in range(3))}"
+            for _ in range(300)]
+    compiled = [(re.compile(r.pattern), r) for r in rules]
+    rows = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()
+    assert len(rows) == len(urls)
+    for r in rows:
+        fits = [(-x.weight, x.name, x.verdict) for p, x in compiled if p.search(urls[r.page_id][7:])]
+        assert (r["rule"], r.verdict) == (min(fits)[1:] if fits else (None, "allow"))
 
 
 def cheapest(lengths, sizes, cost):
