@@ -10,6 +10,7 @@ swallowed, so a later layer is never rebuilt from a stale one.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
@@ -19,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from layerloom.config import ensure_checkpoint_dir, pin_utc
 from layerloom.operators.audit import RunClock, stamp_audit
 from layerloom.plans import specs, trips
-from layerloom.sinks.tables import LayerTable
+from layerloom.sinks.once import create_once, hadoop_path
+from layerloom.sinks.tables import ConcurrentWrite, LayerTable
 from layerloom.sources.files import read_raw
 
 # Trip tables are split into one folder per trip date.
@@ -53,6 +55,10 @@ class Warehouse:
     def dim_location(self, spark): return self.table(spark, "gold/dim_location")
     def fact_trip(self, spark): return self.table(spark, "gold/fact_trip")
 
+    def tables(self, spark) -> dict[str, LayerTable]:
+        return {name: getattr(self, name)(spark) for name in (
+            "bronze_trips", "bronze_locations", "silver_trips", "silver_locations", "dim_location", "fact_trip")}
+
 
 # ------------------------------------------------------------------ bronze
 def load_bronze(spark: SparkSession, source: RawSource, table: LayerTable,
@@ -181,7 +187,62 @@ def refresh_all(spark, trips_source: RawSource, zones_source: RawSource, wh: War
     clock = clock or RunClock()
     refresh_trips(spark, trips_source, wh, clock, on_step)
     refresh_locations(spark, zones_source, wh, clock, on_step)
-    return refresh_gold(spark, wh, on_step)
+    fact = refresh_gold(spark, wh, on_step)
+    _record_refresh(spark, wh)
+    return fact
+
+
+# ----------------------------------------------------------- earlier refreshes
+REFRESH_LOG = "_refreshes"
+
+
+class RefreshGone(RuntimeError):
+    """The state to restore was never recorded or is no longer whole in storage."""
+
+
+def _refreshes(spark: SparkSession, wh: Warehouse) -> list[dict]:
+    """The states that refreshes left: for every table its version, files and bytes, and
+    ``before``, the place in this list (from 1) of the state that the refresh replaced."""
+    folder, fs = hadoop_path(spark, f"{wh.root.rstrip('/')}/{REFRESH_LOG}")
+    names = [st.getPath().toString() for st in fs.listStatus(folder)] if fs.exists(folder) else []
+    names = [n for n in names if n.endswith(".json")]
+    return [json.loads(r.value) for r in spark.read.text(names, wholetext=True).select(
+        "value", "_metadata.file_name").orderBy("file_name").collect()] if names else []
+
+
+def _record_refresh(spark: SparkSession, wh: Warehouse, before: int | None = None) -> None:
+    """Note the versions that the tables have now, as the state after the newest one or after ``before``."""
+    last = len(_refreshes(spark, wh))
+    tables = {name: [t.version, *t.stored_size(t.version)] for name, t in wh.tables(spark).items()}
+    entry = json.dumps({"before": last if before is None else before, "tables": tables})
+    if not create_once(spark, f"{wh.root.rstrip('/')}/{REFRESH_LOG}/{last + 1:020d}.json", entry):
+        raise ConcurrentWrite(f"another refresh of {wh.root} ended at the same time")
+
+
+def restore_earlier_refresh(spark: SparkSession, wh: Warehouse, back: int = 1) -> DataFrame:
+    """Return all six tables to their rows after an earlier full refresh,
+    ``back`` refreshes before the newest; returns the fact.
+
+    Raises :class:`RefreshGone`, and changes no table, if any of them no longer
+    has that state whole in storage.  The restored state is recorded at the end
+    only, so after a stop part-way the same call reaches the same state."""
+    if back < 1:
+        raise ValueError("back must be at least 1")
+    log = _refreshes(spark, wh)
+    at = len(log)
+    for _ in range(back):
+        at = log[at - 1]["before"] if at else 0
+    if not at:
+        raise RefreshGone(f"{wh.root} has no full refresh {back} before the newest")
+    state, tables = log[at - 1], wh.tables(spark)
+    gone = [n for n, (version, *size) in state["tables"].items()
+            if not tables[n].has_version(version) or tables[n].stored_size(version) != size]
+    if gone:
+        raise RefreshGone(f"files of {', '.join(gone)} are missing from storage")
+    for name, (version, *_) in state["tables"].items():
+        tables[name].restore(version)
+    _record_refresh(spark, wh, state["before"])
+    return wh.fact_trip(spark).read()
 
 
 # --------------------------------------------------------------- reprocess

@@ -261,6 +261,19 @@ class LayerTable:
             if self._publish(entry, version + 1):
                 return
 
+    def stored_size(self, version: int) -> list[int]:
+        """Files and bytes that a version has in storage; less than once written if some are gone."""
+        entry = self._read_entry(version)
+        base = f"{self.path}/{entry['data']}"
+        folders = [f"{base}/{part}" for part in entry["parts"]] if entry.get("partition_by") else [base]
+        found = [self._fs.getContentSummary(p) for p in map(self._hpath, folders) if self._fs.exists(p)]
+        return [sum(f.getFileCount() for f in found), sum(f.getLength() for f in found)]
+
+    def restore(self, version: int) -> None:
+        """Make an older version's rows, schema and metadata the newest version again."""
+        if not self._publish(self._read_entry(version), (newest := self.version) + 1):
+            raise ConcurrentWrite(f"another writer changed {self.path} since version {newest}")
+
     def set_metadata(self, meta: dict) -> None:
         """Publish the current data again with updated metadata."""
         if not self.exists():
