@@ -7,7 +7,7 @@ numeric text is trimmed first, so feeds that send ``" 12"`` still convert.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -71,6 +71,14 @@ def conform(df: DataFrame, specs: Sequence[ColumnSpec], keep: Iterable[str] = ()
     return df.select(*cols)
 
 
+def unify(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """``df`` with the columns named in ``types``, in whatever letter case it has
+    them, under these names and types.  Other columns stay as they are."""
+    names = {n.lower(): n for n in types}
+    return df.select(*[F.col(f"`{c}`").try_cast(types[names[c.lower()]]).alias(names[c.lower()]) if c.lower() in names
+                       else F.col(f"`{c}`") for c in df.columns])
+
+
 def project(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Select the published columns in their fixed order."""
     return df.select(*[F.col(f"`{n}`") for n in names])

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from layerloom.config import pin_utc
 from layerloom.operators.audit import RunClock, stamp_audit
-from layerloom.plans import trips
+from layerloom.operators.conform import unify
+from layerloom.plans import specs, trips
 from layerloom.plans.layers import BUILT_FROM, DATE_PARTITION, Warehouse
 from layerloom.sinks.once import hadoop_path
 from layerloom.sinks.tables import partition_name
@@ -42,7 +43,8 @@ def load_trip_files(spark: SparkSession, wh: Warehouse, folder: str, clock: RunC
     """Load new and changed files of ``folder`` into bronze, then bring silver up to date.
 
     Returns the names of the files loaded, in order.  ``_data_source`` is the
-    name of a row's file.  A file's rows and the mark that records it are
+    name of a row's file.  Files of several years can differ in the types, number
+    and letter case of their columns; bronze has each column once.  A file's rows and the mark that records it are
     published together: a load that fails leaves the earlier version in place,
     raises, and is made good by the next run."""
     pin_utc(spark)
@@ -50,7 +52,8 @@ def load_trip_files(spark: SparkSession, wh: Warehouse, folder: str, clock: RunC
     for name, mark in sorted(published_files(spark, folder).items()):
         if table.metadata(f"file:{name}") == mark:
             continue
-        rows, meta = stamp_audit(read_raw(spark, f"{folder}/{name}", "parquet"), name, clock), {f"file:{name}": mark}
+        raw = unify(read_raw(spark, f"{folder}/{name}", "parquet"), specs.RAW_TRIP_TYPES)
+        rows, meta = stamp_audit(raw, name, clock), {f"file:{name}": mark}
         if table.partition_by == [FILE_PARTITION]:
             table.replace_partitions(rows, meta, emptied=[partition_name(FILE_PARTITION, name)], mode="evolve")
         else:

@@ -15,6 +15,12 @@ RAW_TRIP_COLUMNS = (
     "cbd_congestion_fee",
 )
 
+# Their types in the newest files.  Older files have the same columns under other types and letter cases.
+RAW_TRIP_TYPES = {c: "double" for c in RAW_TRIP_COLUMNS} | {
+    "VendorID": "int", "tpep_pickup_datetime": "timestamp_ntz", "tpep_dropoff_datetime": "timestamp_ntz",
+    "passenger_count": "bigint", "RatecodeID": "bigint", "store_and_fwd_flag": "string",
+    "PULocationID": "int", "DOLocationID": "int", "payment_type": "bigint"}
+
 # Raw trip column -> conformed name and type, in source order.
 TRIP_CONFORM = (
     ColumnSpec("VendorID", "vendor_id", "string", via="int"),

@@ -91,3 +91,18 @@ def test_only_one_object_on_a_line(spark):
     df = spark.createDataFrame([(line,) for line in lines], "payload string")
     assert {r.payload: r.p for r in df.select("payload", line_problem("payload").alias("p")).collect()} == lines
     assert [r.a for r in object_fields(df, "payload", ["a"]).collect()] == ["1", "1"]
+
+
+def test_only_plain_numbers_and_times_are_read(spark):
+    from pyspark.sql import functions as F
+
+    from layerloom.operators.conform import convert
+    # Made-up texts: casts alone would take the first row of each for a value.
+    texts = {"double": (["12d", "0x1p3", "abc", "N/A", "", "1,5", "1 2", "NaN"],
+                        {"12": 12.0, " 1.50 ": 1.5, "-3.": -3.0, ".5": 0.5, "+1e2": 100.0}),
+             "timestamp_ntz": (["2025-11-01T08:00:00+05:00", "2025-11-01 08:00:00Z", "2025", "2025-11-01", "08:00:00", "2025-13-01 00:00:00"],
+                               {"2025-11-01 08:00:00": "2025-11-01 08:00:00", "2025-11-01T08:00:00.25": "2025-11-01 08:00:00.25"})}
+    for kind, (other, read) in texts.items():
+        df = spark.createDataFrame([(t,) for t in [*other, *read]], "t string")
+        found = {r.t: r.v for r in df.select("t", convert(F.col("t"), df.schema["t"].dataType, kind).cast("string").alias("v")).collect()}
+        assert found == {t: None for t in other} | {t: str(v) for t, v in read.items()}
