@@ -38,19 +38,18 @@ class _Words:
 
 
 def _match_blocks(table: pa.Table) -> pa.Table:
-    """Which keys of a bucket meet an indexed block of the same words in another shard."""
+    """Which keys of a bucket meet an indexed block of the same words in another shard.
+
+    The last bit of a key tells whether its own block is indexed."""
     sent = [np.frombuffer(k, np.uint32) for k in table["keys"].to_pylist()]
-    sizes = [len(k) for k in sent]
-    keys = np.concatenate(sent)
-    indexed = np.concatenate([np.unpackbits(np.frombuffer(b, np.uint8), count=n)
-                              for b, n in zip(table["blocks"].to_pylist(), sizes)])
+    keys, indexed = np.divmod(np.concatenate(sent), 2)
     order = np.argsort(keys, kind="stable")
     first = np.flatnonzero(np.append(True, keys[order][1:] != keys[order][:-1]))
     size = np.diff(np.append(first, len(keys)))
     met = (size > 1) & (np.add.reduceat(indexed[order].astype(np.int64), first) > 0)
     hits = np.zeros(len(keys), bool)
     hits[order] = np.repeat(met, size)
-    return shards.answer(table["shard"].to_pylist(), table["bucket"][0].as_py(), hits, sizes)
+    return shards.answer(table["shard"].to_pylist(), table["bucket"][0].as_py(), hits, [len(k) for k in sent])
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
@@ -79,13 +78,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
 
     def ask_blocks(shard: int, docs: pa.Table) -> pa.Table:
         _, anchored, keys, where, _ = probes(_Words(docs))
-        indexed = np.zeros(len(keys), np.uint8)
+        indexed = np.zeros(len(keys), np.uint32)
         indexed[where[anchored]] = 1
         place, short = shards.halves(keys)
-        out = shards.pack(shard, layout, place, short)
-        flags = shards.pack(shard, layout, place, indexed)
-        bits = [np.packbits(np.frombuffer(b, np.uint8)).tobytes() for b in flags["keys"].to_pylist()]
-        return out.append_column("blocks", pa.array(bits, pa.binary()))
+        return shards.pack(shard, layout, place, short & ~np.uint32(1) | indexed)
 
     def candidates(text: _Words, met: pa.Table) -> tuple[np.ndarray, ...]:
         at, anchored, keys, where, count = probes(text)
@@ -115,9 +111,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
             "n_words": np.diff(text.first),
             "n_removed": np.diff(np.append(0, np.cumsum(gone))[text.first]), "n_passages": np.diff(passages)})
 
-    met = (shards.each_shard(dealt, ask_blocks, shards.REQUEST + ", blocks binary")
-           .groupBy("bucket").applyInArrow(_match_blocks, shards.REPLY))
-    repeated = shards.shared_keys(shards.each_answered_shard(dealt, [met], ask_windows, shards.REQUEST))
+    met = shards.exchange(shards.each_shard(dealt, ask_blocks, shards.REQUEST), layout, _match_blocks)
+    repeated = shards.shared_keys(shards.each_answered_shard(dealt, [met], ask_windows, shards.REQUEST), layout)
     return (shards.each_answered_shard(dealt, [met, repeated], cut,
                                        "doc_id long, text binary, n_words long, n_removed long, n_passages long")
             .withColumn("text", F.col("text").cast("string")))

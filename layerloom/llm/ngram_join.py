@@ -240,7 +240,7 @@ def join_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
             "text": pa.array([t if b > a else None for t, a, b in zip(docs["text"].to_pylist(), ends, ends[1:])],
                              pa.binary())})
 
-    met = shards.shared_keys(shards.each_shard(dealt, ask, shards.REQUEST), np.uint32)
+    met = shards.shared_keys(shards.each_shard(dealt, ask, shards.REQUEST), layout, np.uint32)
     sets = stored(shards.each_answered_shard(
         dealt, [met], rows, "doc_id long, n_ngrams long, content long, keys array<long>, parity array<long>, text binary"),
         "ngram-sets")

@@ -157,9 +157,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
                          "n_removed": np.diff(offsets) - np.diff(left),
                          "n_spans": np.diff(np.searchsorted(starts, offsets))})
 
-    met = (shards.each_shard(dealt, ask_stretches, shards.REQUEST)
-           .groupBy("bucket").applyInArrow(_match_stretches, shards.REPLY))
-    repeated = shards.shared_keys(shards.each_answered_shard(dealt, [met], ask_strings, shards.REQUEST))
+    met = shards.exchange(shards.each_shard(dealt, ask_stretches, shards.REQUEST), layout, _match_stretches, bits=3)
+    repeated = shards.shared_keys(shards.each_answered_shard(dealt, [met], ask_strings, shards.REQUEST), layout)
     return shards.each_answered_shard(dealt, [met, repeated], cut,
                                       "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
 

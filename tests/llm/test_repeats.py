@@ -5,7 +5,9 @@ from collections import Counter
 
 import pytest
 
+from layerloom.llm import shards
 from layerloom.llm.block_repeats import remove_repeated_passages
+from layerloom.llm.ngram_join import join_similar
 from layerloom.llm.suffix_repeats import remove_repeated_strings
 
 
@@ -70,3 +72,26 @@ def test_strings_match_plain_counting(make_docs, seed, length):
 def test_no_documents(make_docs):
     empty = make_docs(["a"]).where("false")
     assert remove_repeated_passages(empty).count() == remove_repeated_strings(empty).count() == 0
+
+
+def test_relays_change_no_result(make_docs, monkeypatch):
+    docs = make_docs(texts(5))
+    runs = (remove_repeated_passages, remove_repeated_strings, join_similar)
+    direct = [sorted(map(tuple, run(docs).collect())) for run in runs]
+    monkeypatch.setattr(shards, "ROW_KEYS", 1 << 20)  # one region for all buckets, and relays for two shards each
+    layout = shards.Layout.of(docs, "text", 0.2)
+    assert layout.span == layout.buckets > 1 and 1 < layout.gather < layout.shards
+    assert [sorted(map(tuple, run(docs).collect())) for run in runs] == direct
+
+
+@pytest.mark.parametrize("terabytes", [0.001, 0.03, 1, 100])
+@pytest.mark.parametrize("keys_per_byte", [0.02, 0.1, 0.2])
+def test_rows_hold_many_keys_on_any_corpus(terabytes, keys_per_byte):
+    total = int(terabytes * 1e12)
+    layout = shards.Layout.for_bytes(total, keys_per_byte)
+    keys = total * keys_per_byte
+    regions = -(-layout.buckets // layout.span)
+    assert keys / layout.shards / regions >= 100
+    if layout.span > 1:
+        assert keys / (-(-layout.shards // layout.gather) * layout.buckets) >= 100
+        assert keys / (-(-layout.shards // layout.gather) * regions) < 1 << 22  # what a relay holds
