@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from layerloom.config import new_run_folder, pin_utc
 from layerloom.operators.audit import RunClock, stamp_audit
 from layerloom.plans import feed as feedplan
-from layerloom.plans import layers, models, network, overlaps, reports, specs, trips, zones
+from layerloom.plans import layers, models, network, overlaps, reports, specs, taxis, trips, zones
 from layerloom.plans.inputs import RawInputs
 from layerloom.plans.layers import RawSource, Warehouse
 
@@ -273,6 +273,10 @@ def shared_ride_pairs(spark, data_dir, wait_minutes: float = 5.0):
     return overlaps.shared_ride_pairs(lazy_silver_trips(spark, data_dir), wait_minutes)
 
 
+def fewest_taxis(spark, data_dir, wait_minutes: float = 15.0):
+    return taxis.fewest_taxis(lazy_silver_trips(spark, data_dir), wait_minutes)
+
+
 def approx_fare_quantiles_by_zone(spark, data_dir):
     return reports.approx_fare_quantiles_by_zone(lazy_silver_trips(spark, data_dir))
 

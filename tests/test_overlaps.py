@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from layerloom.plans.overlaps import shared_ride_pairs, trips_under_way_by_hour
+from layerloom.plans.taxis import fewest_taxis
 
 SCHEMA = ("vendor_id string, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
           "pu_location_id int, do_location_id int")
@@ -66,3 +67,45 @@ def test_trips_under_way_equal_a_count_at_every_change(spark):
 def test_hours_without_trips(spark):
     rows = trips_under_way_by_hour(frame(spark, []), "2025-02").collect()
     assert len(rows) == 28 * 24 and {(r.peak_trips, r.mean_trips) for r in rows} == {(0, 0.0)}
+
+
+def fleet(trips, wait):
+    """Sends the taxi that has waited longest to each pickup in turn; in order of pickups, all arrivals are known."""
+    waiting, taxis = {}, []
+    for trip in sorted(trips, key=lambda t: (t[1], t[2], t[0], t[4])):
+        vendor, begin, end, start_zone, end_zone = trip
+        queue = [w for w in waiting.get(start_zone, []) if w[0][0] >= begin - wait]
+        free = min((w for w in queue if w[0][0] <= begin), default=None)
+        if free:
+            queue.remove(free)
+            taxi = free[1]
+            taxis[taxi] = (*taxis[taxi][:5], taxis[taxi][5] + 1, end)
+        else:
+            taxi = len(taxis)
+            taxis.append((vendor, begin, end, start_zone, end_zone, 1, end))
+        waiting[start_zone] = queue
+        waiting.setdefault(end_zone, []).append(((end, begin, vendor, start_zone), taxi))
+    return sorted(taxis)
+
+
+def city_trips(n, seed):
+    """Short trips between few zones, one of them very busy, with many equal times."""
+    rng = random.Random(seed)
+    made = set()
+    while len(made) < n:
+        begin = START + timedelta(minutes=rng.randint(0, 600), microseconds=rng.choice([0, 0, 1]))
+        zones = [132 if rng.random() < 0.6 else rng.randint(1, 3) for _ in range(2)]
+        made.add((rng.choice(["1", "2", "10"]), begin, begin + timedelta(minutes=rng.randint(1, 40)), *zones))
+    return sorted(made)
+
+
+@pytest.mark.parametrize("wait,stretch,seed", [(15, 60, 1), (15, 7, 2), (0, 30, 3), (2, 1, 4), (1000, 60, 5)])
+def test_fleet_equals_a_plain_loop(spark, wait, stretch, seed):
+    trips = city_trips(900, seed)
+    taxis = sorted(tuple(r) for r in fewest_taxis(frame(spark, trips), wait, stretch).collect())
+    assert taxis == fleet(trips, timedelta(minutes=wait))
+    assert sum(t[5] for t in taxis) == len(trips)
+
+
+def test_no_trips_need_no_taxis(spark):
+    assert fewest_taxis(frame(spark, [])).count() == 0
