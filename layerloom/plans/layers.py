@@ -32,11 +32,12 @@ BUILT_FROM = "built_from"
 
 @dataclass(frozen=True)
 class RawSource:
-    """A raw input file: path, format name and audit label."""
+    """A raw input file: path, format name and audit label, and whether fields of a CSV file may hold line breaks."""
 
     path: str
     fmt: str
     label: str
+    line_breaks: bool = True
 
 
 @dataclass(frozen=True)
@@ -66,7 +67,7 @@ def load_bronze(spark: SparkSession, source: RawSource, table: LayerTable,
     """Raw rows unchanged plus audit columns; the table's schema evolves
     (new source columns are appended, missing ones stored as NULL)."""
     pin_utc(spark)
-    raw = read_raw(spark, source.path, source.fmt)
+    raw = read_raw(spark, source.path, source.fmt, line_breaks=source.line_breaks)
     table.write(stamp_audit(raw, source.label, clock), mode="evolve")
 
 

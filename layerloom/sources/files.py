@@ -15,13 +15,17 @@ ALLOWED_FORMATS = ("csv", "json", "parquet")
 CORRUPT_COLUMN = "_corrupt_record"
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
+             line_breaks: bool = True) -> DataFrame:
     """CSV with a header line.  Without a schema, types are inferred (one
     extra pass over the file); pass a schema in production to skip it.
     Empty fields become NULL; quoted text such as ``N/A`` stays text.  Quoted
-    fields may hold line breaks and doubled quotes."""
+    fields may hold doubled quotes and line breaks.  A file with line breaks
+    in fields can only be read from its start, by one task; with
+    ``line_breaks=False``, which such files must not use, many tasks share a
+    large file."""
     reader = (spark.read.option("header", True).option("mode", "PERMISSIVE")
-              .option("escape", '"').option("multiLine", True)
+              .option("escape", '"').option("multiLine", line_breaks)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
@@ -49,15 +53,17 @@ _READERS = {"csv": scan_csv, "json": scan_json, "parquet": scan_parquet}
 
 
 def read_raw(spark: SparkSession, path: str, fmt: str,
-             schema: StructType | str | None = None) -> DataFrame:
-    """Read a raw file by format name from :data:`ALLOWED_FORMATS`.
+             schema: StructType | str | None = None, line_breaks: bool = True) -> DataFrame:
+    """Read a raw file by format name from :data:`ALLOWED_FORMATS`;
+    ``line_breaks`` is that of :func:`scan_csv`.
 
     Raises ``ValueError`` for any other name (``CSV`` and ``xml`` included).
     """
     if fmt not in _READERS:
         raise ValueError(
             f"unsupported raw format {fmt!r}; expected one of {', '.join(ALLOWED_FORMATS)}")
-    return _READERS[fmt](spark, path, schema)
+    options = {"line_breaks": line_breaks} if fmt == "csv" else {}
+    return _READERS[fmt](spark, path, schema, **options)
 
 
 def read_as(spark: SparkSession, path: str, fmt: str, schema: StructType) -> DataFrame:

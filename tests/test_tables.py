@@ -89,6 +89,25 @@ def test_csv_with_quotes_and_line_breaks(spark, tmp_path):
     assert [r.name for r in scan_csv(spark, str(tmp_path / "zones.csv")).orderBy("id").collect()] == names
 
 
+def test_large_csv_is_shared_between_tasks(spark, tmp_path):
+    from layerloom.plans.layers import RawSource, Warehouse, load_bronze_trips
+    from layerloom.sources.files import scan_csv
+    path = str(tmp_path / "trips.csv")
+    with open(path, "w") as f:
+        f.write("id,name\n" + "".join(f'{i},"the ""{i}"", one"\n' for i in range(20_000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        whole, shared = scan_csv(spark, path), scan_csv(spark, path, line_breaks=False)
+        assert whole.rdd.getNumPartitions() == 1 < shared.rdd.getNumPartitions()
+        assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, shared.collect()))
+        wh = Warehouse(f"{tmp_path}/wh")
+        load_bronze_trips(spark, RawSource(path, "csv", "trips", line_breaks=False), wh)
+        assert wh.bronze_trips(spark).read().count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_json_lines_keep_the_text_of_lines_that_do_not_parse(spark, tmp_path):
     # Made-up lines for the test.
     (tmp_path / "feed.jsonl").write_text('{"a": 1, "b": "x"}\n{"a": 2\n{"b": "y"}\nplain text\n')
