@@ -6,6 +6,10 @@ transition carries how many tokens the text has gained or lost.  Where white
 space follows a word, every state leads back to the start, so the texts are
 cut there: a piece maps to one count whatever came before it, equal pieces are
 read once, and a running sum joins them.
+
+Long texts are cut into chunks that many tasks read at once, also inside a word.
+A chunk then becomes a map from the state before it to the state after it and
+the count between, and the maps of a text are joined in a tree.
 """
 
 from __future__ import annotations
@@ -13,18 +17,29 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
+from hashlib import blake2b
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from layerloom.llm.components import stored
+
 #: Characters with the Unicode property White_Space.
 _SPACE = "\t-\r \x85\xa0  -     　"
 _PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 #: How byte-level tokenizers part ASCII text before they merge bytes.
 _ASCII_PARTS = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+"
                           r"|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
+_IS_SPACE = re.compile(f"[{_SPACE}]").match
+_SHORT_FORM = re.compile("'[A-Za-z]")
+
+#: A state of the transducer: vocabulary prefixes in progress, the token before each, and the count there.
+State = tuple[tuple[int, str | None, int], ...]
+START: State = ((0, None, 0),)
 
 
 def _byte_letters() -> list[str]:
@@ -49,7 +64,7 @@ class TokenTransducer:
         added = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
         byte_of = {c: b for b, c in enumerate(letters)}
         self._letters, self._step, self._token = letters, {}, [None]  # prefix tree: (node, byte) -> node
-        for token in tokenizer.get_vocab(with_added_tokens=False):
+        for token in sorted(tokenizer.get_vocab(with_added_tokens=False)):  # states are the same in every task
             if token in added:
                 continue
             node = 0
@@ -60,12 +75,20 @@ class TokenTransducer:
                     self._token.append(None)
                 node = self._step[key]
             self._token[node] = token
+        self._longest = max(map(len, filter(None, self._token)))
+        self._read_block = lru_cache(20_000)(self.read)
         self._apart: dict[tuple[str, str], bool] = {}
         self._forget()
 
     def _forget(self) -> None:
-        start = ((0, None, 0),)
-        self._ids, self._states, self._moves = {start: 0}, [start], [{}]
+        self._ids, self._states, self._moves = {START: 0}, [START], [{}]
+
+    def _id(self, state: State) -> int:
+        if state not in self._ids:
+            self._ids[state] = len(self._states)
+            self._states.append(state)
+            self._moves.append({})
+        return self._ids[state]
 
     def _keeps_apart(self, left: str | None, right: str) -> bool:
         if left is None:
@@ -89,23 +112,47 @@ class TokenTransducer:
             if count is None and token is not None and self._keeps_apart(before, token):
                 last, count = token, so_far + 1
         going.append((0, last, count))
-        after = tuple((node, before, so_far - count) for node, before, so_far in going)
-        if after not in self._ids:
-            self._ids[after] = len(self._states)
-            self._states.append(after)
-            self._moves.append({})
-        move = self._moves[state][byte] = self._ids[after], count
+        after = self._id(tuple((node, before, so_far - count) for node, before, so_far in going))
+        move = self._moves[state][byte] = after, count
         return move
 
-    def count(self, part: bytes) -> int:
+    def read(self, part: bytes, before: State = START) -> tuple[State, int]:
+        """The state after the bytes, and how many tokens they add."""
         if len(self._states) > self._most:
             self._forget()
-        state, total, moves = 0, 0, self._moves
+        state, total, moves = self._id(before), 0, self._moves
         for byte in part:
             move = moves[state].get(byte)
             state, change = move if move is not None else self._compile(state, byte)
             total += change
-        return total
+        return self._states[state], total
+
+    def count(self, part: bytes) -> int:
+        return self.read(part)[1]
+
+    def likely_states(self, recent: bytes) -> set[State]:
+        """States that a long run of bytes with this end can lead to.
+
+        Some token of the run begins among the first bytes here, so reading
+        starts at each of them.  Most starts soon lead to the same state.
+        """
+        states: set[State] = set()
+        for i in range(len(recent)):
+            if i < self._longest:
+                states.add(START)
+            states = {self.read(recent[i:i + 1], state)[0] for state in states}
+        return states
+
+    def state_map(self, part: bytes, states: set[State], block: int = 256) -> dict[State, tuple[State, int]]:
+        """The state after the bytes and the tokens they add, for each state before them.
+
+        States that meet go on as one, and equal blocks are read once.
+        """
+        ahead = {state: (state, 0) for state in states}
+        for i in range(0, len(part), block):
+            moved = {now: self._read_block(part[i:i + block], now) for now in {now for now, _ in ahead.values()}}
+            ahead = {state: (moved[now][0], n + moved[now][1]) for state, (now, n) in ahead.items()}
+        return ahead
 
 
 class PieceCounts(dict):
@@ -114,21 +161,64 @@ class PieceCounts(dict):
     def __init__(self, tokenizer: Tokenizer, most: int = 500_000):
         super().__init__()
         self._part, self._most = tokenizer.pre_tokenizer.pre_tokenize_str, most
-        self._count = TokenTransducer(tokenizer).count
+        self._transducer = TokenTransducer(tokenizer)
+        self._count = self._transducer.count
+
+    def _parts(self, piece: str) -> list[str]:
+        if piece.isascii():
+            return _ASCII_PARTS.findall(piece)
+        # which characters are letters depends on the tokenizer's Unicode version
+        return [piece[start:end] for _, (start, end) in self._part(piece)]
 
     def __missing__(self, piece: str) -> int:
         if len(self) >= self._most:
             self.clear()
-        if piece.isascii():
-            parts = _ASCII_PARTS.findall(piece)
-        else:  # which characters are letters depends on the tokenizer's Unicode version
-            parts = [piece[start:end] for _, (start, end) in self._part(piece)]
-        self[piece] = n = sum(self._count(part.encode()) for part in parts)
+        self[piece] = n = sum(self._count(part.encode()) for part in self._parts(piece))
         return n
 
     def of(self, text: str) -> int:
         return sum(map(self.__getitem__, _PIECES.findall(text)))
 
+    def next_cut(self, text: str, at: int) -> tuple[int, bool]:
+        """The first place from ``at`` on where the text can be cut, and whether that is inside a part.
+
+        The tokenizer must part both sides as it parts the whole, so short forms
+        such as 's and the last space before a word are not cut off.
+        """
+        for i in range(at, len(text)):
+            left, right = text[i - 1], text[i]
+            if _IS_SPACE(right):
+                if not _IS_SPACE(left):
+                    return i, False
+                if _IS_SPACE(text[i + 1:i + 2]):
+                    return i, True
+            elif not _IS_SPACE(left):
+                if right == "'" and left.isascii() and left.isalnum():
+                    return i, False
+                if not _SHORT_FORM.search(text, max(i - 3, 0), i + 2):
+                    return i, len(self._parts(left + right)) == 1
+        return len(text), False
+
+    def chunks(self, text: str, size: int) -> Iterator[tuple[str | None, str, bool]]:
+        """Chunks of about ``size`` characters: the text just before (where a part goes on), the chunk, and whether
+        its last part goes on after it."""
+        start, inside, recent = 0, False, 3 * self._transducer._longest
+        while start < len(text):
+            end, goes_on = self.next_cut(text, start + size)
+            yield text[max(start - recent, 0):start] if inside else None, text[start:end], goes_on
+            start, inside = end, goes_on
+
+    def chunk_map(self, recent: str | None, chunk: str, goes_on: bool) -> dict[State, tuple[State, int]]:
+        """The chunk as a map from the state before it to the state after it and its count of tokens."""
+        first, *rest = self._parts(chunk) or [""]
+        before = {START} if recent is None else self._transducer.likely_states(self._parts(recent)[-1].encode())
+        ahead = self._transducer.state_map(first.encode(), before)
+        if rest:
+            after, n = self._transducer.read(rest[-1].encode())
+            n += sum(map(self.__getitem__, rest[:-1]))
+            ahead = {state: (after, count + n) for state, (_, count) in ahead.items()}
+        return ahead if goes_on else {state: (START, n) for state, (_, n) in ahead.items()}
+
 
 def _counts(tokenizer: str) -> tuple[PieceCounts, re.Pattern]:
     """Counts of plain text pieces under the tokenizer, and a pattern for its special strings."""
@@ -182,7 +272,62 @@ def split_by_tokens(docs: DataFrame, tokenizer: str, most: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, start long, length long, text string")
 
 
-def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
+def _name(state: State) -> str:
+    return blake2b(repr(state).encode(), digest_size=16).hexdigest()
+
+
+def _join_maps(maps: DataFrame, fan_in: int) -> DataFrame:
+    """Each ``fan_in`` neighbouring state maps of a text as one; a state that the next map lacks leads to null."""
+    follow = lambda a, b: F.transform_values(a, lambda _, v: F.struct(
+        F.try_element_at(b, v["state"])["state"].alias("state"),
+        (v["n"] + F.try_element_at(b, v["state"])["n"]).alias("n")))
+    by_chunk = lambda a, b: F.signum(a["chunk"] - b["chunk"]).cast("int")
+    in_order = F.transform(F.array_sort(F.collect_list(F.struct("chunk", "map")), by_chunk), lambda m: m["map"])
+    return (maps.groupBy("digest", F.floor(F.col("chunk") / fan_in).alias("chunk")).agg(in_order.alias("maps"))
+            .select("digest", "chunk", F.aggregate(F.slice("maps", 2, fan_in), F.col("maps")[0], follow).alias("map")))
+
+
+def _count_in_chunks(texts: DataFrame, tokenizer: str, size: int) -> DataFrame:
+    """``digest`` and ``n_tokens`` of each different text, read in chunks by many tasks.
+
+    The count is null where a chunk begins in a state that its own task did not
+    foresee from the characters before it.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, special = _counts(tokenizer)
+        kind = pa.struct([("digest", pa.string()), ("chunk", pa.int64()), ("special", pa.int64()),
+                          ("recent", pa.string()), ("text", pa.string()), ("goes_on", pa.bool_())])
+        for batch in batches:
+            for digest, text in zip(batch["digest"].to_pylist(), batch["text"]):
+                plain = special.split(text.as_py())
+                chunks = chain.from_iterable(counts.chunks(part, size) for part in plain)
+                # an empty first chunk counts the special strings between the plain parts
+                rows = chain([(digest, 0, len(plain) - 1, None, "", False)],
+                             ((digest, i, 0, *chunk) for i, chunk in enumerate(chunks, 1)))
+                while held := list(islice(rows, 16)):
+                    yield pa.RecordBatch.from_struct_array(pa.array(held, kind))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, _ = _counts(tokenizer)
+        kind = pa.map_(pa.string(), pa.struct([("state", pa.string()), ("n", pa.int64())]))
+        for batch in batches:
+            maps = []
+            for special, recent, text, goes_on in zip(*(batch[c] for c in ("special", "recent", "text", "goes_on"))):
+                ahead = counts.chunk_map(recent.as_py(), text.as_py(), goes_on.as_py())
+                maps.append([(_name(before), {"state": _name(after), "n": n + special.as_py()})
+                             for before, (after, n) in ahead.items()])
+            yield pa.RecordBatch.from_pydict({"digest": batch["digest"], "chunk": batch["chunk"],
+                                              "map": pa.array(maps, kind)})
+
+    chunks = texts.mapInArrow(cut, "digest string, chunk long, special long, recent string, text string, goes_on boolean")
+    maps = chunks.dropDuplicates(["digest", "chunk"]).mapInArrow(
+        read, "digest string, chunk long, map map<string, struct<state: string, n: bigint>>")
+    whole = _join_maps(_join_maps(maps, 256), 1 << 30)
+    return whole.select("digest", F.try_element_at("map", F.lit(_name(START)))["n"].alias("n_tokens"))
+
+
+def count_tokens(docs: DataFrame, tokenizer: str, chunk: int = 1 << 16) -> DataFrame:
     """``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens`` of every whole text.
 
     ``tokenizer`` is the path of a ``tokenizers`` file with a byte-level BPE
@@ -190,6 +335,9 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     added begin and end tokens.  Its special strings inside a text count as
     one token each.  Takes ``doc_id`` and ``text``; other columns are ignored.
     A null text is empty and has no tokens.
+
+    Texts of more than ``chunk`` bytes are read in chunks of about as many
+    characters, by many tasks.  Their counts are stored when this is called.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,6 +351,12 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "n_bytes": batch["n_bytes"],
                                               "n_tokens": pa.array(totals, pa.int64())})
 
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    return docs.select("doc_id", size.alias("n_bytes"), "text").mapInArrow(
+    count_whole = lambda texts: texts.select("doc_id", "n_bytes", "text").mapInArrow(
         run, "doc_id long, n_bytes long, n_tokens long")
+    texts = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "text")
+    long = texts.where(F.col("n_bytes") > chunk).withColumn("digest", F.sha2("text", 256))
+    in_chunks = stored(_count_in_chunks(long.select("digest", "text"), tokenizer, chunk), "token-counts")
+    known, open_ = in_chunks.where("n_tokens IS NOT NULL"), in_chunks.where("n_tokens IS NULL")
+    counted = count_whole(texts.where(F.col("n_bytes") <= chunk)).union(
+        long.select("doc_id", "n_bytes", "digest").join(known, "digest").select("doc_id", "n_bytes", "n_tokens"))
+    return counted if open_.isEmpty() else counted.union(count_whole(long.join(open_, "digest", "left_semi")))

@@ -12,6 +12,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from layerloom.llm import token_counts
 from layerloom.llm.license_scan import TEMPLATES, scan_licenses
 from layerloom.llm.piece_codec import PieceCodec, decode_pieces, encode_pieces
 from layerloom.llm.quality import bands, examples, judge, measure
@@ -40,6 +41,30 @@ def test_token_counts_equal_the_library(make_docs):
     assert len(rows) == len(texts)
 
 
+def test_texts_read_in_chunks_have_the_same_counts(make_docs):
+    rng = random.Random(8)
+    texts = [*odd_texts(150), "<|endoftext|>" * 40, "'s'll've" * 50, "\n" * 90 + "end", "-" * 301,
+             *["".join(rng.choices("ACGT", k=1000))] * 3]
+    library = Tokenizer.from_file(BYTE_BPE)
+    for chunk in (17, 64):
+        counts = {r.doc_id: r.n_tokens for r in count_tokens(make_docs(texts), BYTE_BPE, chunk).collect()}
+        assert counts == {i: len(library.encode(t or "", add_special_tokens=False).ids) for i, t in enumerate(texts, 1)}
+
+
+def test_many_tasks_count_one_long_word(make_docs):
+    text = "".join(random.Random(9).choices("abcdefgh", k=3_000_000))
+    counted = count_tokens(make_docs([text, "short"]), BYTE_BPE).collect()
+    library = Tokenizer.from_file(BYTE_BPE)
+    assert {r.doc_id: r.n_tokens for r in counted} == {1: len(library.encode(text).ids), 2: 1}
+
+
+def test_texts_with_unforeseen_states_are_counted_whole(make_docs, monkeypatch):
+    monkeypatch.setattr(token_counts, "_count_in_chunks", lambda texts, tokenizer, size: texts.select(
+        "digest", F.when(F.col("text") == "some words here", 3).cast("long").alias("n_tokens")).distinct())
+    counted = count_tokens(make_docs(["some words here", "x" * 64, "x" * 64, "a"]), BYTE_BPE, 8).collect()
+    assert sorted((r.doc_id, r.n_tokens) for r in counted) == [(1, 3), (2, 8), (3, 8), (4, 1)]
+
+
 def unigram_library():
     """The library's own best-path encoder over the same pieces and scores.
 
