@@ -245,10 +245,13 @@ def join_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         dealt, [met], rows, "doc_id long, n_ngrams long, content long, keys array<long>, parity array<long>, text binary"),
         "ngram-sets")
 
-    # Equal sets link without a look at their texts; the smallest id stands for them.
-    copies = sets.where("n_ngrams > 0").groupBy("content", "n_ngrams").agg(F.min("doc_id").alias("first"))
-    first = sets.join(copies, ["content", "n_ngrams"], "left").select(
-        "doc_id", "n_ngrams", F.coalesce("first", "doc_id").alias("first"))
+    # Equal sets link without a look at their texts; the smallest id stands for them.  Each group of copies is dealt
+    # into up to 1,024 slices, so a text that makes up much of the corpus is spread over many tasks.
+    sliced = sets.withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.lit(1024)))
+    slices = sliced.where("n_ngrams > 0").groupBy("content", "n_ngrams", "slice").agg(F.min("doc_id").alias("low"))
+    copies = slices.groupBy("content", "n_ngrams").agg(F.min("low").alias("first"))
+    first = sliced.join(slices.join(copies, ["content", "n_ngrams"]), ["content", "n_ngrams", "slice"], "left").select(
+        "doc_id", sliced["n_ngrams"], F.coalesce("first", "doc_id").alias("first"))
     single = sets.join(copies.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     keys = stored(single.select("doc_id", F.size("keys").alias("shared"), F.explode("keys").alias("key")),
                   "ngram-blocks")
