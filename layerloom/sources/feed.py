@@ -47,11 +47,12 @@ def object_fields(df: DataFrame, payload: str, fields: list[str] | tuple[str, ..
     """Trip-object lines only, with each named top-level field as text
     (JSON numbers become their decimal text; JSON null and missing fields
     become NULL).  ``keep`` columns are carried along."""
-    t = trimmed(payload)
-    with_v = df.select(*keep, parsed(t).alias("_v"), t.alias("_t"))
-    objects = with_v.filter(F.col("_v").isNotNull() & F.col("_t").startswith("{"))
-    return objects.select(*keep, *[
-        F.try_variant_get("_v", _path(f), "string").alias(f) for f in fields])
+    text = trimmed(payload)
+    read = df.select(*keep, F.when(text.startswith("{"), parsed(text)).alias("_v"))
+    values = F.struct(*[F.try_variant_get("_v", _path(f), "string").alias(f) for f in fields])
+    # Unpacked as a list of one object or none: Spark moves conditions on the fields below a selection, and
+    # would read each line again for every mention of a field, but not below this.
+    return read.select(*keep, F.inline(F.when(F.col("_v").isNotNull(), F.array(values))))
 
 
 def _path(name: str) -> str:

@@ -45,6 +45,11 @@ def read_stream(spark: SparkSession, folder: str, schema: StructType | str,
             .parquet(folder))
 
 
+def _spread(feed: DataFrame) -> DataFrame:
+    """The lines of each batch dealt out to all tasks: one task reads a small file, but parsing it is the work."""
+    return feed.repartition(feed.sparkSession.sparkContext.defaultParallelism)
+
+
 def _run(writer, checkpoint: str, until_done: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     if until_done:
@@ -82,7 +87,7 @@ def hourly_feed_counts(feed: DataFrame, table: LayerTable, checkpoint: str,
                        until_done: bool = True) -> StreamingQuery:
     """Valid feed trips per pickup hour, all lines counted (late ones too).
     The running result (one row per hour) replaces the table each batch."""
-    valid = keep_valid(feed_trips(feed), specs.TRIP_RULES)
+    valid = keep_valid(feed_trips(_spread(feed)), specs.TRIP_RULES)
     agg = valid.groupBy(truncate_to_hour("tpep_pickup_datetime").alias("hour")).agg(
         F.count(F.lit(1)).alias("lines"), sum_cents("total_amount").alias("revenue"))
 

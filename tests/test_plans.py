@@ -2,6 +2,9 @@
 
 from warehouse_data import data_dir
 from layerloom import catalog
+from layerloom.operators.quality import keep_valid
+from layerloom.plans import specs
+from layerloom.plans.feed import feed_trips
 
 
 def _plan(df):
@@ -27,3 +30,10 @@ def test_scan_prunes_columns_and_pushes_filters(spark):
     df = catalog.hourly_pickup_demand(spark, data_dir("sf0.001"))
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(VendorID)" in plan
+
+
+def test_conditions_on_feed_fields_do_not_read_lines_again(spark):
+    # A made-up feed line for the test.
+    feed = spark.createDataFrame([(0, None, '{"VendorID": 2}')], "feed_offset long, received_at timestamp_ntz, payload string")
+    plan = _plan(keep_valid(feed_trips(feed), specs.TRIP_RULES))
+    assert plan.count("parseJson") == 2  # once as a list, once as a field
