@@ -82,8 +82,8 @@ def load_bronze_locations(spark, source: RawSource, wh: Warehouse, clock=None) -
 # ------------------------------------------------------------------ silver
 def build_silver_trips(spark: SparkSession, wh: Warehouse) -> None:
     pin_utc(spark)
-    silver = trips.silver_trips(wh.bronze_trips(spark).read())
-    wh.silver_trips(spark).write(silver, mode="enforce", partition_by=DATE_PARTITION)
+    silver = trips.stored_silver_trips(trips.conform_trips(wh.bronze_trips(spark).read()))
+    wh.silver_trips(spark).write(silver, mode="enforce", partition_by=DATE_PARTITION, rebalance=False)
 
 
 def build_silver_locations(spark: SparkSession, wh: Warehouse, fill_unknown: bool = False) -> None:

@@ -34,6 +34,20 @@ def dedup_trip_keys(conformed: DataFrame) -> DataFrame:
     return first_per_key(conformed, specs.TRIP_KEY, specs.TRIP_SURVIVOR_ORDER)
 
 
+def stored_silver_trips(conformed: DataFrame) -> DataFrame:
+    """Silver trips from conformed ones, in ranges of pickup time, ready to be written by trip date.
+
+    One shuffle brings the rows of a trip together and puts few dates into each
+    task, so the write needs no shuffle of its own and makes few files.  The
+    whole key sets the ranges: only copies of one trip have to stay together."""
+    return silver_from_conformed_survivors(dedup_trip_keys(in_time_ranges(valid_trips(conformed))))
+
+
+def in_time_ranges(rows: DataFrame) -> DataFrame:
+    """Trips dealt out to tasks by pickup, then by the rest of the natural key."""
+    return rows.repartitionByRange("tpep_pickup_datetime", *(k for k in specs.TRIP_KEY if k != "tpep_pickup_datetime"))
+
+
 def derive_trip_columns(df: DataFrame) -> DataFrame:
     """Add trip_duration (minutes between whole seconds) and trip_date."""
     return df.withColumns({

@@ -41,6 +41,11 @@ from layerloom.sinks.once import create_once
 LOG_DIR = "_log"
 # Below a partition's folder, one folder for each time it was written.
 WRITTEN = "written"
+# Partitions that a task writes side by side.  Only rows of further ones are sorted, which can spill to disk.
+OPEN_FILES = 8
+_OPEN_FILES_CONF = "spark.sql.maxConcurrentOutputFileWriters"
+# Half the size of Spark's default for hashed keys, which fill most of the fact.
+COMPRESSION = "zstd"
 
 
 class SchemaMismatch(ValueError):
@@ -163,9 +168,14 @@ class LayerTable:
 
     def _write_parts(self, df: DataFrame, data: str, partition_by: Sequence[str]) -> list[str]:
         """Write rows into new folders below their partitions; returns those folders."""
-        mark = uuid.uuid4().hex[:12]
-        (df.withColumn(WRITTEN, F.lit(mark)).write.mode("append")
-         .partitionBy(*partition_by, WRITTEN).parquet(f"{self.path}/{data}"))
+        mark, conf = uuid.uuid4().hex[:12], df.sparkSession.conf
+        before = conf.get(_OPEN_FILES_CONF)
+        conf.set(_OPEN_FILES_CONF, OPEN_FILES)
+        try:
+            (df.withColumn(WRITTEN, F.lit(mark)).write.mode("append").option("compression", COMPRESSION)
+             .partitionBy(*partition_by, WRITTEN).parquet(f"{self.path}/{data}"))
+        finally:
+            conf.set(_OPEN_FILES_CONF, before)
         found = self._fs.globStatus(self._hpath(f"{self.path}/{data}/" + "*/" * len(partition_by) + f"{WRITTEN}={mark}"))
         names = [str(st.getPath().toString()).split("/")[-len(partition_by) - 1:] for st in (found or [])]
         return sorted("/".join(n) for n in names)
@@ -220,18 +230,19 @@ class LayerTable:
         if partition_by:
             entry["parts"] = self._write_parts(aligned, folder, partition_by)
         else:
-            aligned.write.mode("errorifexists").parquet(f"{self.path}/{folder}")
+            aligned.write.mode("errorifexists").option("compression", COMPRESSION).parquet(f"{self.path}/{folder}")
         if not self._publish(entry, version + 1):
             raise ConcurrentWrite(f"another writer changed {self.path} since version {version}")
 
     def replace_partitions(self, df: DataFrame, meta: dict | None = None, emptied: Sequence[str] = (),
-                           since: int | None = None, mode: str = "enforce") -> None:
+                           since: int | None = None, mode: str = "enforce", rebalance: bool = True) -> None:
         """Replace only the partitions that ``df`` has rows for, and drop the
         ``emptied`` ones (``column=value``) if it has none for them.
 
         The table must be partitioned; ``mode`` says whether the rows must fit
         its schema (``enforce``) or may bring new columns (``evolve``), which are
-        NULL in all other partitions.  These are not touched.  ``since`` is
+        NULL in all other partitions.  These are not touched.  ``rebalance`` is
+        that of :meth:`write`.  ``since`` is
         the version that the rows were made from (default: the newest).  Raises
         :class:`ConcurrentWrite` if one of these partitions has changed since.
         """
@@ -240,7 +251,8 @@ class LayerTable:
         if not before.get("partition_by"):
             raise ValueError(f"{self.path} is not a partitioned layer table")
         aligned, schema = self._aligned(df, mode)
-        aligned = aligned.hint("rebalance", *before["partition_by"])
+        if rebalance:
+            aligned = aligned.hint("rebalance", *before["partition_by"])
         new = self._write_parts(aligned, before["data"], before["partition_by"])
         gone = {part.rpartition("/")[0] for part in new} | set(emptied)
 

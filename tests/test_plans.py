@@ -1,10 +1,12 @@
 """Physical plan shape of the core builds."""
 
-from warehouse_data import data_dir
+from warehouse_data import data_dir, rows_of
 from layerloom import catalog
 from layerloom.operators.quality import keep_valid
-from layerloom.plans import specs
+from layerloom.plans import specs, trips
 from layerloom.plans.feed import feed_trips
+from layerloom.plans.inputs import RawInputs
+from layerloom.sinks.tables import LayerTable
 
 
 def _plan(df):
@@ -37,3 +39,14 @@ def test_conditions_on_feed_fields_do_not_read_lines_again(spark):
     feed = spark.createDataFrame([(0, None, '{"VendorID": 2}')], "feed_offset long, received_at timestamp_ntz, payload string")
     plan = _plan(keep_valid(feed_trips(feed), specs.TRIP_RULES))
     assert plan.count("parseJson") == 2  # once as a list, once as a field
+
+
+def test_stored_silver_is_shuffled_once_and_written_without_a_sort(spark, tmp_path):
+    conformed = trips.conform_trips(RawInputs(data_dir("sf0.001")).trips(spark))
+    stored = trips.stored_silver_trips(conformed)
+    assert _plan(stored).count("Exchange") == 1
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    table = LayerTable(spark, str(tmp_path))
+    table.write(stored, partition_by=["trip_date"], rebalance=False)
+    assert rows_of(table.read()) == rows_of(trips.silver_from_conformed(conformed))
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
