@@ -7,7 +7,7 @@ with the largest offset, so applying the feed is an idempotent upsert.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.types import MapType, StringType, VariantType
 
 from layerloom.functions.times import epoch_micros
@@ -16,7 +16,7 @@ from layerloom.operators.conform import conform, project
 from layerloom.operators.quality import any_failed, fill_missing
 from layerloom.operators.quality import first_per_key as pick_per_key
 from layerloom.plans import specs
-from layerloom.plans.trips import derive_trip_columns
+from layerloom.plans.trips import derive_trip_columns, in_time_ranges
 from layerloom.sources.feed import line_problem, object_fields, parsed, trimmed
 
 FEED_COLUMNS = ("feed_offset", "received_at", "payload")
@@ -80,14 +80,17 @@ def merge_into_silver(silver: DataFrame, feed_silver: DataFrame) -> DataFrame:
     """Upsert by natural key: the feed's version replaces the stored one,
     keys only in the feed are inserted, nothing is deleted.  Returns the
     silver columns (audit columns too, when ``silver`` has them: merged-in
-    rows carry the feed rows' own audit values, or NULL)."""
-    keys = list(specs.TRIP_KEY)
-    cols = [c for c in silver.columns]
-    kept = silver.join(feed_silver.select(*keys), keys, "left_anti")
+    rows carry the feed rows' own audit values, or NULL).
+
+    Both sides meet in ranges of pickup time, so the rows are shuffled once and
+    can be written by trip date as they come."""
+    cols = silver.columns
     incoming = feed_silver.select(*[
         F.col(c) if c in feed_silver.columns else F.lit(None).cast(silver.schema[c].dataType).alias(c)
         for c in cols])
-    return kept.select(*cols).unionByName(incoming)
+    both = in_time_ranges(silver.withColumn("_new", F.lit(False)).unionByName(incoming.withColumn("_new", F.lit(True))))
+    replaced = F.max("_new").over(Window.partitionBy(*specs.TRIP_KEY))
+    return both.withColumn("_replaced", replaced).filter(F.col("_new") == F.col("_replaced")).select(*cols)
 
 
 def feed_corrections(silver: DataFrame, feed_silver: DataFrame) -> DataFrame:

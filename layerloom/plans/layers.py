@@ -297,7 +297,7 @@ def merge_feed_into_silver(spark: SparkSession, wh: Warehouse, feed_silver: Data
     incoming = stamp_audit(feed_silver.select(*specs.SILVER_TRIP_COLUMNS), label, clock).checkpoint()
     dates = broadcast_if_small(incoming.select("trip_date").distinct())
     stored = table.read(since).join(dates, "trip_date", "left_semi")
-    table.replace_partitions(merge_into_silver(stored, incoming), meta, since=since)
+    table.replace_partitions(merge_into_silver(stored, incoming), meta, since=since, rebalance=False)
 
 
 # ------------------------------------------------------------ zone changes

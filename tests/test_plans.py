@@ -1,10 +1,12 @@
 """Physical plan shape of the core builds."""
 
+from pyspark.sql import functions as F
+
 from warehouse_data import data_dir, rows_of
 from layerloom import catalog
 from layerloom.operators.quality import keep_valid
 from layerloom.plans import specs, trips
-from layerloom.plans.feed import feed_trips
+from layerloom.plans.feed import feed_trips, merge_into_silver
 from layerloom.plans.inputs import RawInputs
 from layerloom.sinks.tables import LayerTable
 
@@ -50,3 +52,12 @@ def test_stored_silver_is_shuffled_once_and_written_without_a_sort(spark, tmp_pa
     table.write(stored, partition_by=["trip_date"], rebalance=False)
     assert rows_of(table.read()) == rows_of(trips.silver_from_conformed(conformed))
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+
+
+def test_feed_merge_shuffles_stored_trips_once(spark):
+    silver = trips.silver_from_conformed(trips.conform_trips(RawInputs(data_dir("sf0.001")).trips(spark))).localCheckpoint()
+    feed = silver.limit(5).withColumn("fare_amount", F.lit(1.5)).localCheckpoint()
+    merged = merge_into_silver(silver, feed)
+    assert _plan(merged).count("Exchange") == 1
+    assert merged.count() == silver.count()
+    assert merged.join(feed, list(specs.TRIP_KEY), "left_semi").filter("fare_amount = 1.5").count() == 5
