@@ -46,6 +46,21 @@ def fill_missing(df: DataFrame, defaults: Mapping[str, float]) -> DataFrame:
     return df.withColumns({c: zero_if_missing(c, v) for c, v in defaults.items()})
 
 
+def missing_code(columns: Sequence[str]) -> Column:
+    """One number that tells which of the columns are NULL or NaN: a digit for each, to the base 3."""
+    code = F.lit(0)
+    for i, c in enumerate(columns):
+        code = code + F.when(F.col(c).isNull(), 2 * 3 ** i).when(F.isnan(c), 3 ** i).otherwise(0)
+    return code
+
+
+def with_missing(df: DataFrame, columns: Sequence[str], code: str) -> DataFrame:
+    """The columns as they were when :func:`missing_code` was taken; a NULL code means that none was missing."""
+    digit = lambda i: F.floor(F.col(code) / 3 ** i) % 3
+    return df.withColumns({c: F.when(digit(i) == 2, F.lit(None)).when(digit(i) == 1, F.lit(float("nan"))).otherwise(F.col(c))
+                           for i, c in enumerate(columns)})
+
+
 def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
                   descending: Sequence[str] = ()) -> DataFrame:
     """One row per key: the first by ``order_by`` ascending (columns named in

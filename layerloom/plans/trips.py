@@ -71,10 +71,10 @@ def silver_from_conformed(conformed: DataFrame) -> DataFrame:
     return silver_from_conformed_survivors(dedup_trip_keys(valid_trips(conformed)))
 
 
-def silver_from_conformed_survivors(kept: DataFrame) -> DataFrame:
-    """Default charges and derive columns of one survivor per key."""
+def silver_from_conformed_survivors(kept: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Default charges and derive columns of one survivor per key; ``keep`` columns are carried along."""
     filled = derive_trip_columns(fill_missing(kept, specs.TRIP_CHARGE_DEFAULTS))
-    cols = specs.SILVER_TRIP_COLUMNS + tuple(c for c in AUDIT_COLUMNS if c in kept.columns)
+    cols = specs.SILVER_TRIP_COLUMNS + tuple(c for c in AUDIT_COLUMNS if c in kept.columns) + keep
     return project(filled, cols)
 
 

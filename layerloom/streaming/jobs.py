@@ -27,7 +27,7 @@ from layerloom.config import pin_utc
 from layerloom.functions.money import sum_cents
 from layerloom.functions.times import truncate_to_hour
 from layerloom.operators.audit import RunClock
-from layerloom.operators.quality import first_per_key_by_aggregate, keep_valid
+from layerloom.operators.quality import keep_valid, missing_code, with_missing
 from layerloom.plans import specs, trips
 from layerloom.plans.feed import bronze_trip_feed, feed_trips, silver_trip_feed, stream_dedup_rows
 from layerloom.plans.layers import DATE_PARTITION, Warehouse, merge_feed_into_silver
@@ -35,14 +35,16 @@ from layerloom.sinks.tables import LayerTable
 
 FEED_SCHEMA = "feed_offset bigint, received_at timestamp_ntz, payload string"
 BATCH_KEY = "stream_batch"
+# In silver trips kept by a stream: which charges were missing before they got their defaults.
+DEFAULTED = "_defaulted"
 
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType | str,
-                files_per_batch: int = 1) -> DataFrame:
-    """New Parquet files in ``folder`` as a stream, oldest first."""
+                files_per_batch: int | None = 1) -> DataFrame:
+    """New Parquet files in ``folder`` as a stream, oldest first; None takes all there are in one batch."""
     pin_utc(spark)
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
 def _spread(feed: DataFrame) -> DataFrame:
@@ -154,41 +156,33 @@ def bronze_to_silver(bronze: DataFrame, table: LayerTable, checkpoint: str,
                      until_done: bool = True) -> StreamingQuery:
     """Keep silver trips current while bronze grows.
 
-    The streaming aggregation keeps, per natural key, the first valid row by
-    the survivor order (its state is the pre-default survivor, so a later row
-    can still win).  Each batch's changed survivors are defaulted, derived
-    and upserted into the silver table, rewriting only their trip dates."""
-    valid = trips.valid_trips(trips.conform_trips(bronze))
-    survivors = first_per_key_by_aggregate(valid, specs.TRIP_KEY, specs.TRIP_SURVIVOR_ORDER)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    Each batch is joined by the stored trips of its dates, and the first row of
+    each trip by the survivor order stays.  That order is over the values as they
+    came, so the table also has a column ``_defaulted`` that tells which charges
+    were missing: a later row can still win.  Only the batch's dates are written."""
+    def merge(batch: DataFrame, batch_id: int) -> None:
         key = _batch_key(batch.sparkSession, checkpoint)
-        if not _once_per_batch(table, key, batch_id):
-            return
-        rows = trips.silver_from_conformed_survivors(batch)
-        _upsert_by_key(table, rows, {key: batch_id})
-
-    return _run(survivors.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, until_done)
-
-
-def _upsert_by_key(table: LayerTable, rows: DataFrame, meta: dict) -> None:
-    from layerloom.config import ensure_checkpoint_dir
-    from layerloom.operators.star import broadcast_if_small
-
-    ensure_checkpoint_dir(rows.sparkSession)
-    staged = rows.checkpoint()
-    if not table.exists():
-        table.write(staged, mode="enforce", partition_by=DATE_PARTITION, meta=meta)
-        return
-    if staged.isEmpty():
-        table.set_metadata(meta)
-        return
-    keys = list(specs.TRIP_KEY)
-    since = table.version
-    dates = broadcast_if_small(staged.select("trip_date").distinct())
-    stored = table.read(since).join(dates, "trip_date", "left_semi")
-    merged = stored.join(staged.select(*keys), keys, "left_anti").unionByName(staged)
-    table.replace_partitions(merged, meta=meta, since=since)
+        if _once_per_batch(table, key, batch_id):
+            _merge_by_survivor_order(table, trips.valid_trips(trips.conform_trips(batch)), {key: batch_id})
+
+    return _run(bronze.writeStream.foreachBatch(merge), checkpoint, until_done)
+
+
+def _merge_by_survivor_order(table: LayerTable, rows: DataFrame, meta: dict) -> None:
+    since, charges = table.version, tuple(specs.TRIP_CHARGE_DEFAULTS)
+    if since:
+        # One date for each folder to rewrite, as many as the table's log lists at most.
+        dates = [f"trip_date={r.d}" for r in rows.select(F.to_date("tpep_pickup_datetime").alias("d")).distinct().collect()]
+        if not dates:
+            return table.set_metadata(meta)
+        stored = with_missing(table.read(since, dates), charges, DEFAULTED)
+        rows = rows.unionByName(stored.select(*rows.columns))
+    kept = trips.dedup_trip_keys(trips.in_time_ranges(rows))
+    silver = trips.silver_from_conformed_survivors(kept.withColumn(DEFAULTED, missing_code(charges)), keep=(DEFAULTED,))
+    if since:
+        table.replace_partitions(silver, meta, since=since, rebalance=False)
+    else:
+        table.write(silver, partition_by=DATE_PARTITION, meta=meta, rebalance=False)
 
 
 # --------------------------------------------------- feed -> silver upsert

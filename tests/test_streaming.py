@@ -123,3 +123,17 @@ def test_windows_close_an_hour_behind_the_latest_pickup(spark, tmp_path):
     got = sorted((str(r.window_start)[11:], str(r.window_end)[11:], r.trips)
                  for r in spark.read.parquet(f"{folder}/out").collect())
     assert got == [("08:00:00", "08:15:00", 2), ("08:15:00", "08:30:00", 1)]
+
+
+def test_silver_stream_keeps_no_trips_in_memory_and_knows_missing_charges_again(spark, tmp_path):
+    from layerloom.operators.audit import stamp_audit
+    from test_trip_rules import raw
+    # Made-up trips: of the second trip's versions, that with a missing charge comes first, then NaN, then 0.25.
+    for name, extra in (("a", None), ("b", float("nan")), ("c", 0.25)):
+        rows = stamp_audit(raw(spark, {"extra": extra}), "t")
+        rows.coalesce(1).write.mode("append").parquet(f"{tmp_path}/stream")
+        table = LayerTable(spark, f"{tmp_path}/silver")
+        jobs.bronze_to_silver(jobs.read_stream(spark, f"{tmp_path}/stream", rows.schema, None), table, f"{tmp_path}/_ckpt")
+        row, = table.read().collect()
+        assert (row.extra, row._defaulted) == {"a": (0.0, 2), "b": (0.0, 1), "c": (0.25, 0)}[name]
+    assert not os.path.exists(f"{tmp_path}/_ckpt/state")
