@@ -17,10 +17,9 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.types import StructType
 
 from layerloom.config import pin_utc
@@ -29,7 +28,7 @@ from layerloom.functions.times import truncate_to_hour
 from layerloom.operators.audit import RunClock
 from layerloom.operators.quality import keep_valid, missing_code, with_missing
 from layerloom.plans import specs, trips
-from layerloom.plans.feed import bronze_trip_feed, feed_trips, silver_trip_feed, stream_dedup_rows
+from layerloom.plans.feed import bronze_trip_feed, feed_trips, silver_trip_feed
 from layerloom.plans.layers import DATE_PARTITION, Warehouse, merge_feed_into_silver
 from layerloom.sinks.tables import LayerTable
 
@@ -121,34 +120,23 @@ def windowed_feed_counts(feed: DataFrame, path: str, checkpoint: str, window: st
 def first_arrivals(feed: DataFrame, path: str, checkpoint: str,
                    until_done: bool = True) -> StreamingQuery:
     """Pass on each natural trip key once: its valid line with the smallest
-    offset.  A per-key flag in the state store remembers keys already
-    passed on, so later arrivals (in this or any later batch, and after a
-    restart) are dropped."""
-    rows = stream_dedup_rows(feed)
-    schema = StructType([f for f in rows.schema.fields if f.name != "_valid"])
-
-    def first(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        best = None
-        for pdf in batches:
-            pdf = pdf[pdf["_valid"]]
-            if pdf.empty:
-                continue
-            cand = pdf.loc[[pdf["feed_offset"].idxmin()]]
-            if best is None or cand["feed_offset"].iloc[0] < best["feed_offset"].iloc[0]:
-                best = cand
-        if best is not None:
-            state.update((True,))
-            yield best.drop(columns=["_valid"])
-
-    out = rows.groupBy(*specs.TRIP_KEY).applyInPandasWithState(
-        first, outputStructType=schema, stateStructType="seen boolean",
-        outputMode="append", timeoutConf="NoTimeout")
-    return _run(out.writeStream.format("parquet").option("path", path).outputMode("append"),
-                checkpoint, until_done)
+    offset.  Each batch is first cut down to one line for each key; the state
+    store remembers keys already passed on, so later arrivals (in any later
+    batch, and after a restart) are dropped."""
+    rows = keep_valid(feed_trips(_spread(feed)), specs.TRIP_RULES).select(*specs.CONFORMED_TRIP_COLUMNS, "feed_offset")
+    first = rows.repartition(*specs.TRIP_KEY).mapInArrow(_smallest_offsets, rows.schema)
+    return _run(first.dropDuplicates(list(specs.TRIP_KEY)).writeStream.format("parquet").option("path", path)
+                .outputMode("append"), checkpoint, until_done)
+
+
+def _smallest_offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The line with the smallest offset for each key of one task's share of a batch."""
+    share = list(batches)
+    if share:
+        lines = pa.Table.from_batches(share).sort_by("feed_offset")
+        lines = lines.append_column("_place", pa.array(range(lines.num_rows), pa.int64()))
+        places = lines.group_by(list(specs.TRIP_KEY)).aggregate([("_place", "min")])["_place_min"]
+        yield from lines.drop_columns("_place").take(places).to_batches()
 
 
 # -------------------------------------------- bronze trips -> silver trips

@@ -137,3 +137,13 @@ def test_silver_stream_keeps_no_trips_in_memory_and_knows_missing_charges_again(
         row, = table.read().collect()
         assert (row.extra, row._defaulted) == {"a": (0.0, 2), "b": (0.0, 1), "c": (0.25, 0)}[name]
     assert not os.path.exists(f"{tmp_path}/_ckpt/state")
+
+
+def test_smallest_offsets_of_a_share_of_lines():
+    import pyarrow as pa
+    from layerloom.plans import specs
+    # Made-up lines of two trips, out of order and in two batches.
+    lines = [(k, o) for k, o in ((1, 7), (2, 5), (1, 3), (2, 9), (1, 4))]
+    batch = lambda part: pa.record_batch({**{c: [k for k, _ in part] for c in specs.TRIP_KEY}, "feed_offset": [o for _, o in part]})
+    out = pa.Table.from_batches(jobs._smallest_offsets(iter([batch(lines[:2]), batch(lines[2:])])))
+    assert sorted(out["feed_offset"].to_pylist()) == [3, 5]
