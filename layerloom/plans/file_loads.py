@@ -46,7 +46,8 @@ def load_trip_files(spark: SparkSession, wh: Warehouse, folder: str, clock: RunC
     name of a row's file.  Files of several years can differ in the types, number
     and letter case of their columns; bronze has each column once.  A file's rows and the mark that records it are
     published together: a load that fails leaves the earlier version in place,
-    raises, and is made good by the next run."""
+    raises, and is made good by the next run.  All rows of a file belong to one
+    partition, so each task writes those it has read, without a shuffle."""
     pin_utc(spark)
     table, loaded = wh.bronze_trips(spark), []
     for name, mark in sorted(published_files(spark, folder).items()):
@@ -55,9 +56,10 @@ def load_trip_files(spark: SparkSession, wh: Warehouse, folder: str, clock: RunC
         raw = unify(read_raw(spark, f"{folder}/{name}", "parquet"), specs.RAW_TRIP_TYPES)
         rows, meta = stamp_audit(raw, name, clock), {f"file:{name}": mark}
         if table.partition_by == [FILE_PARTITION]:
-            table.replace_partitions(rows, meta, emptied=[partition_name(FILE_PARTITION, name)], mode="evolve")
+            table.replace_partitions(rows, meta, emptied=[partition_name(FILE_PARTITION, name)], mode="evolve",
+                                     rebalance=False)
         else:
-            table.write(rows, mode="evolve", partition_by=[FILE_PARTITION], meta=meta)
+            table.write(rows, mode="evolve", partition_by=[FILE_PARTITION], meta=meta, rebalance=False)
         loaded.append(name)
     if table.exists():
         update_silver_trips(spark, wh)
@@ -78,12 +80,12 @@ def update_silver_trips(spark: SparkSession, wh: Warehouse) -> None:
     files = bronze_t.changed_partitions(built, now) if built and bronze_t.has_version(built) else None
     conformed = trips.conform_trips(bronze_t.read(now))
     if files is None:
-        silver_t.write(trips.silver_from_conformed(conformed), mode="enforce", partition_by=DATE_PARTITION,
-                       meta={BUILT_FROM: now})
+        silver_t.write(trips.stored_silver_trips(conformed), mode="enforce", partition_by=DATE_PARTITION,
+                       meta={BUILT_FROM: now}, rebalance=False)
     elif files:
         # As many dates as silver has folders, and perhaps some without valid trips.
         touched = _dates(bronze_t.read(built, files)).union(_dates(bronze_t.read(now, files)))
         dates = [r.d for r in touched.filter("d IS NOT NULL").distinct().collect()]
         of_dates = conformed.filter(F.to_date("tpep_pickup_datetime").isin(dates))
-        silver_t.replace_partitions(trips.silver_from_conformed(of_dates), {BUILT_FROM: now},
-                                    emptied=[f"trip_date={d}" for d in dates], since=since)
+        silver_t.replace_partitions(trips.stored_silver_trips(of_dates), {BUILT_FROM: now},
+                                    emptied=[f"trip_date={d}" for d in dates], since=since, rebalance=False)

@@ -31,7 +31,8 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import NullType, StructField, StructType
@@ -65,6 +66,17 @@ def partition_name(column: str, value: str) -> str:
     return f"{column}=" + re.sub(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", value)
 
 
+@contextmanager
+def side_by_side(spark: SparkSession) -> Iterator[None]:
+    """Writes in this block keep up to :data:`OPEN_FILES` partitions open in a task instead of sorting its rows."""
+    before = spark.conf.get(_OPEN_FILES_CONF)
+    spark.conf.set(_OPEN_FILES_CONF, OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES_CONF, before)
+
+
 class LayerTable:
     """A versioned Parquet table at ``path`` (any Hadoop file system)."""
 
@@ -168,14 +180,10 @@ class LayerTable:
 
     def _write_parts(self, df: DataFrame, data: str, partition_by: Sequence[str]) -> list[str]:
         """Write rows into new folders below their partitions; returns those folders."""
-        mark, conf = uuid.uuid4().hex[:12], df.sparkSession.conf
-        before = conf.get(_OPEN_FILES_CONF)
-        conf.set(_OPEN_FILES_CONF, OPEN_FILES)
-        try:
+        mark = uuid.uuid4().hex[:12]
+        with side_by_side(df.sparkSession):
             (df.withColumn(WRITTEN, F.lit(mark)).write.mode("append").option("compression", COMPRESSION)
              .partitionBy(*partition_by, WRITTEN).parquet(f"{self.path}/{data}"))
-        finally:
-            conf.set(_OPEN_FILES_CONF, before)
         found = self._fs.globStatus(self._hpath(f"{self.path}/{data}/" + "*/" * len(partition_by) + f"{WRITTEN}={mark}"))
         names = [str(st.getPath().toString()).split("/")[-len(partition_by) - 1:] for st in (found or [])]
         return sorted("/".join(n) for n in names)

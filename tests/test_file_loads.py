@@ -75,3 +75,11 @@ def test_a_broken_file_leaves_its_earlier_version(spark, raw, published, tmp_pat
     assert load_trip_files(spark, wh, folder) == ["a.parquet"]
     assert silver_of(spark, wh) == expected(spark, raw.where("payment_type = 1"))
     assert "new_fee" in wh.bronze_trips(spark).read().columns
+
+
+def test_a_file_of_several_parts_is_loaded_by_several_tasks(spark, raw, tmp_path):
+    wh = catalog.new_warehouse(spark, "files")
+    raw.repartition(4).write.parquet(str(tmp_path / "a.parquet"))
+    load_trip_files(spark, wh, str(tmp_path))
+    assert len(wh.bronze_trips(spark).read().inputFiles()) > 1
+    assert silver_of(spark, wh) == expected(spark, raw)
