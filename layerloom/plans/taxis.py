@@ -50,6 +50,7 @@ def _numbered_arrivals(silver: DataFrame, length: int) -> DataFrame:
         F.struct("tpep_dropoff_datetime", "tpep_pickup_datetime", "vendor_id", "pu_location_id", "do_location_id").alias("trip"),
         F.col("do_location_id").alias("zone"), epoch_micros("tpep_pickup_datetime").alias("start"),
         epoch_micros("tpep_dropoff_datetime").alias("end")).withColumn("stretch", F.floor(F.col("end") / length))
+    trips = trips.checkpoint()  # read twice below, and silver trips can be a long way from their source
     before = Window.partitionBy("zone").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     first = trips.groupBy("zone", "stretch").agg(F.count("*").alias("trips")).select(
         "zone", "stretch", F.coalesce(F.sum("trips").over(before), F.lit(0)).alias("first"))
@@ -104,8 +105,9 @@ def fewest_taxis(silver: DataFrame, wait_minutes: float = 15.0, stretch_minutes:
     links = _trips_before(trips, int(wait_minutes * MINUTE), length).withColumn("moved", F.lit(True)).checkpoint()
     while not links.where("moved").isEmpty():
         further = links.select(F.col("id").alias("before"), F.col("before").alias("first"))
-        links = links.join(further, "before").select(
-            "id", F.col("first").alias("before"), (F.col("first") != F.col("before")).alias("moved")).checkpoint()
+        looking = links.where("moved").join(further, "before").select(
+            "id", F.col("first").alias("before"), (F.col("first") != F.col("before")).alias("moved"))
+        links = links.where("NOT moved").union(looking).checkpoint()
     taxis = trips.join(links, "id").groupBy("before").agg(
         F.max(F.when(F.col("id") == F.col("before"), F.col("trip"))).alias("first"), F.count("*").alias("trips"),
         F.max("trip.tpep_dropoff_datetime").alias("last_dropoff"))

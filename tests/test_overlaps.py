@@ -109,3 +109,18 @@ def test_fleet_equals_a_plain_loop(spark, wait, stretch, seed):
 
 def test_no_trips_need_no_taxis(spark):
     assert fewest_taxis(frame(spark, [])).count() == 0
+
+
+def test_trips_of_a_fleet_are_made_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+
+    start = datetime(2025, 11, 1, 8)
+    # Made-up trips for the test.
+    trips = frame(spark, [("1", start + timedelta(minutes=i), start + timedelta(minutes=i + 5), 1, 1) for i in range(20)])
+    assert fewest_taxis(trips.mapInArrow(count, trips.schema)).count() == 5
+    assert made.value == 20
