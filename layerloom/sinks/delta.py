@@ -12,7 +12,7 @@ from pyspark.sql.types import TimestampNTZType
 
 from layerloom.config import pin_utc
 from layerloom.sinks.once import create_once, hadoop_path
-from layerloom.sinks.tables import ConcurrentWrite
+from layerloom.sinks.tables import COMPRESSION, ConcurrentWrite
 from layerloom.sources.delta import LOG_DIR, latest_version, live_files
 
 
@@ -62,7 +62,7 @@ def write_delta(df: DataFrame, path: str, mode: str = "overwrite") -> int:
             "schemaString": json.dumps({"type": "struct", "fields": fields}), "partitionColumns": [],
             "configuration": {}, "createdTime": int(time.time() * 1000)}})
     folder = f"data-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(f"{path}/{folder}")
+    df.write.option("compression", COMPRESSION).parquet(f"{path}/{folder}")
     actions += _added(spark, path, folder)
     if not create_once(spark, f"{path}/{LOG_DIR}/{version:020d}.json", "".join(json.dumps(a) + "\n" for a in actions)):
         raise ConcurrentWrite(f"another writer published version {version} of {path}")

@@ -110,3 +110,9 @@ def test_silver_trips_move_in_and_gold_moves_out(spark, tmp_path):
     fact = wh.fact_trip(spark).read()
     exported = read_delta(spark, f"{tmp_path}/gold/fact_trip")
     assert rows_of(exported.select(*[F.col(f.name).cast(f.dataType) for f in fact.schema])) == rows_of(fact)
+
+
+def test_exported_files_are_compressed_like_layer_tables(spark, tmp_path):
+    write_delta(spark.range(3), str(tmp_path))
+    files = [f.name for f in tmp_path.glob("data-*/*.parquet")]
+    assert files and all(".zstd." in f for f in files)
