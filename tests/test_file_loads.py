@@ -16,7 +16,9 @@ SF = "sf0.001"
 
 @pytest.fixture(scope="module")
 def raw(spark):
-    return RawInputs(data_dir(SF)).trips(spark).cache()
+    rows = RawInputs(data_dir(SF)).trips(spark).cache()
+    yield rows
+    rows.unpersist()
 
 
 @pytest.fixture
