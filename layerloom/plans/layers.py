@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from layerloom.config import ensure_checkpoint_dir, pin_utc
 from layerloom.operators.audit import RunClock, stamp_audit
+from layerloom.operators.key_maps import split_by_keys
 from layerloom.plans import specs, trips
 from layerloom.sinks.once import create_once, hadoop_path
 from layerloom.sinks.tables import ConcurrentWrite, LayerTable
@@ -283,7 +284,8 @@ def merge_feed_into_silver(spark: SparkSession, wh: Warehouse, feed_silver: Data
                            clock: RunClock | None = None,
                            label: str = specs.FEED_SOURCE_LABEL, meta: dict | None = None) -> None:
     """Upsert feed trips (silver form) into the stored silver trips by
-    natural key, rewriting only the trip dates the feed touches.
+    natural key, rewriting only the trip dates the feed touches.  Stored trips
+    that the feed surely lacks are copied as they lie, without a shuffle.
 
     The merged dates go to new folders, which one log entry then puts in the
     place of the old ones, so a failure at any point leaves the table as it
@@ -297,7 +299,8 @@ def merge_feed_into_silver(spark: SparkSession, wh: Warehouse, feed_silver: Data
     incoming = stamp_audit(feed_silver.select(*specs.SILVER_TRIP_COLUMNS), label, clock).checkpoint()
     dates = broadcast_if_small(incoming.select("trip_date").distinct())
     stored = table.read(since).join(dates, "trip_date", "left_semi")
-    table.replace_partitions(merge_into_silver(stored, incoming), meta, since=since, rebalance=False)
+    near, kept = split_by_keys(stored, incoming, specs.TRIP_KEY)
+    table.replace_partitions(kept.unionByName(merge_into_silver(near, incoming)), meta, since=since, rebalance=False)
 
 
 # ------------------------------------------------------------ zone changes
