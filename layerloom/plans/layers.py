@@ -143,7 +143,7 @@ def update_fact_trip(spark: SparkSession, wh: Warehouse) -> None:
     dates = [f"trip_date={r.d}" for r in changed.select(F.to_date("tpep_pickup_datetime").alias("d")).distinct().collect()]
     if dates:
         rows = trips.updated_fact(fact_t.read(since, dates), silver_t.read(now["silver_trips"], dates), dim, changed)
-        fact_t.replace_partitions(rows, {BUILT_FROM: now}, emptied=dates, since=since)
+        fact_t.replace_partitions(rows, {BUILT_FROM: now}, emptied=dates, since=since, rebalance=False)
     elif built != now:
         fact_t.set_metadata({BUILT_FROM: now})
 

@@ -153,9 +153,14 @@ def updated_fact(stored: DataFrame, silver: DataFrame, dim: DataFrame, changed:
 
     The fact doesn't hold natural keys, and trips that differ only in their
     zones share a ``trip_sk``.  So all rows of a changed trip's ``trip_sk`` are
-    rebuilt, and all others stay as they are stored."""
+    rebuilt, and all others stay as they are stored.  Most of these are told
+    apart without a shuffle and stay in the order of their files; the others
+    come grouped by trip date."""
     parts = list(specs.TRIP_SK_PARTS)
     touched = changed.select(*parts).distinct()
-    kept = stored.join(touched.select(sha256_key(*parts).alias("trip_sk")), "trip_sk", "left_anti")
-    rebuilt = fact_trip(silver.join(touched, parts, "left_semi"), dim)
-    return kept.select(*specs.FACT_TRIP_COLUMNS).unionByName(rebuilt)
+    keys = touched.select(sha256_key(*parts).alias("trip_sk"))
+    near, kept = split_by_keys(stored.select(*specs.FACT_TRIP_COLUMNS), keys, ["trip_sk"])
+    near_silver, _ = split_by_keys(silver, touched, parts)
+    rebuilt = fact_trip(near_silver.join(touched, parts, "left_semi"), dim)
+    moved = near.join(keys, "trip_sk", "left_anti").select(*specs.FACT_TRIP_COLUMNS).unionByName(rebuilt)
+    return kept.unionByName(moved.hint("rebalance", "trip_date"))
