@@ -15,6 +15,7 @@ the count between, and the maps of a text are joined in a tree.
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -75,19 +76,21 @@ class TokenTransducer:
                     self._token.append(None)
                 node = self._step[key]
             self._token[node] = token
+        self._goes_on = bytearray(len(self._token))  # whether any longer token begins with this prefix
+        for key in self._step:
+            self._goes_on[key >> 8] = 1
         self._longest = max(map(len, filter(None, self._token)))
         self._read_block = lru_cache(20_000)(self.read)
         self._apart: dict[tuple[str, str], bool] = {}
         self._forget()
 
     def _forget(self) -> None:
-        self._ids, self._states, self._moves = {START: 0}, [START], [{}]
+        self._ids, self._states, self._moves = {START: 0}, [START], {}  # moves: (state, byte) -> state, change
 
     def _id(self, state: State) -> int:
         if state not in self._ids:
             self._ids[state] = len(self._states)
             self._states.append(state)
-            self._moves.append({})
         return self._ids[state]
 
     def _keeps_apart(self, left: str | None, right: str) -> bool:
@@ -107,13 +110,14 @@ class TokenTransducer:
             node = self._step.get(node << 8 | byte)
             if node is None:
                 continue
-            going.append((node, before, so_far))
+            if self._goes_on[node]:
+                going.append((node, before, so_far))
             token = self._token[node]
             if count is None and token is not None and self._keeps_apart(before, token):
                 last, count = token, so_far + 1
         going.append((0, last, count))
         after = self._id(tuple((node, before, so_far - count) for node, before, so_far in going))
-        move = self._moves[state][byte] = after, count
+        move = self._moves[state << 8 | byte] = after, count
         return move
 
     def read(self, part: bytes, before: State = START) -> tuple[State, int]:
@@ -122,7 +126,7 @@ class TokenTransducer:
             self._forget()
         state, total, moves = self._id(before), 0, self._moves
         for byte in part:
-            move = moves[state].get(byte)
+            move = moves.get(state << 8 | byte)
             state, change = move if move is not None else self._compile(state, byte)
             total += change
         return self._states[state], total
@@ -158,11 +162,12 @@ class TokenTransducer:
 class PieceCounts(dict):
     """Token counts of the pieces seen so far, emptied when there are too many."""
 
-    def __init__(self, tokenizer: Tokenizer, most: int = 500_000):
+    def __init__(self, tokenizer: Tokenizer, most: int = 200_000):
         super().__init__()
         self._part, self._most = tokenizer.pre_tokenizer.pre_tokenize_str, most
         self._transducer = TokenTransducer(tokenizer)
-        self._count = self._transducer.count
+        # a word comes with many different signs after it
+        self._count = lru_cache(most // 2)(lambda part: self._transducer.count(part.encode()))
 
     def _parts(self, piece: str) -> list[str]:
         if piece.isascii():
@@ -173,7 +178,7 @@ class PieceCounts(dict):
     def __missing__(self, piece: str) -> int:
         if len(self) >= self._most:
             self.clear()
-        self[piece] = n = sum(self._count(part.encode()) for part in self._parts(piece))
+        self[piece] = n = sum(map(self._count, self._parts(piece)))
         return n
 
     def of(self, text: str) -> int:
@@ -222,6 +227,11 @@ class PieceCounts(dict):
 
 def _counts(tokenizer: str) -> tuple[PieceCounts, re.Pattern]:
     """Counts of plain text pieces under the tokenizer, and a pattern for its special strings."""
+    return _loaded(tokenizer, os.stat(tokenizer).st_mtime_ns)
+
+
+@lru_cache(1)  # what one task has learned serves the next ones of its process
+def _loaded(tokenizer: str, changed: int) -> tuple[PieceCounts, re.Pattern]:
     model = Tokenizer.from_file(tokenizer)
     config = json.loads(model.to_str())
     if config["pre_tokenizer"]["type"] != "ByteLevel" or config["pre_tokenizer"]["add_prefix_space"]:

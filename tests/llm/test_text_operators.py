@@ -247,3 +247,14 @@ def test_parts_have_few_enough_tokens_and_join_to_the_text(make_docs, most):
             assert start == at and length <= most
             assert length == len(library.encode(part, add_special_tokens=False).ids)
             at += length
+
+
+def test_token_counts_learned_once_serve_later_tasks_of_a_process():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counts, _ = token_counts._counts(path)
+    assert token_counts._counts(path)[0] is counts
+    text = "Trips, trips. trips! trips? Überfahrten, Überfahrten."
+    assert counts.of(text) == len(Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids)
+    read = counts._count.cache_info().misses
+    assert counts.of(" trips; trips: Überfahrten!") > 0
+    assert counts._count.cache_info().misses - read <= 4  # the signs and a word without its space, but not " trips"
