@@ -21,6 +21,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import blake2b
 from itertools import chain, islice
+from struct import Struct
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -38,9 +39,11 @@ _ASCII_PARTS = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r
 _IS_SPACE = re.compile(f"[{_SPACE}]").match
 _SHORT_FORM = re.compile("'[A-Za-z]")
 
-#: A state of the transducer: vocabulary prefixes in progress, the token before each, and the count there.
-State = tuple[tuple[int, str | None, int], ...]
-START: State = ((0, None, 0),)
+#: A state of the transducer: vocabulary prefixes in progress, the token before each (0: none), and the count there.
+#: There are many, so each is kept as the bytes of these numbers.
+State = bytes
+_ENTRY = Struct("=3i")
+START: State = _ENTRY.pack(0, 0, 0)
 
 
 def _byte_letters() -> list[str]:
@@ -79,13 +82,15 @@ class TokenTransducer:
         self._goes_on = bytearray(len(self._token))  # whether any longer token begins with this prefix
         for key in self._step:
             self._goes_on[key >> 8] = 1
-        self._longest = max(map(len, filter(None, self._token)))
+        self._longest = max(map(len, filter(None, self._token)))  # the count changes by no more than that at a byte
+        self._bits = (2 * self._longest).bit_length()
         self._read_block = lru_cache(20_000)(self.read)
-        self._apart: dict[tuple[str, str], bool] = {}
+        self._apart: dict[int, bool] = {}
         self._forget()
 
     def _forget(self) -> None:
-        self._ids, self._states, self._moves = {START: 0}, [START], {}  # moves: (state, byte) -> state, change
+        # moves: (state, byte) -> (state, change), each pair as one number
+        self._ids, self._states, self._moves = {START: 0}, [START], {}
 
     def _id(self, state: State) -> int:
         if state not in self._ids:
@@ -93,43 +98,47 @@ class TokenTransducer:
             self._states.append(state)
         return self._ids[state]
 
-    def _keeps_apart(self, left: str | None, right: str) -> bool:
-        if left is None:
+    def _keeps_apart(self, left: int, right: int) -> bool:
+        """Whether the model leaves two tokens, given by their places in the prefix tree, as they are."""
+        if not left:
             return True
-        pair = left, right
+        pair = left << 32 | right
         if pair not in self._apart:
             if len(self._apart) >= self._most:
                 self._apart.clear()
-            self._apart[pair] = [t.value for t in self._model.tokenize(left + right)] == [left, right]
+            tokens = [self._token[left], self._token[right]]
+            self._apart[pair] = [t.value for t in self._model.tokenize("".join(tokens))] == tokens
         return self._apart[pair]
 
-    def _compile(self, state: int, byte: int) -> tuple[int, int]:
-        """The next state and the change in the count."""
-        going, last, count = [], None, None
-        for node, before, so_far in self._states[state]:
+    def _compile(self, state: int, byte: int) -> int:
+        """The next state and the change in the count, as one number."""
+        going, last, count = [], 0, None
+        for node, before, so_far in _ENTRY.iter_unpack(self._states[state]):
             node = self._step.get(node << 8 | byte)
             if node is None:
                 continue
             if self._goes_on[node]:
                 going.append((node, before, so_far))
-            token = self._token[node]
-            if count is None and token is not None and self._keeps_apart(before, token):
-                last, count = token, so_far + 1
+            if count is None and self._token[node] is not None and self._keeps_apart(before, node):
+                last, count = node, so_far + 1
         going.append((0, last, count))
-        after = self._id(tuple((node, before, so_far - count) for node, before, so_far in going))
-        move = self._moves[state << 8 | byte] = after, count
+        after = self._id(b"".join(_ENTRY.pack(node, before, so_far - count) for node, before, so_far in going))
+        move = self._moves[state << 8 | byte] = after << self._bits | count + self._longest
         return move
 
     def read(self, part: bytes, before: State = START) -> tuple[State, int]:
         """The state after the bytes, and how many tokens they add."""
         if len(self._states) > self._most:
             self._forget()
-        state, total, moves = self._id(before), 0, self._moves
+        state, total, moves, bits = self._id(before), 0, self._moves, self._bits
+        low = (1 << bits) - 1
         for byte in part:
             move = moves.get(state << 8 | byte)
-            state, change = move if move is not None else self._compile(state, byte)
-            total += change
-        return self._states[state], total
+            if move is None:
+                move = self._compile(state, byte)
+            state = move >> bits
+            total += move & low
+        return self._states[state], total - len(part) * self._longest
 
     def count(self, part: bytes) -> int:
         return self.read(part)[1]
@@ -275,15 +284,17 @@ def split_by_tokens(docs: DataFrame, tokenizer: str, most: int) -> DataFrame:
 
         kind = pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("text", pa.string())])
         for batch in batches:
-            cut = [(i, *part) for i, text in zip(batch["doc_id"].to_pylist(), batch["text"])
-                   for part in parts(text.as_py() or "")]
-            yield pa.RecordBatch.from_struct_array(pa.array(cut, kind))
+            for i in range(0, len(batch), 256):  # few texts are held twice at a time
+                some = batch.slice(i, 256)
+                cut = [(doc_id, *part) for doc_id, text in zip(some["doc_id"].to_pylist(), some["text"])
+                       for part in parts(text.as_py() or "")]
+                yield pa.RecordBatch.from_struct_array(pa.array(cut, kind))
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, start long, length long, text string")
 
 
 def _name(state: State) -> str:
-    return blake2b(repr(state).encode(), digest_size=16).hexdigest()
+    return blake2b(state, digest_size=16).hexdigest()
 
 
 def _join_maps(maps: DataFrame, fan_in: int) -> DataFrame:

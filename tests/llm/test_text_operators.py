@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 from itertools import pairwise
 
@@ -258,3 +259,17 @@ def test_token_counts_learned_once_serve_later_tasks_of_a_process():
     read = counts._count.cache_info().misses
     assert counts.of(" trips; trips: Überfahrten!") > 0
     assert counts._count.cache_info().misses - read <= 4  # the signs and a word without its space, but not " trips"
+
+
+def test_what_token_counting_learns_takes_little_memory():
+    transducer = token_counts.TokenTransducer(Tokenizer.from_file(BYTE_BPE))
+    rng = random.Random(5)
+    words = ["".join(rng.choices("etaoinshrdlucm", k=9)).encode() for _ in range(4000)]  # made up for the test
+    tracemalloc.start()
+    try:
+        for word in words:
+            transducer.count(word)
+        learned = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert learned / len(transducer._moves) < 420
